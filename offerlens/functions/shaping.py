@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """The keys that a report must show whether or not the data has them."""
+    return spark.range(1, numPartitions=1).select(as_rows(rows))
+
+
 def grand_total(groups: DataFrame, column: str) -> Column:
     """A column's sum over a grouped table, for use in its own rows. Spark reuses the shuffle."""
     return groups.select(F.sum(column)).scalar()

@@ -18,6 +18,20 @@ def sample_variance(value: Column) -> Column:
     return F.when(_varies(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def summary(value: Column) -> Column:
+    """The count ``n``, the ``mean`` and the sample ``variance`` of the values."""
+    return F.struct(
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        sample_variance(value).alias("variance"),
+    )
+
+
+def difference_error(one: Column, other: Column) -> Column:
+    """Welch's standard error of the difference between the means of two summaries."""
+    return F.sqrt(sum(F.try_divide(arm["variance"], arm["n"]) for arm in (one, other)))
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson correlation of two columns without nulls; null if either is constant."""
     spread = F.sqrt(population_variance(x) * population_variance(y))

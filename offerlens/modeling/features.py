@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.experiment import SEED
 from offerlens.functions.draws import random_index
-from offerlens.functions.shaping import as_rows
+from offerlens.functions.shaping import constant_rows
 from offerlens.operators.ranking import rank_correlation
 from offerlens.operators.skew import lookup
 from offerlens.operators.windows import number_rows
@@ -71,8 +71,6 @@ def feature_rank_correlation(table: DataFrame) -> DataFrame:
     """Each numeric feature's Spearman correlation with spend, over the train rows that have it."""
     train = checkpoint(labelled(table, TRAIN).select("transaction_id", "target", *NUMERIC_FEATURES))
     values = train.unpivot(["transaction_id", "target"], list(NUMERIC_FEATURES), "feature", "value")
-    names = table.sparkSession.range(1, numPartitions=1).select(
-        as_rows({"feature": feature} for feature in NUMERIC_FEATURES)
-    )
+    names = constant_rows(table.sparkSession, ({"feature": name} for name in NUMERIC_FEATURES))
     correlations = rank_correlation(values, ["feature"], "value", "target")
     return names.join(correlations, "feature", "left").fillna(0, ["n_rows"])

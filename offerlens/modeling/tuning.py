@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.experiment import SEED
+from offerlens.functions.shaping import grand_total
 from offerlens.modeling.evaluation import METRICS, regression_metrics
 from offerlens.modeling.features import N_FOLDS, fold_of
 from offerlens.modeling.learners import UNSUPPORTED_SETTINGS, Boosting
 from offerlens.modeling.model import LABEL, TrainingSet
+from offerlens.operators.ranking import rank_correlation
 from offerlens.session import run_concurrently
+from offerlens.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -177,6 +180,20 @@ class Search:
         )
 
 
+def setting_importance(history: DataFrame) -> DataFrame:
+    """How closely the error of a search's trials follows each setting.
+
+    ``importance`` is the setting's share of the squared rank correlations with the error.
+    It sees rising and falling trends, but not an optimum in the middle of a range.
+    """
+    values = history.unpivot(["trial", "rmse"], list(SEARCH_SPACE), "setting", "value")
+    trends = checkpoint(rank_correlation(values, ["setting"], "value", "rmse"))
+    strengths = trends.withColumn("importance", F.zeroifnull("spearman_correlation") ** 2)
+    return strengths.withColumn(
+        "importance", F.try_divide("importance", grand_total(strengths, "importance"))
+    )
+
+
 def search(
     training: TrainingSet,
     n_trials: int = 30,

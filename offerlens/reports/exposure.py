@@ -72,12 +72,6 @@ def _daily_changes(events: DataFrame, catalog: Catalog, raw_profiles: DataFrame)
     )
 
 
-def _add_open_offers(days: DataFrame) -> DataFrame:
-    """Even the busiest account has just one row per day here, so a plain window will do."""
-    change = F.col("offer_received") - F.col("offer_end")
-    return WHOLE.running_sums(days, ["account_id"], ["day"], n_offers=change)
-
-
 def account_day_grid(
     events: DataFrame, catalog: Catalog, raw_profiles: DataFrame, experiment: Experiment
 ) -> DataFrame:
@@ -95,16 +89,18 @@ def account_day_grid(
     )
 
 
-def active_offers_daily(
-    events: DataFrame, catalog: Catalog, raw_profiles: DataFrame, experiment: Experiment
-) -> DataFrame:
-    """Open offers per account and day. Only expiry closes an offer, from its expiry day on."""
-    return _add_open_offers(account_day_grid(events, catalog, raw_profiles, experiment))
+def add_open_offers(days: DataFrame) -> DataFrame:
+    """Add the account's ``n_offers`` open that day. Only expiry closes one, from its day on.
+
+    Even the busiest account has just one row per day here, so a plain window will do.
+    """
+    change = F.col("offer_received") - F.col("offer_end")
+    return WHOLE.running_sums(days, ["account_id"], ["day"], n_offers=change)
 
 
 def peak_concurrency(events: DataFrame, catalog: Catalog, raw_profiles: DataFrame) -> DataFrame:
     """Accounts per highest number of offers open on one day. A quiet day sets no record."""
-    days = _add_open_offers(_daily_changes(events, catalog, raw_profiles))
+    days = add_open_offers(_daily_changes(events, catalog, raw_profiles))
     peaks = days.groupBy("account_id").agg(F.max("n_offers").alias("max_n_offers"))
     return peaks.groupBy("max_n_offers").agg(F.count("*").alias("n_accounts"))
 

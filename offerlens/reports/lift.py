@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.experiment import SEED
 from offerlens.functions import draws, money
-from offerlens.reports.selection import summary
+from offerlens.functions.statistics import difference_error, summary
 from offerlens.schema import CUSTOMER_FEATURES
 from offerlens.sources.scratch import checkpoint
 
@@ -20,21 +20,19 @@ _CLASSES = _MISSING, _LOW, _HIGH = 0, 1, 2
 
 def offer_spend_lift(table: DataFrame) -> DataFrame:
     """Each offer's mean spend against that of all controls, with Welch's standard error."""
-    arms = table.groupBy(
-        "is_offer", F.when(F.col("is_offer"), F.col("offer_id")).alias("offer_id")
-    ).agg(summary(F.col("target")).alias("spend"))
-    controls = arms.select(F.first(F.when(~F.col("is_offer"), F.col("spend")), ignorenulls=True))
+    offer = F.when(F.col("is_offer"), F.col("offer_id")).alias("offer_id")
+    arms = checkpoint(table.groupBy("is_offer", offer).agg(summary(F.col("target")).alias("spend")))
+    controls = arms.where(~F.col("is_offer")).select("spend")
     treated, control = F.col("spend"), F.col("control")
-    error = F.sqrt(treated["variance"] / treated["n"] + control["variance"] / control["n"])
-    compared = checkpoint(arms.withColumn("control", controls.scalar()))
-    return compared.where("is_offer").select(
+    compared = arms.where("is_offer").withColumn("control", controls.scalar())
+    return compared.select(
         "offer_id",
         treated["n"].alias("n_treated"),
         treated["mean"].alias("mean_treated"),
         F.zeroifnull(control["n"]).alias("n_control"),
         control["mean"].alias("mean_control"),
         (treated["mean"] - control["mean"]).alias("lift"),
-        error.alias("std_error"),
+        difference_error(treated, control).alias("std_error"),
     )
 
 

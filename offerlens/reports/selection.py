@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from offerlens.experiment import Experiment
 from offerlens.functions import money
-from offerlens.functions.shaping import as_rows
-from offerlens.functions.statistics import sample_variance
+from offerlens.functions.shaping import as_rows, constant_rows
+from offerlens.functions.statistics import summary
 from offerlens.operators import cohorts
 from offerlens.operators.skew import HotKeys
 from offerlens.operators.spend import add_spend
@@ -53,15 +53,6 @@ def cohort_attrition(
     return per_stage.select("stage_no", "stage", "left.*")
 
 
-def summary(value: Column) -> Column:
-    """Aggregate: the count ``n``, the ``mean`` and the sample ``variance`` of the values."""
-    return F.struct(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        sample_variance(value).alias("variance"),
-    )
-
-
 def cohort_balance(table: DataFrame) -> DataFrame:
     """The standardized difference between treated and control rows in each customer feature."""
     arms = {"treated": F.col("is_offer"), "control": ~F.col("is_offer")}
@@ -115,13 +106,12 @@ def outcome_window_sensitivity(
     start = F.col("offer_ended_at")
     spent = add_spend(cohort, start, start + days, events, hot)
 
-    every_group = events.sparkSession.range(1, numPartitions=1).select(
-        as_rows(
-            {"window_days": length, "is_offer": is_offer, "n_rows": 0}
-            for length in lengths
-            for is_offer in (False, True)
-        )
-    )
+    empty_groups = [
+        {"window_days": length, "is_offer": is_offer, "n_rows": 0}
+        for length in lengths
+        for is_offer in (False, True)
+    ]
+    every_group = constant_rows(events.sparkSession, empty_groups)
     n_labelled = F.sum(F.when(F.col("spend").isNotNull(), n_rows))
     return (
         spent.unionByName(every_group, allowMissingColumns=True)

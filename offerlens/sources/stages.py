@@ -1,7 +1,10 @@
 """Parquet folders through which one step of a job hands its result to the next."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.session import run_concurrently
 from offerlens.sources import filesystem
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -20,6 +23,17 @@ def write_stage(rows: DataFrame, path: str, *, replace: bool = True) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def write_stages(
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and store independent tables side by side, each under its name in ``folder``."""
+
+    def write(name: str) -> DataFrame:
+        return write_stage(builders[name](), filesystem.join(folder, name))
+
+    return dict(zip(builders, run_concurrently(spark, write, builders), strict=True))
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table.
 
