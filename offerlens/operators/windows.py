@@ -65,7 +65,7 @@ class SlicedWindows(Windows):
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:
         sliced = _cut(rows, keys, order)
-        within = super().running_sums(sliced, [_SLICE, *keys], order, **terms)
+        within = super().running_sums(_one_per_task(sliced), [_SLICE, *keys], order, **terms)
         carried = {name: F.col(name) + F.zeroifnull(F.col(_BORDER)[name]) for name in terms}
         return _across_cuts(within, _earlier_sums(sliced, terms), carried)
 
@@ -75,7 +75,7 @@ class SlicedWindows(Windows):
         # The wrapper tells a next row whose value is null from the lack of a next row.
         wrapped = F.struct(value.alias("value"))
         sliced = _cut(rows, keys, order)
-        within = super().next_value(sliced, [_SLICE, *keys], order, wrapped, name)
+        within = super().next_value(_one_per_task(sliced), [_SLICE, *keys], order, wrapped, name)
         heads = sliced.groupBy(_SLICE, _GROUP).agg(F.min_by(wrapped, F.struct(*order)).alias(name))
         borders = super().next_value(heads, [_GROUP], [_SLICE], F.col(name), _BORDER)
         return _across_cuts(within, borders, {name: F.coalesce(name, _BORDER)["value"]})
@@ -108,6 +108,11 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(_in_ranges(rows, keys, order))
 
 
+def _one_per_task(sliced: DataFrame) -> DataFrame:
+    """Keep the slices apart. Left to itself, a window would hash several into the same task."""
+    return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+
+
 def _earlier_sums(sliced: DataFrame, terms: dict[str, Column]) -> DataFrame:
     """Per slice and group, the group's sums over earlier slices; null if it starts in this one."""
     earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

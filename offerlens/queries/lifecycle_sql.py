@@ -11,11 +11,11 @@ WITH steps AS (
            sum(CASE WHEN kind = 0 THEN 1 ELSE -1 END) OVER thread AS surplus
     FROM timeline WHERE event IN ('offer received', '{event}')
     WINDOW thread AS (PARTITION BY account_id, offer_id ORDER BY time, kind, transaction_id))
-SELECT r.transaction_id AS receipt, arg_min(e.transaction_id, e.place) AS id, min(e.time) AS time
+SELECT account_id, r.transaction_id, arg_min(e.transaction_id, e.place) AS id, min(e.time) AS time
 FROM steps r JOIN steps e USING (account_id, offer_id)
 WHERE r.kind = 0 AND e.place > r.place AND e.surplus = r.surplus - 1
   AND e.time <= r.time + r.duration
-GROUP BY receipt"""
+GROUP BY ALL"""
 
 
 LIFECYCLE_STEPS = f"""
@@ -33,8 +33,8 @@ matches AS (
            r.time + duration AS ended_at, v.id AS view_transaction_id, v.time AS viewed_at,
            c.id AS comp_transaction_id, c.time AS completed_at
     FROM timeline r
-    LEFT JOIN views v ON v.receipt = transaction_id
-    LEFT JOIN completions c ON c.receipt = transaction_id
+    LEFT JOIN views v USING (account_id, transaction_id)
+    LEFT JOIN completions c USING (account_id, transaction_id)
     WHERE kind = 0),
 periods AS (SELECT *, coalesce(completed_at, ended_at) AS period_end FROM matches),
 pairs AS (
@@ -46,7 +46,8 @@ pairs AS (
 lifecycle AS (
     SELECT matches.*, coalesce(n, 0) AS n_overlapping_offers
     FROM matches
-    LEFT JOIN (SELECT transaction_id, count(*) AS n FROM pairs GROUP BY ALL) USING (transaction_id)),
+    LEFT JOIN (SELECT account_id, transaction_id, count(*) AS n FROM pairs GROUP BY ALL)
+         USING (account_id, transaction_id)),
 gaps AS (
     SELECT *, coalesce(next_viewed_at, 29) - offer_ended_at AS days_between
     FROM (SELECT *, least(ended_at, completed_at, 29) AS offer_ended_at,
