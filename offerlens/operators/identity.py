@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from offerlens.experiment import SEED
 from offerlens.functions.draws import random_bits
-from offerlens.operators.windows import number_rows
+from offerlens.operators.windows import WHOLE, number_by_hash
+
+_BUCKET_BITS = 20
+_IDS_PER_BUCKET = 2 ** (63 - _BUCKET_BITS)
 
 
 def assign_event_ids(events: DataFrame, block_size: int = 2**16) -> DataFrame:
     """Put a unique ``transaction_id`` in front of rows that have no key.
 
-    The ids follow from the rows' content alone, not from their order or files. A hash would
-    collide in a large log, so the distinct contents are numbered instead. Copies are counted
-    before the shuffle and restored after it, in blocks that spread a mass of them over many tasks.
+    The ids follow from the rows' content alone, not from their order or files. A plain hash would
+    collide in a large log, so the hash only picks a bucket, in which the rows are counted off.
+    Copies are counted before the shuffle and restored after it, in blocks that fall into different
+    buckets, so that even a mass of them is spread over many tasks.
     """
-    content = events.columns
-    copies = F.col("_copies")
+    content, copies = events.columns, F.col("_copies")
+    bucket = F.shiftrightunsigned(F.xxhash64(*content, "_skipped"), 64 - _BUCKET_BITS)
+    size = F.least(copies - F.col("_skipped"), F.lit(block_size))
     blocks = (
         events.groupBy(*content)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_size))))
-        .withColumn("_scatter", F.xxhash64(*content, "_skipped"))
+        .withColumn("_bucket", bucket)
     )
-    numbered = number_rows(blocks, ["_scatter", *content, "_skipped"], "_block")
-    first_id = F.col("_block") * block_size
-    last_id = first_id + F.least(copies - F.col("_skipped"), F.lit(block_size)) - 1
-    ids = F.explode(F.sequence(first_id, last_id))
-    return numbered.select(ids.alias("transaction_id"), *content)
+    counted = WHOLE.running_sums(blocks, ["_bucket"], [*content, "_skipped"], _so_far=size)
+    last_id = F.col("_bucket") * _IDS_PER_BUCKET + F.col("_so_far")
+    ids = F.explode(F.sequence(last_id - size + 1, last_id))
+    return counted.select(ids.alias("transaction_id"), *content)
 
 
 def shuffle_events(events: DataFrame, seed: int = SEED) -> DataFrame:
     """Add each event's ``position`` in a random order, any stretch of which is a fair sample."""
-    drawn = events.withColumn("_draw", random_bits("shuffle", seed, "transaction_id"))
-    return number_rows(drawn, ["_draw", "transaction_id"], "position").drop("_draw")
+    draw = random_bits("shuffle", seed, "transaction_id")
+    return number_by_hash(events, draw, "transaction_id", "position")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from offerlens.operators.windows import SLICED, WHOLE
+from offerlens.operators.windows import SLICED, WHOLE, Order, SlicedWindows, Windows
 from offerlens.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.offerlens.hotKeyRows"
@@ -68,12 +68,17 @@ class HotKeys:
         return checkpoint(rows) if self else rows
 
     def windowed(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        """Run ``work(*tables, windows)``, with sliced windows for hot keys and plain ones else."""
+        """Run ``work(*tables, windows)`` on ordinary and on hot keys, with windows to suit each."""
+        return self._divided(work, tables, _REGROUPED)
+
+    def _divided(
+        self, work: Callable[..., DataFrame], tables: Sequence[DataFrame], for_hot_keys: Windows
+    ) -> DataFrame:
         if not self:
             return work(*tables, WHOLE)
         is_hot = self._is_hot
         ordinary = work(*(table.where(~is_hot) for table in tables), WHOLE)
-        return ordinary.unionByName(work(*(table.where(is_hot) for table in tables), SLICED))
+        return ordinary.unionByName(work(*(table.where(is_hot) for table in tables), for_hot_keys))
 
     def join(
         self, facts: DataFrame, dimension: DataFrame, how: str, also_on: Sequence[str] = ()
@@ -93,6 +98,32 @@ class HotKeys:
         return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+class _RegroupedWindows(SlicedWindows):
+    """Windows over the rows of hot keys, which slice only what each step's groups require.
+
+    Slicing costs a second shuffle, and most steps group so finely that even a hot key falls apart
+    into small groups.
+    """
+
+    def running_sums(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
+    ) -> DataFrame:
+        return self._by_size(rows, keys, lambda part, w: w.running_sums(part, keys, order, **terms))
+
+    def next_value(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    ) -> DataFrame:
+        return self._by_size(rows, keys, lambda part, w: w.next_value(part, keys, order, value, name))
+
+    @staticmethod
+    def _by_size(rows: DataFrame, keys: Sequence[str], step: Callable[..., DataFrame]) -> DataFrame:
+        stored = checkpoint(rows)
+        return HotKeys.find(stored, *keys)._divided(step, [stored], SLICED)
+
+
+_REGROUPED = _RegroupedWindows()
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
     size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")

@@ -8,7 +8,7 @@ slice, and passes one row across each cut. Operators are written once, against e
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerlens.sources.scratch import checkpoint
@@ -66,8 +66,12 @@ class SlicedWindows(Windows):
     ) -> DataFrame:
         sliced = _cut(rows, keys, order)
         within = super().running_sums(_one_per_task(sliced), [_SLICE, *keys], order, **terms)
+        totals = _per_slice(sliced, keys, **{name: F.sum(term) for name, term in terms.items()})
+        earlier = _along_slices().rowsBetween(Window.unboundedPreceding, -1)
+        sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
+        borders = totals.withColumn(_BORDER, F.when(F.count("*").over(earlier) > 0, sums))
         carried = {name: F.col(name) + F.zeroifnull(F.col(_BORDER)[name]) for name in terms}
-        return _across_cuts(within, _earlier_sums(sliced, terms), carried)
+        return _across_cuts(within, keys, borders, carried)
 
     def next_value(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
@@ -76,9 +80,9 @@ class SlicedWindows(Windows):
         wrapped = F.struct(value.alias("value"))
         sliced = _cut(rows, keys, order)
         within = super().next_value(_one_per_task(sliced), [_SLICE, *keys], order, wrapped, name)
-        heads = sliced.groupBy(_SLICE, _GROUP).agg(F.min_by(wrapped, F.struct(*order)).alias(name))
-        borders = super().next_value(heads, [_GROUP], [_SLICE], F.col(name), _BORDER)
-        return _across_cuts(within, borders, {name: F.coalesce(name, _BORDER)["value"]})
+        heads = _per_slice(sliced, keys, head=F.min_by(wrapped, F.struct(*order)))
+        borders = heads.withColumn(_BORDER, F.lead("head").over(_along_slices()))
+        return _across_cuts(within, keys, borders, {name: F.coalesce(name, _BORDER)["value"]})
 
 
 WHOLE = Windows()
@@ -87,25 +91,32 @@ SLICED = SlicedWindows()
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in one shuffle. ``order`` must leave no ties."""
-    in_order = _in_ranges(rows, [], order).sortWithinPartitions(*order)
-    sliced = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
-    sizes = sliced.groupBy(_SLICE, _GROUP).agg(F.count("*").alias("n"), F.max(name).alias("top"))
-    shifts = WHOLE.running_sums(sizes, [_GROUP], [_SLICE], last=F.col("n")).withColumn(
-        _BORDER, F.col("last") - F.col("top")
-    )
-    return _across_cuts(sliced, shifts, {name: F.col(name) + F.col(_BORDER)})
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = checkpoint(in_order.withColumns(places))
+    sizes = _per_slice(sliced, [], n=F.count("*"), last=F.max(name))
+    shifts = sizes.withColumn(_BORDER, F.sum("n").over(_along_slices()) - F.col("last"))
+    return _across_cuts(sliced, [], shifts, {name: F.col(name) + F.col(_BORDER)})
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    group = F.struct(*keys) if keys else F.lit(0)
-    return rows.repartitionByRange(*keys, *order).withColumns(
-        {_SLICE: F.spark_partition_id(), _GROUP: group}
-    )
+def number_by_hash(rows: DataFrame, hashed: Column, tiebreak: str, name: str) -> DataFrame:
+    """Like :func:`number_rows` in order of a 64-bit hash, but without a sample or a checkpoint.
+
+    The hash's leading bits already cut the rows into even slices, a few per shuffle partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn(_SLICE, F.shiftright(hashed, 64 - (8 * partitions).bit_length()))
+    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(hashed, tiebreak))
+    sizes = _per_slice(sliced, [], n=F.count("*"))
+    shifts = sizes.withColumn(_BORDER, F.sum("n").over(_along_slices()) - F.col("n"))
+    numbered = sliced.withColumn(name, in_slice)
+    return _across_cuts(numbered, [], shifts, {name: F.col(name) + F.col(_BORDER)})
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Label each row with its slice. The cuts come from a sample, so a checkpoint pins them."""
-    return checkpoint(_in_ranges(rows, keys, order))
+    in_ranges = rows.repartitionByRange(*keys, *order)
+    return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _one_per_task(sliced: DataFrame) -> DataFrame:
@@ -113,22 +124,32 @@ def _one_per_task(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
 
 
-def _earlier_sums(sliced: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    """Per slice and group, the group's sums over earlier slices; null if it starts in this one."""
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(_SLICE, _GROUP).agg(
-        *(F.sum(term).alias(name) for name, term in terms.items())
-    )
-    sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
-    return totals.withColumn(_BORDER, F.when(F.count("*").over(earlier) > 0, sums))
+def _group_of(keys: Sequence[str]) -> Column:
+    """All keys as one value, in which null equals null. Without keys it is the same for all."""
+    return F.struct(*keys) if keys else F.col(_SLICE) >= 0
 
 
-def _across_cuts(rows: DataFrame, borders: DataFrame, results: dict[str, Column]) -> DataFrame:
+def _per_slice(sliced: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    parts = sliced.groupBy(_SLICE, _group_of(keys).alias(_GROUP))
+    return parts.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+
+
+def _along_slices() -> WindowSpec:
+    return Window.partitionBy(_GROUP).orderBy(_SLICE)
+
+
+def _across_cuts(
+    rows: DataFrame, keys: Sequence[str], borders: DataFrame, results: dict[str, Column]
+) -> DataFrame:
     """Hand each slice what it needs from its neighbours, and compute the final columns.
 
-    Only one group can run across a cut, so the broadcast holds at most one row per shuffle
-    partition, whatever the size of the data.
+    Only one group can run across a cut, so the broadcast holds at most one row per slice. Their
+    number follows from ``spark.sql.shuffle.partitions``, whatever the size of the data.
     """
     crossing = borders.where(F.col(_BORDER).isNotNull()).select(_SLICE, _GROUP, _BORDER)
-    joined = rows.join(F.broadcast(crossing), [_SLICE, _GROUP], "left")
-    return joined.withColumns(results).drop(_SLICE, _GROUP, _BORDER)
+    return (
+        rows.join(F.broadcast(crossing), _SLICE, "left")
+        .withColumn(_BORDER, F.when(F.col(_GROUP) == _group_of(keys), F.col(_BORDER)))
+        .withColumns(results)
+        .drop(_SLICE, _GROUP, _BORDER)
+    )

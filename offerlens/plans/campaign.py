@@ -104,11 +104,12 @@ class Campaign:
 
     def labels(self) -> DataFrame:
         """The cohort rows that have a purchase in their window, with the spend as ``target``."""
-        return self._buyers().select(*COHORT_COLUMNS, "target")
+        return self._buyers(self.cohort()).select(*COHORT_COLUMNS, "target")
 
-    def training_table(self) -> DataFrame:
+    def training_table(self, *, controls: bool = True) -> DataFrame:
         """The labels with features and a split. A model of it predicts spend given a purchase."""
-        return self.with_features(self._buyers()).select(*cohorts.TRAINING_COLUMNS)
+        buyers = self._buyers(self.cohort() if controls else self.treated())
+        return self.with_features(buyers).select(*cohorts.TRAINING_COLUMNS)
 
     def training_table_with_zeros(self) -> DataFrame:
         """A training table that keeps non-buyers, at 0, and has each control account once."""
@@ -121,8 +122,8 @@ class Campaign:
         described = cohorts.add_features(rows, self.profiles, self.catalog, self.hot_accounts)
         return cohorts.add_split(described, self.experiment)
 
-    def _buyers(self) -> DataFrame:
-        return self._labelled(self.cohort()).where(F.col("n_purchases") > 0)
+    def _buyers(self, cohort: DataFrame) -> DataFrame:
+        return self._labelled(cohort).where(F.col("n_purchases") > 0)
 
     def _labelled(self, cohort: DataFrame) -> DataFrame:
         return cohorts.label(cohort, self.events, self.hot_accounts, self.experiment)

@@ -13,7 +13,7 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _treated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir).where("is_offer")
+    return Campaign.from_tables(spark, data_dir).training_table(controls=False)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def population_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_gains_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains curves for taking the highest card limit, oldest account or largest discount first."""
-    return gains.rule_gains_curves(_table(spark, data_dir))
+    return gains.rule_gains_curves(_treated(spark, data_dir))
 
 
 def approx_gains_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
