@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.modeling.features import MISSING_LEVEL
+from offerlens.modeling.learners import Boosting
 from offerlens.sources.scratch import checkpoint
 
 VECTOR = "features"
@@ -21,6 +22,8 @@ LABEL = "label"
 _MISSING_NUMBER = -1e30
 _INPUT = "_input_"
 _LEVEL = "_level_"
+_PREDICTION = "_prediction"
+_PROBABILITY = "_probability"
 _BINS = 64
 _MAX_PARTITION_ROWS = 2_000_000
 
@@ -57,11 +60,9 @@ class Model:
 
     def predict(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for each feature vector; for a yes-or-no label, the chance of yes."""
-        outputs = ("predictionCol", "probabilityCol", "rawPredictionCol")
-        private = {self.trees.getParam(o): f"_{o}" for o in outputs if self.trees.hasParam(o)}
         is_classifier = self.trees.hasParam("probabilityCol")
-        value = vector_to_array("_probabilityCol")[1] if is_classifier else F.col("_predictionCol")
-        return self.trees.transform(encoded, private).select(*encoded.columns, value.alias(name))
+        value = vector_to_array(_PROBABILITY)[1] if is_classifier else F.col(_PREDICTION)
+        return self.trees.transform(encoded).select(*encoded.columns, value.alias(name))
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction. Missing features and categories never seen before are fine."""
@@ -69,18 +70,21 @@ class Model:
 
     def first_trees(self, n: int) -> "Model":
         """The model that boosting would have given had it stopped after ``n`` trees."""
-        fitted = self.trees._java_obj
-        ensemble = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-        shorter = ensemble(fitted.uid(), fitted.trees()[:n], fitted.treeWeights()[:n])
-        return Model(PipelineModel([*self.pipeline.stages[:-1], GBTRegressionModel(shorter)]))
+        fitted, jvm = self.trees._java_obj, SparkSession.active()._jvm
+        ensemble = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+            fitted.uid(), fitted.trees()[:n], fitted.treeWeights()[:n]
+        )
+        shorter = GBTRegressionModel(ensemble).setPredictionCol(_PREDICTION)
+        return Model(PipelineModel([*self.pipeline.stages[:-1], shorter]))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows that were encoded once, for any number of fits."""
+    """Rows that were encoded once, for any number of fits. ``n_rows`` counts them before filters."""
 
     encoder: PipelineModel
     rows: DataFrame
+    n_rows: int
 
     @classmethod
     def prepare(
@@ -109,7 +113,7 @@ class TrainingSet:
             *ids, VECTOR, F.col(label).cast("double").alias(LABEL, metadata=metadata)
         )
         laid_out = encoded.repartition(_n_partitions(n_rows), *ids).sortWithinPartitions(*ids)
-        return cls(encoder, checkpoint(laid_out))
+        return cls(encoder, checkpoint(laid_out), n_rows)
 
     def where(self, condition: Column) -> "TrainingSet":
         """Some of the rows, under the same encoding."""
@@ -119,8 +123,13 @@ class TrainingSet:
         """Fit one of Spark's tree estimators."""
         indexers = [stage for stage in self.encoder.stages if isinstance(stage, StringIndexerModel)]
         bins = max([_BINS, *(len(indexer.labels) + 1 for indexer in indexers)])
-        trees = estimator.fit(self.rows, {estimator.getParam("maxBins"): bins})
-        return Model(PipelineModel([*self.encoder.stages, trees]))
+        wiring = {"maxBins": bins, "predictionCol": _PREDICTION, "probabilityCol": _PROBABILITY}
+        params = {param: wiring[param.name] for param in estimator.params if param.name in wiring}
+        return Model(PipelineModel([*self.encoder.stages, estimator.fit(self.rows, params)]))
+
+    def boost(self, settings: Boosting) -> Model:
+        """Fit boosted trees."""
+        return self.fit(settings.estimator(self.n_rows))
 
 
 def _encoder(features: Sequence[str], categories: Sequence[str]) -> Pipeline:
@@ -146,4 +155,4 @@ def _encoder(features: Sequence[str], categories: Sequence[str]) -> Pipeline:
 
 def _n_partitions(n_rows: int) -> int:
     """A fit is hundreds of short jobs, so the number of tasks and their size grow together."""
-    return max(2, math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    return max(math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_PARTITION_ROWS))

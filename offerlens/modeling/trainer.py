@@ -46,7 +46,7 @@ class SpendTrainer:
 
     def fit(self, **overrides: float) -> Model:
         """Fit under the trainer's settings, with any given here in their place."""
-        self._model = self.training_set.fit(self.settings.override(overrides).estimator())
+        self._model = self.training_set.boost(self.settings.override(overrides))
         return self._model
 
     def predictions(self) -> DataFrame:

@@ -113,7 +113,7 @@ def run_trials(
         family, held_out = job
         sizes = families[family]
         largest = replace(family, n_estimators=max(sizes.values()))
-        model = training.where(fold != held_out).fit(largest.estimator())
+        model = training.where(fold != held_out).boost(largest)
         scored = training.rows.where(fold == held_out)
         for number, size in sizes.items():
             scored = model.first_trees(size).predict(scored, str(number))
@@ -224,8 +224,8 @@ def search(
     while len(trials) < n_trials:
         centre = points[Search(tuple(trials)).best.settings] if trials else None
         wave = {}
-        for _ in range(fits_per_wave):
-            for point in _with_sizes(_propose(space, centre, draw), sizes_per_fit):
+        for proposal in _propose(space, centre, fits_per_wave, draw):
+            for point in _with_sizes(proposal, sizes_per_fit):
                 values = {name: space[name].at(position) for name, position in point.items()}
                 wave[Boosting(seed=seed, **values)] = point
         untried = [settings for settings in wave if settings not in points]
@@ -236,22 +236,29 @@ def search(
     return Search(tuple(trials))
 
 
-def _propose(space: dict[str, Range], centre: Point | None, draw: random.Random) -> Point:
-    """A point near ``centre``. Without one, any point at the cheap end of the costly settings."""
-    point = {}
+def _propose(
+    space: dict[str, Range], centre: Point | None, n_points: int, draw: random.Random
+) -> list[Point]:
+    """Points near ``centre`` or, without one, anywhere at the cheap end of the costly settings.
+
+    They form a Latin hypercube: in every setting, each point has a stretch of the range to itself.
+    """
+    points: list[Point] = [{} for _ in range(n_points)]
     for name, values in space.items():
         step = _COSTLY_STEP if values.costly else _STEP
         if centre is None:
-            point[name] = draw.uniform(0, step if values.costly else 1)
+            low, high = 0, step if values.costly else 1
         else:
-            point[name] = draw.uniform(max(0, centre[name] - step), min(1, centre[name] + step))
-    return point
+            low, high = max(0, centre[name] - step), min(1, centre[name] + step)
+        for stretch, point in enumerate(draw.sample(points, n_points)):
+            point[name] = low + (high - low) * (stretch + draw.random()) / n_points
+    return points
 
 
 def _with_sizes(point: Point, n_sizes: int) -> list[Point]:
-    """Copies of a point that differ in their number of trees, spread around its own."""
+    """Copies of a point with ever more trees, up to its own number if the range leaves room."""
     if n_sizes == 1:
         return [point]
-    smallest = min(max(0, point["n_estimators"] - _SIZE_SPAN / 2), 1 - _SIZE_SPAN)
+    smallest = max(0, point["n_estimators"] - _SIZE_SPAN)
     positions = [smallest + _SIZE_SPAN * size / (n_sizes - 1) for size in range(n_sizes)]
     return [point | {"n_estimators": position} for position in positions]

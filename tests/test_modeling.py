@@ -18,7 +18,7 @@ from offerlens.schema import FEATURES, NUMERIC_FEATURES, TRAIN
 from offerlens.sources.stages import write_stage
 from tests.helpers import assert_same_rows, frame, tuples
 
-SMALL = Boosting(n_estimators=4, learning_rate=0.2)
+SMALL = Boosting(n_estimators=4, learning_rate=0.2, max_depth=3)
 SMALL_SPACE = tuning.SEARCH_SPACE | {
     "n_estimators": tuning.Range(1, 11, costly=True),
     "max_depth": tuning.Range(1, 3, costly=True),
@@ -79,7 +79,7 @@ def test_split_frames(trainer):
 def test_settings_reach_the_fitted_model(spark, planted_path):
     with pytest.warns(UserWarning, match="num_leaves, reg_alpha, reg_lambda"):
         tuned = Boosting().override(TUNED_SETTINGS, strict=False)
-    assert tuned.estimator().getMaxIter() == 295
+    assert tuned.estimator(n_rows=900).getMaxIter() == 295
     trees = SpendTrainer(spark, planted_path, settings=tuned).fit(n_estimators=2).trees
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getMinInstancesPerNode()) == (2, 4, 36)
     assert trees.treeWeights[1] == TUNED_SETTINGS["learning_rate"]
@@ -87,6 +87,11 @@ def test_settings_reach_the_fitted_model(spark, planted_path):
     assert float(trees.getFeatureSubsetStrategy()) == TUNED_SETTINGS["colsample_bytree"]
 
 
+def test_the_default_depth_grows_with_the_data(spark):
+    depths = {n: Boosting().estimator(n).getMaxDepth() for n in (1, 9_999, 10_000, 10**6, 10**11)}
+    assert list(depths.values()) == [2, 2, 3, 5, 6]
+
+
 def test_settings_are_never_ignored_silently():
     with pytest.raises(ValueError, match="reg_lambda"):
         Boosting().override({"reg_lambda": 1.0})
@@ -98,7 +103,7 @@ def test_a_fit_ignores_test_targets_and_the_layout_of_the_table(spark, trainer,
     spoilt = F.when(F.col("split") == TRAIN, F.col("target")).otherwise(1e6)
     write_stage(trainer.table.withColumn("target", spoilt).repartition(5), tmp_path / "other")
     sampled = replace(SMALL, subsample=0.6, colsample_bytree=0.5)
-    first = trainer.training_set.fit(sampled.estimator())
+    first = trainer.training_set.boost(sampled)
     second = SpendTrainer(spark, tmp_path / "other", settings=sampled).fit()
     assert_same_rows(predictions(first, trainer.table), predictions(second, trainer.table))
 
@@ -113,8 +118,8 @@ def test_a_stored_model_scores_unseen_and_missing_values(trainer, tmp_path):
 
 def test_first_trees_are_the_model_of_a_shorter_fit(trainer):
     sampled = replace(SMALL, subsample=0.6, colsample_bytree=0.5)
-    longer = trainer.training_set.fit(sampled.estimator())
-    shorter = trainer.training_set.fit(replace(sampled, n_estimators=2).estimator())
+    longer = trainer.training_set.boost(sampled)
+    shorter = trainer.training_set.boost(replace(sampled, n_estimators=2))
     table = trainer.table
     assert_same_rows(predictions(longer.first_trees(2), table), predictions(shorter, table))
 
@@ -130,7 +135,7 @@ def test_boosting_curve(trainer):
 def test_cross_validation_scores_rows_that_the_fit_has_not_seen(trainer):
     folds = tuning.cross_validate(trainer.training_set, SMALL, "account_id").toPandas()
     train, fold = labelled(trainer.table, TRAIN), fold_of("account_id")
-    model = trainer.training_set.where(fold != 1).fit(SMALL.estimator())
+    model = trainer.training_set.where(fold != 1).boost(SMALL)
     held_out = model.score(train.where(fold == 1)).toPandas()
     assert folds.n_rows.sum() == train.count() and folds.n_rows[1] == len(held_out)
     assert folds.rmse[1] ** 2 == pytest.approx(((held_out.target - held_out.prediction) ** 2).mean())

@@ -86,7 +86,7 @@ def test_late_events_withdraw_labels(spark, run_with_a_stop, campaign, awkward_d
 
 def test_receipts_are_scored_as_in_a_batch(run_with_a_stop, campaign, tmp_path):
     training = TrainingSet.prepare(checkpoint(labelled(campaign.training_table())), FEATURES)
-    model = training.fit(Boosting(n_estimators=2, min_child_samples=5).estimator())
+    model = training.boost(Boosting(n_estimators=2, min_child_samples=5))
     model.save(tmp_path / "model")
     arguments = (tmp_path / "model", campaign.catalog, campaign.profiles)
     scores = run_with_a_stop(CAMPAIGN_LOG, ReceiptScoring, *arguments).table.read()
