@@ -11,8 +11,14 @@ from offerlens.reports.funnels import lifecycle_funnel
 from offerlens.reports.selection import split_summary
 from offerlens.session import start_session
 from offerlens.sources import tables
+from offerlens.streaming.ingest import EventIngest
+from offerlens.streaming.job import StreamJob
+from offerlens.streaming.lifecycle import LiveLabels, LiveLifecycle
+from offerlens.streaming.scoring import ReceiptScoring
+from offerlens.streaming.totals import AccountActivity, DailyTotals
 
 _DATA_HELP = "folder with the typed tables or the JSON exports"
+_STREAMS = ("events", "totals", "activity", "lifecycle", "labels", "scores")
 
 
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Campaign:
@@ -40,6 +46,31 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lifecycle_funnel(table.read())
 
 
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    campaign = Campaign.from_tables(spark, args.data)
+    match args.table:
+        case "events":
+            return EventIngest(spark, args.output)
+        case "totals":
+            return DailyTotals(spark, args.output)
+        case "activity":
+            return AccountActivity(spark, args.output)
+        case "lifecycle":
+            return LiveLifecycle(spark, args.output, campaign.catalog)
+        case "labels":
+            return LiveLabels(spark, args.output, campaign.catalog)
+    return ReceiptScoring(spark, args.output, args.model, campaign.catalog, campaign.profiles)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = _stream_job(spark, args)
+    source = tables.EVENT_LINES if args.table == "events" else tables.CAMPAIGN_LOG
+    rows = source.stream(spark, args.data, args.files_per_batch)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(rows, **trigger).awaitTermination()
+    return job.table.read().selectExpr("count(*) AS n_rows")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlens", description=__doc__)
     jobs = parser.add_subparsers(title="jobs", required=True)
@@ -60,10 +91,18 @@ def _parser() -> argparse.ArgumentParser:
     modelling.add_argument("--trials", type=int, default=30, help="settings to try (default 30)")
     upsert = add_job("upsert", _upsert, "apply new loads to a lifecycle", "folder of typed tables")
     upsert.add_argument("--days-per-load", type=int, default=7, help="span of a load (default 7)")
+    stream = add_job("stream", _stream, "keep a table current as files arrive", "folder of tables")
+    stream.add_argument("--table", required=True, choices=_STREAMS, help="the table to keep")
+    stream.add_argument("--every", help='pause between batches, as "5 minutes" (default: run once)')
+    stream.add_argument("--files-per-batch", type=int, help="most files in one batch")
+    stream.add_argument("--model", help="the stored model, for scores")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print a summary of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _stream and args.table == "scores" and not args.model:
+        parser.error("--table scores needs --model")
     args.run(start_session(), args).show(truncate=False)

@@ -39,9 +39,10 @@ class Model:
         """Read a stored model."""
         return cls(PipelineModel.load(str(path)))
 
-    def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(str(path))
+    def save(self, path: str, *, overwrite: bool = False) -> None:
+        """Store the model. Without ``overwrite``, a path that is in use is an error."""
+        writer = self.pipeline.write()
+        (writer.overwrite() if overwrite else writer).save(str(path))
 
     @property
     def features(self) -> list[str]:
@@ -80,7 +81,7 @@ class Model:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows that were encoded once, for any number of fits. ``n_rows`` counts them before filters."""
+    """Rows encoded once for any number of fits. ``n_rows`` counts them before any filter."""
 
     encoder: PipelineModel
     rows: DataFrame

@@ -64,7 +64,7 @@ def clean_profiles(raw_profiles: DataFrame, experiment: Experiment = Experiment(
 
 
 def flatten_payload(log: DataFrame) -> DataFrame:
-    """Lift the payload into plain columns. Of the offer key's two spellings, the spaced one wins."""
+    """Lift the payload into plain columns. The offer key's spelling with a space wins."""
     payload = F.col("value")
     lifted = {
         TIME: finite(F.col(TIME)),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from offerlens.operators.windows import SLICED, WHOLE, Order, SlicedWindows, Windows
+from offerlens.operators.windows import SLICED, WHOLE, Order, Windows
 from offerlens.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.offerlens.hotKeyRows"
@@ -24,6 +24,8 @@ _MAX_HOT_KEYS = 4096
 _MAX_SALTS = 4096
 _SALT = "_salt"
 
+Work = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -67,18 +69,16 @@ class HotKeys:
         """Compute a costly table once if :meth:`windowed` is going to read it several times."""
         return checkpoint(rows) if self else rows
 
-    def windowed(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        """Run ``work(*tables, windows)`` on ordinary and on hot keys, with windows to suit each."""
-        return self._divided(work, tables, _REGROUPED)
-
-    def _divided(
-        self, work: Callable[..., DataFrame], tables: Sequence[DataFrame], for_hot_keys: Windows
+    def windowed(
+        self, work: Work, *tables: DataFrame, for_hot_keys: Windows | None = None
     ) -> DataFrame:
+        """Run ``work(*tables, windows)`` on ordinary and on hot keys, with windows to suit each."""
         if not self:
             return work(*tables, WHOLE)
         is_hot = self._is_hot
         ordinary = work(*(table.where(~is_hot) for table in tables), WHOLE)
-        return ordinary.unionByName(work(*(table.where(is_hot) for table in tables), for_hot_keys))
+        hot = work(*(table.where(is_hot) for table in tables), for_hot_keys or _HotKeyWindows())
+        return ordinary.unionByName(hot)
 
     def join(
         self, facts: DataFrame, dimension: DataFrame, how: str, also_on: Sequence[str] = ()
@@ -98,30 +98,40 @@ class HotKeys:
         return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-class _RegroupedWindows(SlicedWindows):
-    """Windows over the rows of hot keys, which slice only what each step's groups require.
+class _HotKeyWindows(Windows):
+    """Windows over the rows of hot keys, which are never brought together.
 
     Slicing costs a second shuffle, and most steps group so finely that even a hot key falls apart
-    into small groups.
+    into small groups. So each step looks at its own groups and slices only the large ones.
     """
 
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows
+
+    def condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*sums)
+
     def running_sums(
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:
-        return self._by_size(rows, keys, lambda part, w: w.running_sums(part, keys, order, **terms))
+        def step(part: DataFrame, windows: Windows) -> DataFrame:
+            return windows.running_sums(part, keys, order, **terms)
+
+        return self._by_group_size(step, rows, keys)
 
     def next_value(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
-        return self._by_size(rows, keys, lambda part, w: w.next_value(part, keys, order, value, name))
+        def step(part: DataFrame, windows: Windows) -> DataFrame:
+            return windows.next_value(part, keys, order, value, name)
+
+        return self._by_group_size(step, rows, keys)
 
     @staticmethod
-    def _by_size(rows: DataFrame, keys: Sequence[str], step: Callable[..., DataFrame]) -> DataFrame:
+    def _by_group_size(step: Work, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         stored = checkpoint(rows)
-        return HotKeys.find(stored, *keys)._divided(step, [stored], SLICED)
-
-
-_REGROUPED = _RegroupedWindows()
+        return HotKeys.find(stored, *keys).windowed(step, stored, for_hot_keys=SLICED)
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -54,13 +54,6 @@ class Windows:
 class SlicedWindows(Windows):
     """The same computations, for groups that are too large for one task."""
 
-    def gather(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows
-
-    def condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
-
     def running_sums(
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:

@@ -1,6 +1,6 @@
 """One campaign's data, and the chain of tables that is derived from it."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from offerlens.operators.catalog import Catalog
 from offerlens.operators.lifecycle import add_next_view_gap, build_lifecycle
 from offerlens.operators.skew import HotKeys
 from offerlens.schema import COHORT_COLUMNS, TIME
+from offerlens.session import run_concurrently
 from offerlens.sources import tables
 
 
@@ -69,7 +70,7 @@ class Campaign:
     @cached_property
     def hot_accounts(self) -> HotKeys:
         """The accounts with too many events for one task."""
-        return HotKeys.find(self.log, "account_id")
+        return HotKeys.find(self.log.where(F.col("account_id").isNotNull()), "account_id")
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -79,11 +80,13 @@ class Campaign:
     @cached_property
     def matches(self) -> DataFrame:
         """The lifecycle without its overlap counts, which is cheaper."""
+        self._size_up()
         return matching.match_responses(self.timeline, self.hot_accounts)
 
     @cached_property
     def lifecycle(self) -> DataFrame:
         """One row per receipt, with its view, completion, expiry and number of overlaps."""
+        self._size_up()
         return build_lifecycle(self.events, self.catalog, self.hot_accounts)
 
     def gaps(self) -> DataFrame:
@@ -122,6 +125,10 @@ class Campaign:
         described = cohorts.add_features(rows, self.profiles, self.catalog, self.hot_accounts)
         return cohorts.add_split(described, self.experiment)
 
+    def _size_up(self) -> None:
+        """Run the two short jobs that matching depends on side by side."""
+        run_concurrently(self.log.sparkSession, partial(getattr, self), ["catalog", "hot_accounts"])
+
     def _buyers(self, cohort: DataFrame) -> DataFrame:
         return self._labelled(cohort).where(F.col("n_purchases") > 0)
 

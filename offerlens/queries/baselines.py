@@ -1,6 +1,7 @@
 """Preparing the training table for models, and the yardsticks that need no model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.modeling import evaluation, features, gains
 from offerlens.operators import ranking
@@ -16,6 +17,13 @@ def _treated(spark: SparkSession, data_dir: str) -> DataFrame:
     return Campaign.from_tables(spark, data_dir).training_table(controls=False)
 
 
+def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features and label of the train rows and of the test rows, with the split's name."""
+    frames = features.split_frames(checkpoint(_table(spark, data_dir)))
+    train, test = (rows.withColumn("split", F.lit(split)) for split, rows in frames.items())
+    return train.unionByName(test)
+
+
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve features as numbers, with the label and the split."""
     return features.encode_features(_table(spark, data_dir))

@@ -24,7 +24,14 @@ def _mean_rank(value: str, group: str, direction: str = "ASC") -> str:
     )
 
 
-_SPEARMAN = "IF(min(rank_x) < max(rank_x) AND min(rank_y) < max(rank_y), corr(rank_x, rank_y), NULL)"
+_SPEARMAN = """
+IF(min(rank_x) < max(rank_x) AND min(rank_y) < max(rank_y), corr(rank_x, rank_y), NULL)"""
+
+SPLIT_FRAMES = f"""{WITH_COHORTS}
+SELECT transaction_id, time_since_test_start, discount_value, duration, min_value, offer_type,
+       web_channel, mobile_channel, email_channel, social_channel, age, credit_card_limit,
+       account_age, target, split
+FROM unified"""
 
 ENCODE_FEATURES = f"""{WITH_COHORTS}
 SELECT transaction_id, split, target, level AS offer_type,

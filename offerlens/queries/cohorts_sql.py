@@ -118,7 +118,8 @@ features AS (
     SELECT is_offer, unnest(['age', 'credit_card_limit', 'account_age']) AS feature,
            unnest([age, credit_card_limit, account_age]) AS x
     FROM unified)
-SELECT feature, count(x) FILTER (is_offer) AS n_treated, count(x) FILTER (NOT is_offer) AS n_control,
+SELECT feature, count(x) FILTER (is_offer) AS n_treated,
+       count(x) FILTER (NOT is_offer) AS n_control,
        avg(x) FILTER (is_offer) AS mean_treated, avg(x) FILTER (NOT is_offer) AS mean_control,
        (mean_treated - mean_control) / nullif(sqrt(
            (var_samp(x) FILTER (is_offer) + var_samp(x) FILTER (NOT is_offer)) / 2), 0)

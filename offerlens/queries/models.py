@@ -12,6 +12,7 @@ from offerlens.modeling.learners import TUNED_SETTINGS, Boosting
 from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans import study
 from offerlens.plans.campaign import Campaign
+from offerlens.reports import lift
 from offerlens.schema import CUSTOMER_FEATURES, FEATURES, TRAIN
 from offerlens.session import run_concurrently
 from offerlens.sources.scratch import new_folder
@@ -150,6 +151,11 @@ def _first_wave(campaign: Campaign) -> DataFrame:
     )
 
 
+def first_wave_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra spend that sending each offer caused in the first wave, with a standard error."""
+    return lift.offer_spend_lift(_first_wave(Campaign.from_tables(spark, data_dir)))
+
+
 def causal_uplift_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra spend that offers cause among each targeting policy's favourite customers."""
     campaign = Campaign.from_tables(spark, data_dir)

@@ -1,13 +1,15 @@
 """Reading and cleaning the three inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.experiment import Experiment
 from offerlens.operators import cleaning, identity
 from offerlens.plans import ingest, upserts
 from offerlens.plans.campaign import Campaign
-from offerlens.sources import tables
-from offerlens.sources.scratch import new_folder
+from offerlens.schema import TIME
+from offerlens.sources import json_lines, tables
+from offerlens.sources.scratch import checkpoint, new_folder
 
 
 def scan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,20 @@ def account_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.add_account_age(cleaning.distinct_profiles(dates), Experiment().as_of)
 
 
+def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log under its own ids and load days, with the payload in plain columns."""
+    return cleaning.flatten_payload(tables.CAMPAIGN_LOG.read(spark, data_dir))
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported event's time as written and as a number, recovered even if it was quoted."""
+    parsed = json_lines.parse_events(tables.EVENT_LINES.read(spark, data_dir), f"{TIME} string")
+    times = json_lines.accepted_events(checkpoint(parsed)).select(
+        F.col("record_id").alias("transaction_id"), F.col(TIME).alias("as_written"), TIME
+    )
+    return cleaning.coerce_types(times, ids=["transaction_id"], numbers=[TIME])
+
+
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events under ids that follow from their content, as a log without a key needs."""
     return identity.assign_event_ids(clean_events(spark, data_dir).drop("transaction_id"))

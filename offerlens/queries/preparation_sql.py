@@ -57,6 +57,16 @@ CHANNEL_FLAGS = f"SELECT id AS offer_id, {_CHANNEL_FLAGS} FROM offer_catalog"
 KNOWN_AGES = f"SELECT account_id, age FROM ({CLEAN_PROFILES})"
 ACCOUNT_AGE = f"SELECT account_id, account_age FROM ({CLEAN_PROFILES})"
 
+FLATTEN_PAYLOAD = f"""
+SELECT record_id, e.account_id, e.event, e.time_since_test_start, load_day, offer_id,
+       transaction_amount, offer_reward
+FROM ({CLEAN_EVENTS}) e JOIN campaign_log ON record_id = transaction_id"""
+
+COERCE_TYPES = f"""
+SELECT line_id AS transaction_id, {_text("doc", "time_since_test_start")} AS as_written,
+       {_finite("TRY_CAST(as_written AS DOUBLE)")} AS time_since_test_start
+FROM ({_documents("event_json_lines", "OBJECT")})"""
+
 SCAN_OFFERS = f"""
 WITH files AS (SELECT line_id, json_extract(doc, '$[*]') AS items
                FROM ({_documents("offer_json_lines", "ARRAY")})),
@@ -87,20 +97,22 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1"""
 
 _SPACED_OFFER_KEY = _text("doc", 'value."offer id"')
 
-_EXPORTED_EVENTS = f"""
-SELECT line_id AS record_id, file_name,
+SCAN_EVENTS = f"""
+SELECT line_id AS record_id,
        {_text("doc", "account_id")} AS account_id,
        {_text("doc", "event")} AS event,
        {_number("doc", "time_since_test_start", "DOUBLE")} AS time_since_test_start,
-       struct_pack("offer id" := {_SPACED_OFFER_KEY},
-                   offer_id := {_text("doc", "value.offer_id")},
-                   amount := {_number("doc", "value.amount", "DOUBLE")},
-                   reward := {_number("doc", "value.reward", "DOUBLE")}) AS value
+       CASE WHEN json_type(doc, '$.value') = 'OBJECT' THEN struct_pack(
+           "offer id" := {_SPACED_OFFER_KEY},
+           offer_id := {_text("doc", "value.offer_id")},
+           amount := {_number("doc", "value.amount", "DOUBLE")},
+           reward := {_number("doc", "value.reward", "DOUBLE")}) END AS value,
+       file_name
 FROM ({_documents("event_json_lines", "OBJECT")})"""
 
 INGEST_OFFERS = f"SELECT {_OFFER_COLUMNS} FROM ({SCAN_OFFERS})"
 INGEST_PROFILES = f"SELECT {_PROFILE_COLUMNS} FROM ({SCAN_PROFILES})"
-INGEST_EVENTS = f"SELECT {_EVENT_COLUMNS} FROM ({_EXPORTED_EVENTS})"
+INGEST_EVENTS = f"SELECT {_EVENT_COLUMNS} FROM ({SCAN_EVENTS})"
 
 PROFILE_UPSERT = f"""
 WITH kept AS ({CLEAN_PROFILES}), incoming AS ({INGEST_PROFILES})

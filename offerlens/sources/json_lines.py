@@ -17,34 +17,39 @@ NO_ID = "no id"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _sole_value(text: Column, depth: int) -> Column:
-    """The outline of the text if it is exactly one object inside ``depth`` arrays, else null.
+def _sealed(text: Column, depth: int = 0) -> Column:
+    """A JSON list of the text and its checksum, which sits in an object inside ``depth`` arrays.
 
-    ``from_json`` stops after the first value and so accepts anything behind it. The text is
-    therefore parsed in a list with a checksum of itself, which has to come out as the next item.
+    ``from_json`` stops after the first value and so accepts anything behind it. But the checksum
+    comes out as the second item only if the text is exactly one value.
     """
-    checksum = F.xxhash64(text)
-    before, after = "[" * depth + '{"_checksum":', "}" + "]" * depth
-    pair = F.concat(F.lit("["), text, F.lit(f",{before}"), checksum, F.lit(f"{after}]"))
-    outline = "array<" * (depth + 1) + "struct<_checksum: bigint>" + ">" * (depth + 1)
+    before, after = "," + "[" * depth + '{"_checksum":', "}" + "]" * depth + "]"
+    return F.concat(F.lit("["), text, F.lit(before), F.xxhash64(text), F.lit(after))
 
-    def first_if_confirmed(items: Column) -> Column:
-        second = F.get(items, 1)
-        for _ in range(depth):
-            second = F.get(second, 0)
-        return F.when(second["_checksum"] == checksum, F.get(items, 0))
 
-    return F.transform(F.array(F.from_json(pair, outline, _STRICT)), first_if_confirmed)[0]
+def _unsealed(items: Column, text: Column, depth: int = 0) -> Column:
+    """The first item of a parsed :func:`_sealed` list, or null if the checksum does not follow."""
+    seal = F.get(items, 1)
+    for _ in range(depth):
+        seal = F.get(seal, 0)
+    return F.when(seal["_checksum"] == F.xxhash64(text), F.get(items, 0))
+
+
+def _outline(text: Column, depth: int) -> Column:
+    """The text's objects without their fields; null unless they lie inside ``depth`` arrays."""
+    shape = "array<" * (depth + 1) + "struct<_checksum: bigint>" + ">" * (depth + 1)
+    parsed_once = F.array(F.from_json(_sealed(text, depth), shape, _STRICT))
+    return F.transform(parsed_once, lambda items: _unsealed(items, text, depth))[0]
 
 
 def is_object(text: Column) -> Column:
     """Whether the whole text is one well-formed JSON object."""
-    return _sole_value(text, depth=0).isNotNull()
+    return _outline(text, depth=0).isNotNull()
 
 
 def is_array_of_objects(text: Column) -> Column:
     """Whether the whole text is one well-formed JSON array that holds only objects."""
-    only_objects = F.forall(_sole_value(text, depth=1), lambda item: item.isNotNull())
+    only_objects = F.forall(_outline(text, depth=1), lambda item: item.isNotNull())
     return F.coalesce(only_objects, F.lit(False))
 
 
@@ -53,6 +58,22 @@ def array_items(text: Column) -> Column:
     return F.from_json(text, "array<string>", _STRICT)
 
 
+def _with_record(lines: DataFrame, fields: str) -> DataFrame:
+    """Add the typed ``record``, which is null unless the line is one well-formed object.
+
+    A flawless line is parsed once. Only after an error is it necessary to look again, to tell a
+    field of the wrong type from broken syntax.
+    """
+    text, attempt = F.col("json_text"), F.col("_attempt")
+    shape = f"items array<struct<{fields}, _checksum bigint>>, flaw string"
+    options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+    parsed = F.from_json(F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")), shape, options)
+    flawless = _unsealed(attempt["items"], text).dropFields("_checksum")
+    second_look = F.when(is_object(text), F.from_json(text, fields, _STRICT))
+    record = F.when(attempt["flaw"].isNull(), flawless).otherwise(second_look)
+    return lines.withColumn("_attempt", parsed).select(*lines.columns, record.alias("record"))
+
+
 def _with_verdict(lines: DataFrame, reason: Column) -> DataFrame:
     judged = lines.withColumn("reason", reason)
     return judged.withColumn("json_text", F.when(F.col("reason").isNotNull(), F.col("json_text")))
@@ -76,17 +97,15 @@ def parse_offers(lines: DataFrame) -> DataFrame:
 
 def parse_profiles(lines: DataFrame) -> DataFrame:
     """Parse lines that each hold one profile."""
-    text = F.col("json_text")
-    reason = F.when(~is_object(text), NOT_AN_OBJECT).when(F.col("record.id").isNull(), NO_ID)
-    parsed = lines.withColumn("record", F.from_json(text, schema.RAW_PROFILE, _STRICT))
-    return _with_verdict(parsed, reason)
+    record = F.col("record")
+    reason = F.when(record.isNull(), NOT_AN_OBJECT).when(record["id"].isNull(), NO_ID)
+    return _with_verdict(_with_record(lines, schema.RAW_PROFILE), reason)
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def parse_events(lines: DataFrame, fields: str = schema.RAW_EVENT) -> DataFrame:
     """Parse lines that each hold one event. Any object is an event, even an empty one."""
-    text = F.col("json_text")
-    parsed = lines.withColumn("record", F.from_json(text, schema.RAW_EVENT, _STRICT))
-    return _with_verdict(parsed, F.when(~is_object(text), NOT_AN_OBJECT))
+    reason = F.when(F.col("record").isNull(), NOT_AN_OBJECT)
+    return _with_verdict(_with_record(lines, fields), reason)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

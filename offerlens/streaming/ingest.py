@@ -10,11 +10,11 @@ from offerlens.streaming.job import StreamJob
 
 
 class EventIngest(StreamJob):
-    """Appends each event line to ``events``, with the name of its file, or to ``quarantine``."""
+    """Appends each event line to ``table``, with the name of its file, or to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = self._append_table("events", f"{schema.EVENTS}, file_name string")
+        self.table = self._append_table("events", f"{schema.EVENTS}, file_name string")
         self.quarantine = self._append_table("quarantine", schema.REJECTED_LINES)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -23,14 +23,14 @@ class EventIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         parsed = rows.persist()
         try:
-            self.events.append(batch, clean_events(json_lines.accepted_events(parsed), "file_name"))
+            self.table.append(batch, clean_events(json_lines.accepted_events(parsed), "file_name"))
             self.quarantine.append(batch, json_lines.rejected(parsed))
         finally:
             parsed.unpersist()
 
     def tally(self) -> DataFrame:
         """Per file: lines accepted, lines rejected, and events without an account or a time."""
-        accepted = self.events.read().select("file_name", is_placed().alias("placed"))
+        accepted = self.table.read().select("file_name", is_placed().alias("placed"))
         rejected = self.quarantine.read().select("file_name", "reason")
         lines = accepted.unionByName(rejected, allowMissingColumns=True)
         return lines.groupBy("file_name").agg(

@@ -10,13 +10,14 @@ from offerlens.sources.incremental import AppendTable, KeyedTable
 
 
 class StreamJob(ABC):
-    """A stream that feeds tables in one folder. Started on the same folder again, it resumes.
+    """A stream that feeds ``table`` in a folder. Started on the same folder again, it resumes.
 
     After a stop Spark delivers the last batch again under the same number, which the tables skip
     if they have it. So no row is lost or doubled.
     """
 
     output_mode = "append"
+    table: AppendTable | KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

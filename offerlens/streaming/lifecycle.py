@@ -2,7 +2,7 @@
 
 One late receipt can move the views of other receipts, so earlier events have to be kept. They are
 kept in a table rather than as per-key state, which would put a hot account's whole history into one
-task. Each batch works out the part of the result that it can have changed, with the batch operators.
+task. Each batch runs the batch operators on the part of the result that it can have changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -11,6 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from offerlens.schema import TIME
+
 GUEST = "guest"
 
 OFFER_FIELDS = ("id", "offer_type", "channels", "duration", "min_value", "discount_value")
@@ -34,7 +36,7 @@ LOG_SCHEMA = pa.schema(
         "record_id": pa.int64(),
         "account_id": pa.string(),
         "event": pa.string(),
-        "time_since_test_start": pa.float64(),
+        TIME: pa.float64(),
         "value": pa.struct(
             {
                 "offer id": pa.string(),
@@ -59,11 +61,11 @@ def events(offer_ids: list[str], seed: int = 7) -> list[dict]:
     draw, log = random.Random(seed), []
 
     def emit(account, kind, time, **payload) -> None:
-        row = {"account_id": account, "event": kind, "time_since_test_start": time, "value": payload}
+        row = {"account_id": account, "event": kind, TIME: time, "value": payload}
         odd = {
             "account_id": None,
             "event": draw.choice(_ODD_KINDS),
-            "time_since_test_start": draw.choice(_ODD_TIMES),
+            TIME: draw.choice(_ODD_TIMES),
             "value": draw.choice([None, {**payload, "offer id": "week", "offer_id": "short"}]),
         }
         row |= {field: value for field, value in odd.items() if draw.random() < 0.02}
@@ -72,8 +74,8 @@ def events(offer_ids: list[str], seed: int = 7) -> list[dict]:
 
     for account in _ACCOUNTS + [GUEST] * 75:
         for _ in range(draw.randint(0, 4)):
-            offer, sent = draw.choice([*offer_ids, "unknown"]), draw.choice([0, 0, 5, 6, 12, 18, 26])
-            sent += draw.choice([0.0, 0.0, 0.5, 1.5, 3.0])
+            offer = draw.choice([*offer_ids, "unknown"])
+            sent = draw.choice([0, 0, 5, 6, 12, 18, 26]) + draw.choice([0.0, 0.0, 0.5, 1.5, 3.0])
             emit(account, "offer received", sent, **{"offer id": offer})
             for _ in range(draw.choice([0, 1, 1, 1, 2])):
                 delay = draw.choice([0, 0, 0.5, 1.5, 2, 7])

@@ -24,7 +24,8 @@ def test_channel_flags(spark):
 
 
 def test_account_age_needs_a_real_eight_digit_date(spark):
-    ages = {"20170212": 688, "20190102": -1, "15821010": (date(2019, 1, 1) - date(1582, 10, 10)).days}
+    ancient = (date(2019, 1, 1) - date(1582, 10, 10)).days
+    ages = {"20170212": 688, "20190102": -1, "15821010": ancient}
     unreadable = ["20170229", "2017021", "201702120", " 20170212", "20170212\n", "00000101", None]
     ages |= dict.fromkeys(unreadable)
     profiles = frame(spark, [(text, text) for text in ages], "text string, registered_on string")

@@ -15,12 +15,13 @@ SCORED = "transaction_id bigint, split string, target double, prediction double"
 def scores():
     draw = np.random.default_rng(5)
     target = draw.integers(0, 61, 900) / 10
+    rough = np.floor(target + draw.normal(size=900))
     return pd.DataFrame(
         {
             "transaction_id": draw.permutation(900),
             "split": draw.choice(["train", "test"], 900),
             "target": np.where(draw.random(900) < 0.05, np.nan, target),
-            "prediction": np.where(draw.random(900) < 0.4, 3, (target + draw.normal(size=900)) // 1),
+            "prediction": np.where(draw.random(900) < 0.4, 3, rough),
         }
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens import Campaign, cli
 from offerlens.plans import data_job, upserts
-from offerlens.queries import cohorts_sql, lifecycle_sql, preparation, preparation_sql
+from offerlens.queries import cohorts_sql, lifecycle_sql, preparation, preparation_sql, streams_sql
 from offerlens.sources.stages import read_stage, write_stage
 from tests.helpers import assert_same_rows, run_sql
 
@@ -47,6 +47,17 @@ def test_loads_continue_after_a_stop_and_are_applied_once(spark, awkward_dir, tm
     assert_same_rows(table.read(), run_sql(lifecycle_sql.LIFECYCLE_UPSERT, awkward_dir))
 
 
+def test_the_command_line_streams_and_finds_nothing_new_the_second_time(
+    spark, awkward_dir, tmp_path, capsys
+):
+    n_rows = run_sql(streams_sql.STREAM_DAILY_TOTALS, awkward_dir).num_rows
+    for _ in range(2):
+        cli.main(["stream", awkward_dir, str(tmp_path), "--table", "totals"])
+        assert f"|{n_rows} " in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["stream", awkward_dir, str(tmp_path), "--table", "scores"])
+
+
 def test_merging_an_export_again_changes_nothing(spark, awkward_dir, tmp_path):
     table = upserts.profile_table(spark, str(tmp_path))
     table.merge(0, preparation.clean_profiles(spark, awkward_dir))

@@ -42,8 +42,10 @@ def test_only_whole_objects_are_events(spark):
 
 def test_a_bad_field_spares_the_others(spark):
     texts = [
-        '{"time_since_test_start": "2.5", "value": {"amount": "nan", "offer id": "X"}, "event": "a"}',
-        '{"value": "text", "account_id": "\\u00e9", "time_since_test_start": 3, "more": {"event": 1}}',
+        '{"time_since_test_start": "2.5", "event": "a", '
+        '"value": {"amount": "nan", "offer id": "X"}}',
+        '{"value": "text", "account_id": "\\u00e9", "time_since_test_start": 3, '
+        '"more": {"event": 1}}',
         '{"time_since_test_start": 1e999, "value": {"offer id": "", "offer_id": "Y", "reward": 2}}',
     ]
     log = json_lines.accepted_events(json_lines.parse_events(lines(spark, texts)))

@@ -7,7 +7,6 @@ from itertools import combinations
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from offerlens import Campaign, Experiment, schema
 from offerlens.operators import cohorts, overlaps
@@ -49,7 +48,7 @@ def worked_case(spark, stories=WORKED_CASE, **rules):
 
 
 def overlap(a, b):
-    ends = [r["ended_at"] if r[schema.COMPLETED] is None else r[schema.COMPLETED][1] for r in (a, b)]
+    ends = [r[schema.COMPLETED][1] if r[schema.COMPLETED] else r["ended_at"] for r in (a, b)]
     same_account = a["account"] == b["account"]
     return same_account and None not in ends and a["at"] < ends[1] and b["at"] < ends[0]
 
@@ -208,4 +207,4 @@ def test_ids_keep_all_64_bits(spark):
     top, offer = 2**63 - 1, {"offer id": "X"}
     log = [(top, "A", schema.RECEIVED, 0.0, offer, 0), (top - 1, "A", schema.VIEWED, 0.0, offer, 0)]
     lifecycle = make_campaign(spark, log, [("X", 1.0)]).lifecycle
-    assert tuples(lifecycle.select(F.col("transaction_id"), "view_transaction_id")) == [(top, top - 1)]
+    assert tuples(lifecycle.select("transaction_id", "view_transaction_id")) == [(top, top - 1)]

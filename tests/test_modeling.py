@@ -34,13 +34,15 @@ def planted_path(spark, tmp_path_factory):
         age = [None, 0.0, 40.0][draw.integers(3)]
         spend = 10 * limit * (2 if kind == "bogo" else 1) + 15 * (age is None) + draw.normal()
         rows.append(
-            {"transaction_id": n, "account_id": str(n // 2), "offer_id": kind, "is_offer": n % 4 > 0}
+            {"transaction_id": n, "account_id": str(n // 2), "is_offer": n % 4 > 0}
             | {"split": "train" if n < 900 else "test", "target": None if n % 97 == 0 else spend}
-            | {"offer_type": kind, "credit_card_limit": limit, "age": age, "duration": 7.0}
+            | {"offer_id": kind, "offer_type": kind, "duration": 7.0}
+            | {"credit_card_limit": limit, "age": age}
         )
     columns = (
-        "transaction_id bigint, account_id string, offer_id string, is_offer boolean, split string, "
-        "target double, offer_type string, " + ", ".join(f"{f} double" for f in NUMERIC_FEATURES)
+        "transaction_id bigint, account_id string, offer_id string, is_offer boolean, "
+        "split string, target double, offer_type string, "
+        + ", ".join(f"{feature} double" for feature in NUMERIC_FEATURES)
     )
     path = str(tmp_path_factory.mktemp("planted") / "unified")
     write_stage(frame(spark, rows, columns).coalesce(1), path)
@@ -58,6 +60,10 @@ def predictions(model, table):
     return model.score(table).select("transaction_id", "prediction")
 
 
+def rmse(scored):
+    return ((scored.target - scored.prediction) ** 2).mean() ** 0.5
+
+
 def test_the_planted_signal_is_recovered(trainer):
     metrics = {row.metric: row.test for row in trainer.evaluate().collect()}
     assert metrics["r2"] > 0.9 and metrics["spearman_correlation"] > 0.9
@@ -128,7 +134,7 @@ def test_boosting_curve(trainer):
     curve = evaluation.boosting_curve(trainer.model, trainer.table).toPandas()
     scored = trainer.model.first_trees(3).score(labelled(trainer.table, "test")).toPandas()
     assert list(curve.n_trees) == [1, 2, 3, 4] and curve.train_rmse.is_monotonic_decreasing
-    assert curve.test_rmse[2] ** 2 == pytest.approx(((scored.target - scored.prediction) ** 2).mean())
+    assert curve.test_rmse[2] == pytest.approx(rmse(scored))
     assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
 
 
@@ -138,7 +144,7 @@ def test_cross_validation_scores_rows_that_the_fit_has_not_seen(trainer):
     model = trainer.training_set.where(fold != 1).boost(SMALL)
     held_out = model.score(train.where(fold == 1)).toPandas()
     assert folds.n_rows.sum() == train.count() and folds.n_rows[1] == len(held_out)
-    assert folds.rmse[1] ** 2 == pytest.approx(((held_out.target - held_out.prediction) ** 2).mean())
+    assert folds.rmse[1] == pytest.approx(rmse(held_out))
     assert np.allclose(folds.mean_spearman, folds.spearman_correlation.mean())
 
 

@@ -58,7 +58,7 @@ def run_with_a_stop(spark, awkward_dir, tmp_path):
 
 def test_event_ingest(run_with_a_stop, awkward_dir):
     job = run_with_a_stop(EVENT_LINES, EventIngest)
-    events = job.events.read().drop("file_name")
+    events = job.table.read().drop("file_name")
     assert_same_rows(events, run_sql(preparation_sql.INGEST_EVENTS, awkward_dir))
     assert_same_rows(job.tally(), run_sql(streams_sql.STREAM_EVENT_INGEST, awkward_dir))
 

@@ -12,6 +12,7 @@ from offerlens.modeling import targeting, uplift
 from offerlens.modeling.learners import forest_classifier
 from offerlens.modeling.model import TrainingSet
 from offerlens.queries import models, preparation_sql
+from offerlens.reports import lift
 from offerlens.schema import TIME
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 
@@ -89,10 +90,18 @@ def test_the_first_wave_has_accounts_with_one_offer_or_none(campaign, awkward_di
     assert_same_rows(actual, run_sql(expected, awkward_dir))
 
 
+def test_the_lift_of_a_random_send_is_its_planted_effect(planted_wave):
+    lifts = {row.offer_id: row for row in lift.offer_spend_lift(planted_wave).collect()}
+    assert set(lifts) == {"week", "short"}
+    for offer, effect in [("week", 40 * 2 / 3), ("short", 8 * 2 / 3)]:
+        assert lifts[offer].lift == pytest.approx(effect, abs=3 * lifts[offer].std_error)
+
+
 def test_uplift_curves_tell_caused_from_captured_spend(planted_wave, campaign, uplift_model):
     curves = targeting.policy_uplift_curves(planted_wave, campaign.offers, uplift_model).toPandas()
     top = curves[curves.pct_pop == 0.3].set_index("policy").uplift
-    assert top["uplift"] == pytest.approx(24, abs=3) and top["usual_spend"] == pytest.approx(0, abs=1)
+    assert top["uplift"] == pytest.approx(24, abs=3)
+    assert top["usual_spend"] == pytest.approx(0, abs=1)
     test = planted_wave.where(F.col("split") == "test").toPandas()
     means = test.groupby("is_offer").target.mean()
     everyone = curves[curves.pct_pop == 1]
