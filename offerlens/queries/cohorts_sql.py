@@ -124,7 +124,8 @@ SELECT feature, count(x) FILTER (is_offer) AS n_treated,
        (mean_treated - mean_control) / nullif(sqrt(
            (var_samp(x) FILTER (is_offer) + var_samp(x) FILTER (NOT is_offer)) / 2), 0)
            AS standardized_difference
-FROM features GROUP BY feature"""
+FROM (SELECT unnest(['age', 'credit_card_limit', 'account_age']) AS feature)
+LEFT JOIN features USING (feature) GROUP BY feature"""
 
 OUTCOME_WINDOW_SENSITIVITY = f"""{WITH_COHORTS},
 lengths AS (SELECT w::INTEGER AS w FROM range(1, 8) t(w)),

@@ -1,7 +1,6 @@
 """Reading and cleaning the three inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.experiment import Experiment
 from offerlens.operators import cleaning, identity
@@ -81,12 +80,10 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exported event's time as written and as a number, recovered even if it was quoted."""
+    """Each exported event's time as a number, recovered even if it was quoted."""
     parsed = json_lines.parse_events(tables.EVENT_LINES.read(spark, data_dir), f"{TIME} string")
-    times = json_lines.accepted_events(checkpoint(parsed)).select(
-        F.col("record_id").alias("transaction_id"), F.col(TIME).alias("as_written"), TIME
-    )
-    return cleaning.coerce_types(times, ids=["transaction_id"], numbers=[TIME])
+    times = json_lines.accepted_events(checkpoint(parsed)).select("record_id", TIME)
+    return cleaning.coerce_types(times, ids=["record_id"], numbers=[TIME])
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,9 @@ SELECT record_id, e.account_id, e.event, e.time_since_test_start, load_day, offe
 FROM ({CLEAN_EVENTS}) e JOIN campaign_log ON record_id = transaction_id"""
 
 COERCE_TYPES = f"""
-SELECT line_id AS transaction_id, {_text("doc", "time_since_test_start")} AS as_written,
-       {_finite("TRY_CAST(as_written AS DOUBLE)")} AS time_since_test_start
-FROM ({_documents("event_json_lines", "OBJECT")})"""
+SELECT record_id, {_finite("TRY_CAST(written AS DOUBLE)")} AS time_since_test_start
+FROM (SELECT line_id AS record_id, {_text("doc", "time_since_test_start")} AS written
+      FROM ({_documents("event_json_lines", "OBJECT")}))"""
 
 SCAN_OFFERS = f"""
 WITH files AS (SELECT line_id, json_extract(doc, '$[*]') AS items
