@@ -58,9 +58,11 @@ SEARCH_SPACE = {
 }
 
 # Distances within a range: how far a wave strays from the best trial so far, and how far apart
-# the smallest and the largest ensemble of one fit lie.
+# the smallest and the largest ensemble of one fit lie. The step of a costly setting doubles with
+# each wave that improves on the one before, up to the largest stride.
 _STEP = 0.3
 _COSTLY_STEP = 0.12
+_MAX_STRIDE = 4
 _SIZE_SPAN = 0.2
 
 Point = dict[str, float]
@@ -221,23 +223,25 @@ def search(
     draw = random.Random(seed)
     trials: list[Trial] = []
     points: dict[Boosting, Point] = {}
+    best, stride = None, 1
     while len(trials) < n_trials:
-        centre = points[Search(tuple(trials)).best.settings] if trials else None
-        wave = {}
-        for proposal in _propose(space, centre, fits_per_wave, draw):
-            for point in _with_sizes(proposal, sizes_per_fit):
-                values = {name: space[name].at(position) for name, position in point.items()}
-                wave[Boosting(seed=seed, **values)] = point
+        wave = {
+            Boosting(seed=seed, **{name: space[name].at(x) for name, x in point.items()}): point
+            for proposal in _propose(space, points.get(best), stride, fits_per_wave, draw)
+            for point in _with_sizes(proposal, sizes_per_fit)
+        }
         untried = [settings for settings in wave if settings not in points]
         if not untried:
             raise ValueError(f"the search space does not offer {n_trials} different settings")
         points |= wave
         trials += run_trials(training, untried[: n_trials - len(trials)], fold_key, seed=seed)
+        previous, best = best, Search(tuple(trials)).best.settings
+        stride = 1 if previous in (None, best) else min(2 * stride, _MAX_STRIDE)
     return Search(tuple(trials))
 
 
 def _propose(
-    space: dict[str, Range], centre: Point | None, n_points: int, draw: random.Random
+    space: dict[str, Range], centre: Point | None, stride: int, n_points: int, draw: random.Random
 ) -> list[Point]:
     """Points near ``centre`` or, without one, anywhere at the cheap end of the costly settings.
 
@@ -245,13 +249,14 @@ def _propose(
     """
     points: list[Point] = [{} for _ in range(n_points)]
     for name, values in space.items():
-        step = _COSTLY_STEP if values.costly else _STEP
+        step = stride * _COSTLY_STEP if values.costly else _STEP
         if centre is None:
             low, high = 0, step if values.costly else 1
         else:
-            low, high = max(0, centre[name] - step), min(1, centre[name] + step)
+            low, high = centre[name] - step, centre[name] + step
         for stretch, point in enumerate(draw.sample(points, n_points)):
-            point[name] = low + (high - low) * (stretch + draw.random()) / n_points
+            position = low + (high - low) * (stretch + draw.random()) / n_points
+            point[name] = min(max(position, 0), 1)
     return points
 
 

@@ -36,7 +36,7 @@ def attribute_purchases(events: DataFrame, matches: DataFrame, hot: HotKeys) ->
     placed = timeline.where(F.col("step") == _PURCHASE).drop("offer_id")
     slots = placed.where(F.col("n_candidates") > 0).select("account_id", "slot").distinct()
     winners = _best_of_slots(slots, _best_of_blocks(timeline.where(F.col("step") != _PURCHASE)))
-    credited = hot.join(placed, winners, "left", also_on=["slot"])
+    credited = HotKeys.find(placed, "account_id", "slot").join(placed, winners, "left")
     return credited.unionByName(bought.where(~is_placed()), allowMissingColumns=True).select(
         *_PURCHASE_COLUMNS,
         F.zeroifnull("n_candidates").alias("n_candidates"),

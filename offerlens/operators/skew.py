@@ -80,15 +80,13 @@ class HotKeys:
         hot = work(*(table.where(is_hot) for table in tables), for_hot_keys or _HotKeyWindows())
         return ordinary.unionByName(hot)
 
-    def join(
-        self, facts: DataFrame, dimension: DataFrame, how: str, also_on: Sequence[str] = ()
-    ) -> DataFrame:
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join on the key, dealing the facts of hot keys over many tasks.
 
-        ``dimension`` must have few rows per join key, because those of hot keys are copied to each
-        of these tasks. For the same reason ``how`` is an inner join or any kind of left join.
+        ``dimension`` must have few rows per key, because those of hot keys are copied to each of
+        these tasks. For the same reason ``how`` is an inner join or any kind of left join.
         """
-        on = [*self.key, *also_on]
+        on = list(self.key)
         if not self:
             return facts.join(dimension, on, how)
         is_hot = self._is_hot

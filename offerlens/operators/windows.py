@@ -98,7 +98,8 @@ def number_by_hash(rows: DataFrame, hashed: Column, tiebreak: str, name: str) ->
     The hash's leading bits already cut the rows into even slices, a few per shuffle partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.withColumn(_SLICE, F.shiftright(hashed, 64 - (8 * partitions).bit_length()))
+    n_bits = (8 * partitions).bit_length()
+    sliced = rows.withColumn(_SLICE, F.shiftrightunsigned(hashed, 64 - n_bits))
     in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(hashed, tiebreak))
     sizes = _per_slice(sliced, [], n=F.count("*"))
     shifts = sizes.withColumn(_BORDER, F.sum("n").over(_along_slices()) - F.col("n"))
@@ -118,7 +119,11 @@ def _one_per_task(sliced: DataFrame) -> DataFrame:
 
 
 def _group_of(keys: Sequence[str]) -> Column:
-    """All keys as one value, in which null equals null. Without keys it is the same for all."""
+    """All keys as one value, in which null equals null.
+
+    Without keys it is true for all, as slices are numbered from 0. A constant would make Spark warn
+    of an unpartitioned window, although that window sees only one row per slice.
+    """
     return F.struct(*keys) if keys else F.col(_SLICE) >= 0
 
 

@@ -1,5 +1,6 @@
 """One campaign's data, and the chain of tables that is derived from it."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from offerlens.schema import COHORT_COLUMNS, TIME
 from offerlens.session import run_concurrently
 from offerlens.sources import tables
 
+# A table, or a function that opens it when it is first needed.
+Source = DataFrame | Callable[[], DataFrame]
+
 
 class Campaign:
     """The raw offers, profiles and event log of a campaign, with what follows from them.
@@ -25,22 +29,38 @@ class Campaign:
 
     def __init__(
         self,
-        raw_offers: DataFrame,
-        raw_profiles: DataFrame,
-        log: DataFrame,
+        raw_offers: Source,
+        raw_profiles: Source,
+        log: Source,
         experiment: Experiment = Experiment(),
     ) -> None:
-        self.raw_offers = raw_offers
-        self.raw_profiles = raw_profiles
-        self.log = log
+        self._raw_offers = raw_offers
+        self._raw_profiles = raw_profiles
+        self._log = log
         self.experiment = experiment
 
-    @staticmethod
+    @classmethod
     def from_tables(
-        spark: SparkSession, folder: str, experiment: Experiment = Experiment()
+        cls, spark: SparkSession, folder: str, experiment: Experiment = Experiment()
     ) -> "Campaign":
         """The campaign in a folder of typed tables. Only those that get used have to be there."""
-        return _StoredCampaign(spark, folder, experiment)
+        inputs = (tables.OFFER_CATALOG, tables.ACCOUNT_PROFILES, tables.CAMPAIGN_LOG)
+        return cls(*(partial(table.read, spark, folder) for table in inputs), experiment)
+
+    @cached_property
+    def raw_offers(self) -> DataFrame:
+        """The catalog as delivered."""
+        return _opened(self._raw_offers)
+
+    @cached_property
+    def raw_profiles(self) -> DataFrame:
+        """The profiles as delivered."""
+        return _opened(self._raw_profiles)
+
+    @cached_property
+    def log(self) -> DataFrame:
+        """The events as delivered. Its files are listed once, so all tables see the same log."""
+        return _opened(self._log)
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -136,22 +156,5 @@ class Campaign:
         return cohorts.label(cohort, self.events, self.hot_accounts, self.experiment)
 
 
-class _StoredCampaign(Campaign):
-    """A campaign that opens each of its three tables when it is first needed."""
-
-    def __init__(self, spark: SparkSession, folder: str, experiment: Experiment) -> None:
-        self._spark = spark
-        self._folder = folder
-        self.experiment = experiment
-
-    @cached_property
-    def raw_offers(self) -> DataFrame:
-        return tables.OFFER_CATALOG.read(self._spark, self._folder)
-
-    @cached_property
-    def raw_profiles(self) -> DataFrame:
-        return tables.ACCOUNT_PROFILES.read(self._spark, self._folder)
-
-    @cached_property
-    def log(self) -> DataFrame:
-        return tables.CAMPAIGN_LOG.read(self._spark, self._folder)
+def _opened(source: Source) -> DataFrame:
+    return source() if callable(source) else source

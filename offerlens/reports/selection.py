@@ -22,22 +22,22 @@ def cohort_attrition(
     events: DataFrame, gaps: DataFrame, hot: HotKeys, experiment: Experiment
 ) -> DataFrame:
     """The receipts and accounts left after each rule, from the log to the treated training rows."""
-    passed = (
-        F.when(cohorts.is_treated(experiment.quiet_gap), F.lit(list(_STAGES[1:5])))
-        .when(cohorts.is_viewed() & cohorts.is_isolated(), F.lit(list(_STAGES[1:4])))
-        .when(cohorts.is_viewed(), F.lit(list(_STAGES[1:3])))
-        .otherwise(F.lit(list(_STAGES[1:2])))
-    )
     gaps = checkpoint(gaps)
     labelled = cohorts.label(cohorts.treated_cohort(gaps, experiment), events, hot, experiment)
-    received = events.where(F.col("event") == RECEIVED)
-    buyers = labelled.where(F.col("n_purchases") > 0)
+    received = events.where(F.col("event") == RECEIVED).withColumn("received", F.lit(True))
+    selected = gaps.select(
+        "account_id",
+        F.lit(True).alias("in_lifecycle"),
+        cohorts.is_viewed().alias("viewed"),
+        (cohorts.is_viewed() & cohorts.is_isolated()).alias("isolated"),
+        cohorts.is_treated(experiment.quiet_gap).alias("quiet_gap"),
+    )
+    bought = labelled.select("account_id", (F.col("n_purchases") > 0).alias("with_purchase"))
     per_account = (
-        gaps.select("account_id", passed.alias("stages"))
-        .union(received.select("account_id", F.lit([_STAGES[0]])))
-        .union(buyers.select("account_id", F.lit([_STAGES[-1]])))
+        received.unionByName(selected, allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
         .groupBy("account_id")
-        .agg(*(F.count_if(F.array_contains("stages", stage)).alias(stage) for stage in _STAGES))
+        .agg(*(F.count_if(stage).alias(stage) for stage in _STAGES))
     )
 
     def totals(stage: str) -> Column:

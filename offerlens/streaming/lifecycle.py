@@ -39,16 +39,17 @@ class LiveLifecycle(StreamJob):
         """
         self.history.append(batch, matching.offer_timeline(rows, self.catalog))
         history = self.history.read()
-        hot = HotKeys.find(history, "account_id")
         arrived = self.history.read(since=batch).groupBy("account_id", "offer_id")
         first_new = arrived.agg(F.min("time").alias("first_new"))
         open_until = F.col("time") + F.greatest("duration", F.lit(0.0))
         affected = (
-            hot.join(history, first_new, "inner", also_on=["offer_id"])
+            HotKeys.find(history, "account_id", "offer_id")
+            .join(history, first_new, "inner")
             .where(open_until >= F.col("first_new"))
             .drop("first_new")
         )
-        self.table.merge(batch, matching.match_responses(affected, hot))
+        hot = HotKeys.find(history, "account_id")
+        self.table.merge(batch, matching.match_responses(hot.settle(affected), hot))
 
 
 class LiveLabels(StreamJob):

@@ -63,6 +63,15 @@ def test_one_large_group_is_shared_between_tasks(strained_spark):
     assert max(total for _, _, total in tasks) == 10_000
 
 
+def test_slices_survive_the_loss_of_every_shuffle_file(strained_spark, rows):
+    table = frame(strained_spark, rows, SCHEMA)
+    summed = SLICED.running_sums(table, ["key"], ["place"], total=F.col("value"))
+    before = summed.collect()
+    environment = strained_spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(summed.collect(), before)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_fewer_rows_than_slices(strained_spark, n_rows):
     table = strained_spark.range(n_rows)
