@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.modeling import evaluation
 from offerlens.modeling.features import labelled
@@ -16,6 +17,8 @@ from offerlens.sources.stages import read_stage
 class SpendTrainer:
     """Fits boosted trees to the spend in a stored training table, and keeps the last model.
 
+    Any columns can serve as ``features`` and ``target``. Text features are taken as categories.
+
     Raises:
         FileNotFoundError: The table is missing or incomplete.
     """
@@ -26,8 +29,9 @@ class SpendTrainer:
         table_path: str,
         features: Sequence[str] = FEATURES,
         settings: Boosting = Boosting(),
+        target: str = "target",
     ) -> None:
-        self.table = read_stage(spark, table_path)
+        self.table = read_stage(spark, table_path).withColumn("target", F.col(target))
         self.features = tuple(features)
         self.settings = settings
         self._model: Model | None = None

@@ -3,8 +3,7 @@
 Knowing the hot keys changes only how work is spread, never its result.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +28,15 @@ Work = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` that have too many rows for one task, known by their hashes."""
+    """The values of a key that have too many rows for one task.
+
+    Attributes:
+        key: The key's columns.
+        salts: For the hash of each hot value, largest first, the number of tasks that share it.
+    """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
@@ -53,17 +56,23 @@ class HotKeys:
             .orderBy(F.desc("n"))
             .take(_MAX_HOT_KEYS)
         )
-        if not found:
-            return cls(key)
-        salts = min(_MAX_SALTS, math.ceil(4 * found[0].n / needed))
-        return cls(key, tuple(row.hash for row in found), salts)
+        return cls(key, {row.hash: min(_MAX_SALTS, 4 * row.n // needed) for row in found})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(f'`{column}`' for column in self.key)})"
 
     @property
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.hashes)
+        return F.expr(f"{self._hash} IN ({', '.join(map(str, self.salts))})")
+
+    @property
+    def _n_salts(self) -> Column:
+        entries = ", ".join(f"{hashed}L, {n}" for hashed, n in self.salts.items())
+        return F.when(self._is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Compute a costly table once if :meth:`windowed` is going to read it several times."""
@@ -89,10 +98,8 @@ class HotKeys:
         on = list(self.key)
         if not self:
             return facts.join(dimension, on, how)
-        is_hot = self._is_hot
-        salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(self.salts))).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, self.salts - 1).otherwise(0))
-        copies = dimension.withColumn(_SALT, F.explode(every_salt))
+        salt = F.pmod(F.hash(*facts.columns), self._n_salts)
+        copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
         return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 

@@ -20,26 +20,31 @@ def lifecycle_table(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_lifecycle(campaign: Campaign, table: KeyedTable, days_per_load: int = 7) -> list[int]:
     """Apply, in order, the loads of the log that the table has not seen, and return their numbers.
 
-    A load spans ``days_per_load`` values of ``load_day`` and is applied once, so the log must hold
-    all of it by then. Late events can change earlier matches and overlaps, but only those of their
-    own account. So a load rebuilds the accounts that it names and stores the rows that changed.
+    A load spans ``days_per_load`` values of ``load_day``. It is recorded under its last day so far,
+    so one that was still growing is completed by the next run.
+
+    Late events can change earlier matches and overlaps, but only those of their own account. So a
+    load rebuilds the accounts that it names, and stores the rows that changed.
     """
-    loads = campaign.log.select(F.floor(F.col("load_day") / days_per_load)).distinct().collect()
-    pending = sorted({load for (load,) in loads} - set(table.batches()))
-    for load in pending:
-        first_day = load * days_per_load
-        changes = _lifecycle_changes(campaign, table.read(), first_day, first_day + days_per_load)
-        loaded = F.lit(load)
-        stamps = {"first_load": F.coalesce("first_load", loaded), "last_changed_load": loaded}
-        table.merge(load, changes.withColumns(stamps))
-    return pending
-
-
-def _lifecycle_changes(campaign: Campaign, stored: DataFrame, start: int, stop: int) -> DataFrame:
-    """The new and changed rows after the load days from ``start`` up to ``stop``."""
+    day = F.col("load_day")
+    loads = campaign.log.groupBy(F.floor(day / days_per_load)).agg(F.max(day)).collect()
+    applied = []
+    for load, last_day in sorted(loads):
+        seen = max(table.batches(), default=load * days_per_load - 1)
+        if last_day > seen:
+            changes = _lifecycle_changes(campaign, table.read(), seen, last_day)
+            now = F.lit(load)
+            stamps = {"first_load": F.coalesce("first_load", now), "last_changed_load": now}
+            table.merge(last_day, changes.withColumns(stamps))
+            applied.append(load)
+    return applied
+
+
+def _lifecycle_changes(campaign: Campaign, stored: DataFrame, seen: int, last: int) -> DataFrame:
+    """The rows that are new or changed by the load days after ``seen``, up to ``last``."""
     hot = campaign.hot_accounts
-    known = offer_events(clean_events(campaign.log, "load_day")).where(F.col("load_day") < stop)
-    touched = known.where(F.col("load_day") >= start).select("account_id").distinct()
+    known = offer_events(clean_events(campaign.log, "load_day")).where(F.col("load_day") <= last)
+    touched = known.where(F.col("load_day") > seen).select("account_id").distinct()
     fresh = build_lifecycle(hot.join(known, touched, "left_semi"), campaign.catalog, hot)
     row = F.struct(*fresh.columns)
     before = hot.join(stored, touched, "left_semi").select(

@@ -47,6 +47,16 @@ def test_loads_continue_after_a_stop_and_are_applied_once(spark, awkward_dir, tm
     assert_same_rows(table.read(), run_sql(lifecycle_sql.LIFECYCLE_UPSERT, awkward_dir))
 
 
+def test_a_load_that_was_still_growing_is_completed(spark, awkward_dir, tmp_path):
+    whole = Campaign.from_tables(spark, awkward_dir)
+    early = Campaign(whole.raw_offers, whole.raw_profiles, whole.log.where(F.col("load_day") < 10))
+    table = upserts.lifecycle_table(spark, str(tmp_path))
+    for campaign in (early, whole):
+        assert upserts.upsert_lifecycle(campaign, table, days_per_load=100) == [0]
+    lifecycle = table.read().drop("first_load", "last_changed_load")
+    assert_same_rows(lifecycle, run_sql(lifecycle_sql.OFFER_LIFECYCLE, awkward_dir))
+
+
 def test_the_command_line_streams_and_finds_nothing_new_the_second_time(
     spark, awkward_dir, tmp_path, capsys
 ):

@@ -15,13 +15,15 @@ def tables(spark):
 
 
 def test_only_large_keys_are_hot(spark, strained_spark):
-    assert len(HotKeys.find(tables(strained_spark)[0], "key").hashes) == 2
+    assert len(HotKeys.find(tables(strained_spark)[0], "key").salts) == 2
     assert not HotKeys.find(tables(spark)[0], "key")
 
 
 def test_a_sample_finds_a_hot_key_at_the_default_size(spark):
     keys = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key"))
-    assert len(HotKeys.find(keys, "key").hashes) == 1
+    hot = HotKeys.find(keys, "key")
+    assert len(hot.salts) == 1
+    assert hot.join(keys, keys.distinct(), "left").count() == 900_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
