@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from offerlens.operators.windows import SLICED, WHOLE, Order, Windows
+from offerlens.session import n_tasks
 from offerlens.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.offerlens.hotKeyRows"
@@ -19,8 +20,8 @@ BROADCAST_BYTES_SETTING = "spark.offerlens.broadcastBytes"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 4096
-_MAX_SALTS = 4096
+_MAX_SHARES = 4096
+_SALTS_PER_SHARE = 16
 _SALT = "_salt"
 
 Work = Callable[..., DataFrame]
@@ -32,7 +33,7 @@ class HotKeys:
 
     Attributes:
         key: The key's columns.
-        salts: For the hash of each hot value, largest first, the number of tasks that share it.
+        salts: For the hash of each hot value, largest first, the number of parts it is dealt into.
     """
 
     key: tuple[str, ...]
@@ -40,23 +41,27 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
-        """Find the keys with about ``spark.offerlens.hotKeyRows`` rows or more, from a sample.
+        """Find, from a sample, the keys that would more than fill a shuffle partition alone.
 
-        Of these the 4096 largest are remembered. Any other holds less than a 4096th of the rows
-        and takes the ordinary route, which is just as exact.
+        A key below ``spark.offerlens.hotKeyRows`` rows is not worth splitting, and neither is one
+        below a 4096th of all rows, which bounds the number of hot keys.
         """
-        hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        needed = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        found = (
+        spark = rows.sparkSession
+        fewest_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+        fewest_sampled = min(fewest_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+        largest = (
             rows.select(*key)
-            .sample(needed / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*key).alias("hash"))
+            .sample(fewest_sampled / fewest_rows, seed=0)
+            .rollup(F.xxhash64(*key))
             .agg(F.count("*").alias("n"))
-            .where(F.col("n") >= needed)
+            .where(F.col("n") >= fewest_sampled)
             .orderBy(F.desc("n"))
-            .take(_MAX_HOT_KEYS)
+            .take(_MAX_SHARES + 1)
         )
-        return cls(key, {row.hash: min(_MAX_SALTS, 4 * row.n // needed) for row in found})
+        counts = dict(largest)
+        share = counts.pop(None, 0) / min(n_tasks(spark), _MAX_SHARES)
+        hot = {hashed: n / share for hashed, n in counts.items() if n > share}
+        return cls(key, {hashed: int(_SALTS_PER_SHARE * shares) for hashed, shares in hot.items()})
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -172,6 +177,4 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would give a small table that is about to grow to one.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(n_tasks(rows.sparkSession), *key)

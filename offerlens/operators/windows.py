@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offerlens.session import n_tasks
 from offerlens.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -95,10 +96,9 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def number_by_hash(rows: DataFrame, hashed: Column, tiebreak: str, name: str) -> DataFrame:
     """Like :func:`number_rows` in order of a 64-bit hash, but without a sample or a checkpoint.
 
-    The hash's leading bits already cut the rows into even slices, a few per shuffle partition.
+    The hash's leading bits already cut the rows into even slices, a few per task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_bits = (8 * partitions).bit_length()
+    n_bits = (8 * n_tasks(rows.sparkSession)).bit_length()
     sliced = rows.withColumn(_SLICE, F.shiftrightunsigned(hashed, 64 - n_bits))
     in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(hashed, tiebreak))
     sizes = _per_slice(sliced, [], n=F.count("*"))

@@ -27,6 +27,12 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("offerlens").config(map=chosen).getOrCreate()
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """How many tasks a large step should be shared between: a shuffle's, or one per core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -1,5 +1,6 @@
 """Matching, overlaps, cohorts and labels: a worked case, and the rules applied one by one."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -9,7 +10,8 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from offerlens import Campaign, Experiment, schema
-from offerlens.operators import cohorts, overlaps
+from offerlens.operators import cohorts, matching, overlaps
+from offerlens.operators.windows import SLICED
 from offerlens.reports.quality import orphan_events
 from tests import awkward_campaign
 from tests.helpers import assert_same_rows, frame, tuples
@@ -182,6 +184,18 @@ def test_a_hot_account_and_negative_durations_follow_the_rules(strained_spark):
     assert_follows_the_rules(campaign)
 
 
+def test_matching_and_overlaps_follow_the_rules_across_slices(strained_spark):
+    draw = random.Random(9)
+    log = [
+        (n, "guest", KINDS[draw.choice("RRVVC")], float(draw.randrange(12)), {"offer id": "X"}, 0)
+        for n in range(400)
+    ]
+    campaign = make_campaign(strained_spark, log, [("X", 2.0)])
+    matches = matching.claim_receipts(campaign.timeline, SLICED)
+    campaign.lifecycle = overlaps.count_overlaps(matches, SLICED)
+    assert_follows_the_rules(campaign)
+
+
 def test_offer_pairs_with_negative_durations(spark):
     campaign = with_reversed_offers(spark)
     pairs = [

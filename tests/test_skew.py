@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.operators.skew import HotKeys, lookup
 from tests.helpers import assert_same_rows, frame
 
-FACTS = list(enumerate(["guest"] * 600 + [None] * 300 + [f"key {n % 90}" for n in range(900)]))
+FACTS = list(enumerate(["guest"] * 600 + [None] * 500 + [f"key {n % 90}" for n in range(900)]))
 DIMENSION = [("guest", 0), *((f"key {n}", n) for n in range(0, 120, 2))]
 
 
@@ -19,6 +19,11 @@ def test_only_large_keys_are_hot(spark, strained_spark):
     assert not HotKeys.find(tables(spark)[0], "key")
 
 
+def test_evenly_large_keys_are_not_hot(strained_spark):
+    keys = strained_spark.range(100_000).select((F.col("id") % 1000).alias("key"))
+    assert not HotKeys.find(keys, "key")
+
+
 def test_a_sample_finds_a_hot_key_at_the_default_size(spark):
     keys = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key"))
     hot = HotKeys.find(keys, "key")
