@@ -1,14 +1,20 @@
 """Run the campaign jobs from the command line."""
 
-import argparse
-from collections.abc import Sequence
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.experiment import Experiment
+from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans import data_job, ingest, report_pack, study, upserts
 from offerlens.plans.campaign import Campaign
 from offerlens.reports.funnels import lifecycle_funnel
 from offerlens.reports.selection import split_summary
+from offerlens.schema import CUSTOMER_FEATURES, FEATURES
 from offerlens.session import start_session
 from offerlens.sources import tables
 from offerlens.streaming.ingest import EventIngest
@@ -17,37 +23,49 @@ from offerlens.streaming.lifecycle import LiveLabels, LiveLifecycle
 from offerlens.streaming.scoring import ReceiptScoring
 from offerlens.streaming.totals import AccountActivity, DailyTotals
 
-_DATA_HELP = "folder with the typed tables or the JSON exports"
+_ANY_INPUT = "folder with the typed tables or the JSON exports"
+_TYPED_INPUT = "folder with the typed tables"
+_TRAINING_TABLE = "the stored training table"
 _STREAMS = ("events", "totals", "activity", "lifecycle", "labels", "scores")
 
 
-def _campaign(spark: SparkSession, args: argparse.Namespace) -> Campaign:
+def _experiment(args: Namespace) -> Experiment:
+    return Experiment(**{rule.name: getattr(args, rule.name) for rule in fields(Experiment)})
+
+
+def _campaign(spark: SparkSession, args: Namespace) -> Campaign:
     if tables.CAMPAIGN_LOG.exists(spark, args.data) and not args.json:
-        return Campaign.from_tables(spark, args.data)
-    return ingest.ingest_campaign(spark, args.data, args.output)
+        return Campaign.from_tables(spark, args.data, _experiment(args))
+    return ingest.ingest_campaign(spark, args.data, args.output, _experiment(args))
 
 
-def _process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _process(spark: SparkSession, args: Namespace) -> DataFrame:
     step = data_job.store_training_table if args.resume else data_job.process
     return split_summary(step(_campaign(spark, args), args.output))
 
 
-def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return report_pack.store_reports(_campaign(spark, args), args.output)
 
 
-def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
+    trainer = SpendTrainer(spark, args.data, CUSTOMER_FEATURES if args.customer_only else FEATURES)
+    trainer.fit(**args.settings).save(args.output)
+    return trainer.evaluate()
+
+
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     return study.run_study(spark, args.data, args.output, args.trials)["metrics"]
 
 
-def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     table = upserts.lifecycle_table(spark, args.output)
     upserts.upsert_lifecycle(Campaign.from_tables(spark, args.data), table, args.days_per_load)
     return lifecycle_funnel(table.read())
 
 
-def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    campaign = Campaign.from_tables(spark, args.data)
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    campaign = Campaign.from_tables(spark, args.data, _experiment(args))
     match args.table:
         case "events":
             return EventIngest(spark, args.output)
@@ -58,11 +76,11 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         case "lifecycle":
             return LiveLifecycle(spark, args.output, campaign.catalog)
         case "labels":
-            return LiveLabels(spark, args.output, campaign.catalog)
+            return LiveLabels(spark, args.output, campaign.catalog, campaign.experiment)
     return ReceiptScoring(spark, args.output, args.model, campaign.catalog, campaign.profiles)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job = _stream_job(spark, args)
     source = tables.EVENT_LINES if args.table == "events" else tables.CAMPAIGN_LOG
     rows = source.stream(spark, args.data, args.files_per_batch)
@@ -71,31 +89,51 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.table.read().selectExpr("count(*) AS n_rows")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="offerlens", description=__doc__)
+def _add_rules(job: ArgumentParser) -> None:
+    rules = job.add_argument_group("rules of the experiment")
+    for rule in fields(Experiment):
+        rules.add_argument(
+            f"--{rule.name.replace('_', '-')}",
+            type=date.fromisoformat if rule.type is date else rule.type,
+            default=rule.default,
+            help="default %(default)s",
+        )
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="offerlens", description=__doc__)
     jobs = parser.add_subparsers(title="jobs", required=True)
 
-    def add_job(name: str, run, purpose: str, data_help: str) -> argparse.ArgumentParser:
+    def add_job(name: str, run: Callable, purpose: str, data_help: str) -> ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
         job.add_argument("data", help=data_help)
         job.add_argument("output", help="folder for the results")
         job.set_defaults(run=run)
         return job
 
-    process = add_job("process", _process, "build the lifecycle and training tables", _DATA_HELP)
+    process = add_job("process", _process, "build the lifecycle and training tables", _ANY_INPUT)
     process.add_argument("--resume", action="store_true", help="start from the stored lifecycle")
-    reports = add_job("reports", _reports, "store the quality and campaign reports", _DATA_HELP)
+    reports = add_job("reports", _reports, "store the quality and campaign reports", _ANY_INPUT)
     for job in (process, reports):
         job.add_argument("--json", action="store_true", help="prefer the exports to typed tables")
-    modelling = add_job("study", _study, "fit, tune and explain spend models", "the training table")
+        _add_rules(job)
+
+    fit = add_job("fit", _fit, "fit the spend model and store it in a new folder", _TRAINING_TABLE)
+    fit.add_argument("--settings", type=json.loads, default={}, help='as {"n_estimators": 50}')
+    fit.add_argument("--customer-only", action="store_true", help="leave out the offer features")
+
+    modelling = add_job("study", _study, "fit, tune and explain spend models", _TRAINING_TABLE)
     modelling.add_argument("--trials", type=int, default=30, help="settings to try (default 30)")
-    upsert = add_job("upsert", _upsert, "apply new loads to a lifecycle", "folder of typed tables")
+
+    upsert = add_job("upsert", _upsert, "apply new loads to a stored lifecycle", _TYPED_INPUT)
     upsert.add_argument("--days-per-load", type=int, default=7, help="span of a load (default 7)")
-    stream = add_job("stream", _stream, "keep a table current as files arrive", "folder of tables")
+
+    stream = add_job("stream", _stream, "keep a table current as files arrive", _TYPED_INPUT)
     stream.add_argument("--table", required=True, choices=_STREAMS, help="the table to keep")
-    stream.add_argument("--every", help='pause between batches, as "5 minutes" (default: run once)')
+    stream.add_argument("--every", help='time between batches, as "5 minutes" (default: run once)')
     stream.add_argument("--files-per-batch", type=int, help="most files in one batch")
     stream.add_argument("--model", help="the stored model, for scores")
+    _add_rules(stream)
     return parser
 
 
@@ -105,4 +143,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _stream and args.table == "scores" and not args.model:
         parser.error("--table scores needs --model")
-    args.run(start_session(), args).show(truncate=False)
+    summary = args.run(start_session(), args)
+    summary.orderBy(*summary.columns).show(truncate=False)

@@ -156,4 +156,4 @@ def _encoder(features: Sequence[str], categories: Sequence[str]) -> Pipeline:
 
 def _n_partitions(n_rows: int) -> int:
     """A fit is hundreds of short jobs, so the number of tasks and their size grow together."""
-    return max(math.isqrt(n_rows // 1000), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    return max(math.isqrt(n_rows // 4000), math.ceil(n_rows / _MAX_PARTITION_ROWS))

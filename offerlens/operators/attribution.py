@@ -33,11 +33,17 @@ def attribute_purchases(events: DataFrame, matches: DataFrame, hot: HotKeys) ->
     candidates = hot.settle(matches.where(F.col("viewed_at") <= period_end()))
     timeline = checkpoint(hot.windowed(_number_slots, bought.where(is_placed()), candidates))
 
-    placed = timeline.where(F.col("step") == _PURCHASE).drop("offer_id")
-    slots = placed.where(F.col("n_candidates") > 0).select("account_id", "slot").distinct()
+    placed = timeline.where(F.col("step") == _PURCHASE).drop("step", "offer_id")
+    covered = placed.where(F.col("n_candidates") > 0)
+    slots = covered.select("account_id", "slot").distinct()
     winners = _best_of_slots(slots, _best_of_blocks(timeline.where(F.col("step") != _PURCHASE)))
-    credited = HotKeys.find(placed, "account_id", "slot").join(placed, winners, "left")
-    return credited.unionByName(bought.where(~is_placed()), allowMissingColumns=True).select(
+    every_purchase = (
+        HotKeys.find(covered, "account_id", "slot")
+        .join(covered, winners, "inner")
+        .unionByName(placed.where(F.col("n_candidates") == 0), allowMissingColumns=True)
+        .unionByName(bought.where(~is_placed()), allowMissingColumns=True)
+    )
+    return every_purchase.select(
         *_PURCHASE_COLUMNS,
         F.zeroifnull("n_candidates").alias("n_candidates"),
         F.col("best.transaction_id").alias("receipt_transaction_id"),

@@ -14,6 +14,8 @@ from offerlens.operators.windows import SLICED, WHOLE
 from offerlens.schema import EXPIRED, RECEIVED, TIME
 from offerlens.sources.scratch import checkpoint
 
+_SKETCHES_PER_MERGE = 512
+
 
 def offers_per_account(events: DataFrame) -> DataFrame:
     """Accounts per number of receipts. Accounts without any are left out."""
@@ -22,21 +24,25 @@ def offers_per_account(events: DataFrame) -> DataFrame:
     return per_account.groupBy("n_offer").agg(F.count("*").alias("n_accounts"))
 
 
-def offer_reach(events: DataFrame, sketch_bits: int = 15) -> DataFrame:
+def offer_reach(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """About how many accounts received, viewed and completed each offer.
 
     Only a sketch per task and group is shuffled. It keeps the smallest ``2 ** sketch_bits`` account
-    hashes, so it is exact below that many accounts and has a standard error of 0.6% by default.
+    hashes, so it is exact below that many accounts and has a standard error of 0.8% by default.
+    The sketches are merged in two steps, so that no task gets all those of a popular offer.
     """
     known = F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
     # Sketches skip empty text, which is a valid id, so they are given its hash.
     sketch = F.theta_sketch_agg(F.xxhash64("account_id"), sketch_bits)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits))
     return (
         events.where(F.col("event").isin(*OFFER_EVENTS) & known)
+        .select("offer_id", "event", "account_id")
+        .withColumn("merger", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("offer_id", "event", "merger")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("offer_id", "event")
-        .agg(
-            F.count("*").alias("n_events"), F.theta_sketch_estimate(sketch).alias("approx_accounts")
-        )
+        .agg(F.sum("n").alias("n_events"), estimate.alias("approx_accounts"))
     )
 
 

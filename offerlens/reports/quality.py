@@ -90,7 +90,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
     return copies.where(F.col("n_copies") > 1).select("transaction_id", *EVENT_CONTENT, "n_copies")
 
 
-def purchase_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def purchase_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Typical and extreme purchases per day, each within ``n / accuracy`` places of the truth."""
     amount = F.col("transaction_amount")
     percents = (50, 90, 99)

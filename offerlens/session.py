@@ -14,6 +14,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Streaming state per account outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Loads and stream batches repeat the same long plans, which overflow the default code cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every expression doubles the time that it takes to build a plan.

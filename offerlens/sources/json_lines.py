@@ -115,9 +115,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _latest_records(parsed: DataFrame, recency: Column) -> DataFrame:
-    accepted = parsed.where(F.col("reason").isNull())
-    latest = accepted.groupBy("record.id").agg(F.max_by("record", recency).alias("record"))
-    return latest.select("record.*")
+    accepted = parsed.where(F.col("reason").isNull()).withColumn("id", F.col("record.id"))
+    latest = F.max_by(F.col("record").dropFields("id"), recency)
+    return accepted.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
 
 
 def accepted_offers(parsed: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def test_a_stopped_job_is_finished_from_its_stored_lifecycle(spark, awkward_dir,
     assert_same_rows(set_aside, run_sql(unplaced, awkward_dir))
 
 
+def test_a_second_run_replaces_the_tables_of_the_first(spark, awkward_dir, tmp_path):
+    cli.main(["process", awkward_dir, str(tmp_path), "--json", "--train-percent", "100"])
+    assert {row.split for row in read_stage(spark, tmp_path / "unified").collect()} == {"train"}
+    table = data_job.process_json_exports(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(table, run_sql(cohorts_sql.PROCESS_JSON_EXPORTS, awkward_dir))
+    refused = f"""SELECT line_id, file_name, json_text FROM event_json_lines
+                  ANTI JOIN ({preparation_sql.INGEST_EVENTS}) ON transaction_id = line_id"""
+    quarantine = read_stage(spark, tmp_path / "quarantine" / "event_lines")
+    assert_same_rows(quarantine.drop("reason"), run_sql(refused, awkward_dir))
+
+
 def test_resuming_uses_the_stored_lifecycle_and_needs_one(spark, awkward_dir, tmp_path):
     campaign = Campaign.from_tables(spark, awkward_dir)
     with pytest.raises(FileNotFoundError):

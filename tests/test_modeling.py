@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens import cli
 from offerlens.modeling import evaluation, explain, tuning
 from offerlens.modeling.features import fold_of, labelled, split_frames
 from offerlens.modeling.learners import TUNED_SETTINGS, Boosting
@@ -14,7 +15,7 @@ from offerlens.modeling.model import Model
 from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans.study import run_study
 from offerlens.queries import models
-from offerlens.schema import FEATURES, NUMERIC_FEATURES, TRAIN
+from offerlens.schema import CUSTOMER_FEATURES, FEATURES, NUMERIC_FEATURES, TRAIN
 from offerlens.sources.stages import write_stage
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -122,6 +123,14 @@ def test_a_stored_model_scores_unseen_and_missing_values(trainer, tmp_path):
     assert_same_rows(restored, predictions(trainer.model, odd))
 
 
+def test_the_command_line_fits_and_stores_a_model(planted_path, tmp_path, capsys):
+    options = ["--customer-only", "--settings", '{"n_estimators": 2}']
+    cli.main(["fit", planted_path, str(tmp_path / "model"), *options])
+    model = Model.load(tmp_path / "model")
+    assert (tuple(model.features), model.trees.getNumTrees) == (CUSTOMER_FEATURES, 2)
+    assert "spearman_correlation" in capsys.readouterr().out
+
+
 def test_first_trees_are_the_model_of_a_shorter_fit(trainer):
     sampled = replace(SMALL, subsample=0.6, colsample_bytree=0.5)
     longer = trainer.training_set.boost(sampled)
