@@ -20,7 +20,7 @@ from offerlens.modeling.learners import forest_regressor
 from offerlens.modeling.model import Model, TrainingSet
 from offerlens.operators import cohorts
 from offerlens.operators.catalog import Catalog
-from offerlens.operators.windows import SLICED
+from offerlens.operators.windows import SlicedWindows
 from offerlens.schema import CUSTOMER_FEATURES, OFFER_ATTRIBUTES, PURCHASE, RECEIVED, TIME, TRAIN
 from offerlens.sources.scratch import checkpoint, store
 
@@ -95,10 +95,11 @@ def uplift_curves(accounts: DataFrame, policies: Mapping[str, str], n_steps: int
         {"policy": policy, "score": F.col(score).cast("double")}
         for policy, score in policies.items()
     )
-    ranked = SLICED.running_sums(
+    n_accounts = rows.count()
+    ranked = SlicedWindows(n_accounts * len(policies)).running_sums(
         rows.select(*columns, scores), ["policy"], [F.desc("score"), "account_id"], rank=F.lit(1)
     )
-    first_step = F.ceil(F.col("rank") * n_steps / max(rows.count(), 1))
+    first_step = F.ceil(F.col("rank") * n_steps / max(n_accounts, 1))
     sent, target = F.col("is_offer"), F.col("target")
     tops = (
         ranked.withColumn("step", F.explode(F.sequence(first_step, F.lit(n_steps))))

@@ -40,5 +40,5 @@ def add_next_view_gap(lifecycle: DataFrame, hot: HotKeys, experiment: Experiment
         return windows.next_value(rows, ["account_id"], order, F.col("viewed_at"), "next_viewed_at")
 
     quiet_until = F.coalesce("next_viewed_at", F.lit(float(experiment.horizon)))
-    ended = add_effective_end(hot.windowed(look_ahead, hot.settle(lifecycle)), experiment)
+    ended = add_effective_end(hot.windowed(look_ahead, lifecycle), experiment)
     return ended.withColumn("days_between", quiet_until - F.col("offer_ended_at"))

@@ -6,6 +6,8 @@ Comparing periods pair by pair is quadratic for a busy account, so their edges a
 counted instead.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ def period_end() -> Column:
     return F.coalesce("completed_at", "ended_at")
 
 
+def _with_end(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("_end", period_end())
+
+
 def _length() -> Column:
-    return period_end() - F.col("received_at")
+    return F.col("_end") - F.col("received_at")
 
 
 def _is(edge: int) -> Column:
@@ -36,7 +42,7 @@ def _edge(time: Column, kind: int) -> Column:
 
 
 def _both_edges() -> Column:
-    return F.array(_edge(F.col("received_at"), _OPENS), _edge(period_end(), _CLOSES))
+    return F.array(_edge(F.col("received_at"), _OPENS), _edge(F.col("_end"), _CLOSES))
 
 
 def _edges() -> Column:
@@ -50,12 +56,19 @@ def count_overlaps(matches: DataFrame, windows: Windows) -> DataFrame:
 
     These are the periods that start before it ends, less those that are over when it starts.
     """
+    counted = windows.once_per(
+        _with_end(matches), ["account_id", "received_at", "_end"], partial(_sweep, windows)
+    )
+    return counted.select(*matches.columns, F.zeroifnull("_n").alias("n_overlapping_offers"))
+
+
+def _sweep(windows: Windows, periods: DataFrame, copies: Column) -> DataFrame:
     counted = windows.running_sums(
-        matches.select("*", F.inline_outer(_edges())),
+        periods.select("*", F.inline_outer(_edges())),
         ["account_id"],
-        ["_time", "_edge", "transaction_id"],
-        _started=(~_is(_CLOSES)).cast("int"),
-        _over=(~_is(_OPENS)).cast("int"),
+        ["_time", "_edge", "received_at", "_end"],
+        _started=F.when(~_is(_CLOSES), copies),
+        _over=F.when(~_is(_OPENS), copies),
     )
     started, over = F.col("_started"), F.col("_over")
     share = (
@@ -64,7 +77,7 @@ def count_overlaps(matches: DataFrame, windows: Windows) -> DataFrame:
         .when(_is(_INSTANT), started - over)
         .otherwise(0)
     )
-    return counted.groupBy(*matches.columns).agg(F.sum(share).alias("n_overlapping_offers"))
+    return counted.groupBy(*periods.columns).agg(F.sum(share).alias("_n"))
 
 
 def add_reversed_overlaps(lifecycle: DataFrame, hot: HotKeys) -> DataFrame:
@@ -85,11 +98,11 @@ def _reversed_overlaps(matches: DataFrame, hot: HotKeys) -> DataFrame:
     among periods that are long enough to do so. Hence the reversed receipts of each offer get a
     lane of their own, which they share with those periods, and each sort counts the other.
     """
-    is_reversed = _length() < 0
+    periods, is_reversed = _with_end(matches), _length() < 0
     lane = F.struct("offer_id", (-_length()).alias("length"))
-    backward = matches.where(is_reversed).withColumn("lane", lane)
+    backward = periods.where(is_reversed).withColumn("lane", lane)
     lanes = backward.select("account_id", "lane").distinct()
-    forward = hot.join(matches, lanes, "inner").where(_length() > F.col("lane.length"))
+    forward = hot.join(periods, lanes, "inner").where(_length() > F.col("lane.length"))
 
     def count_edges(rows: DataFrame, windows: Windows) -> DataFrame:
         return windows.running_sums(
@@ -146,7 +159,8 @@ def _meetings(matches: DataFrame, hot: HotKeys) -> DataFrame:
     distinct edges times its distinct offers, however many receipts overlap.
     """
     edges = checkpoint(
-        matches.select("account_id", "offer_id", F.inline(_edges()))
+        _with_end(matches)
+        .select("account_id", "offer_id", F.inline(_edges()))
         .groupBy("account_id", "offer_id", "_time", "_edge")
         .agg(F.count("*").alias("n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import money, statistics
 from offerlens.operators.skew import lookup
-from offerlens.operators.windows import SLICED
+from offerlens.operators.windows import SLICED, SlicedWindows
 from offerlens.sources.scratch import checkpoint
 
 
@@ -88,7 +88,7 @@ def gains_curves(rows: DataFrame, policies: Mapping[str, str]) -> DataFrame:
         for policy, score in policies.items()
     ]
     ranked = add_population_ranks(scored, shares)
-    curves = SLICED.running_sums(
+    curves = SlicedWindows(scored.count() * len(policies)).running_sums(
         ranked.select("transaction_id", "target", F.inline(F.array(*points))),
         ["policy"],
         [F.desc_nulls_last("score"), "transaction_id"],

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from offerlens.operators.windows import SLICED, WHOLE, Order, Windows
+from offerlens.operators.windows import WHOLE, Order, SlicedWindows, Windows
 from offerlens.session import n_tasks
 from offerlens.sources.scratch import checkpoint
 
@@ -23,6 +23,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_SHARES = 4096
 _SALTS_PER_SHARE = 16
 _SALT = "_salt"
+_COPIES = "_copies"
 
 Work = Callable[..., DataFrame]
 
@@ -34,10 +35,12 @@ class HotKeys:
     Attributes:
         key: The key's columns.
         salts: For the hash of each hot value, largest first, the number of parts it is dealt into.
+        n_rows: About how many rows the whole table has; 0 if too few for any key to be hot.
     """
 
     key: tuple[str, ...]
     salts: Mapping[int, int]
+    n_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
@@ -59,9 +62,10 @@ class HotKeys:
             .take(_MAX_SHARES + 1)
         )
         counts = dict(largest)
-        share = counts.pop(None, 0) / min(n_tasks(spark), _MAX_SHARES)
-        hot = {hashed: n / share for hashed, n in counts.items() if n > share}
-        return cls(key, {hashed: int(_SALTS_PER_SHARE * shares) for hashed, shares in hot.items()})
+        n_sampled = counts.pop(None, 0)
+        share = n_sampled / min(n_tasks(spark), _MAX_SHARES)
+        salts = {hot: int(_SALTS_PER_SHARE * n / share) for hot, n in counts.items() if n > share}
+        return cls(key, salts, n_sampled * fewest_rows // fewest_sampled)
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -80,19 +84,20 @@ class HotKeys:
         return F.when(self._is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Compute a costly table once if :meth:`windowed` is going to read it several times."""
+        """Compute a costly table once if :meth:`windowed` is going to read it twice."""
         return checkpoint(rows) if self else rows
 
-    def windowed(
-        self, work: Work, *tables: DataFrame, for_hot_keys: Windows | None = None
-    ) -> DataFrame:
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        is_hot = self._is_hot if self else F.lit(False)
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def windowed(self, work: Work, *tables: DataFrame) -> DataFrame:
         """Run ``work(*tables, windows)`` on ordinary and on hot keys, with windows to suit each."""
         if not self:
             return work(*tables, WHOLE)
-        is_hot = self._is_hot
-        ordinary = work(*(table.where(~is_hot) for table in tables), WHOLE)
-        hot = work(*(table.where(is_hot) for table in tables), for_hot_keys or _HotKeyWindows())
-        return ordinary.unionByName(hot)
+        ordinary, hot = zip(*map(self.split, tables), strict=True)
+        return work(*ordinary, WHOLE).unionByName(work(*hot, _HotKeyWindows()))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join on the key, dealing the facts of hot keys over many tasks.
@@ -122,6 +127,13 @@ class _HotKeyWindows(Windows):
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
         return rows.groupBy(*keys).agg(*sums)
 
+    def once_per(
+        self, rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Column], DataFrame]
+    ) -> DataFrame:
+        stored = checkpoint(rows)
+        results = work(stored.groupBy(*keys).agg(F.count("*").alias(_COPIES)), F.col(_COPIES))
+        return lookup(stored, checkpoint(results.drop(_COPIES)), keys)
+
     def running_sums(
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:
@@ -141,7 +153,10 @@ class _HotKeyWindows(Windows):
     @staticmethod
     def _by_group_size(step: Work, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         stored = checkpoint(rows)
-        return HotKeys.find(stored, *keys).windowed(step, stored, for_hot_keys=SLICED)
+        groups = HotKeys.find(stored, *keys)
+        small, large = groups.split(stored)
+        done = step(small.repartition(n_tasks(rows.sparkSession, groups.n_rows), *keys), WHOLE)
+        return done.unionByName(step(large, SlicedWindows(groups.n_rows))) if groups else done
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -173,8 +188,5 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over all cores before a step that multiplies them.
-
-    Spark sizes tasks by their input, and would give a small table that is about to grow to one.
-    """
+    """Deal rows over all cores before a step that multiplies them."""
     return rows.repartition(n_tasks(rows.sparkSession), *key)

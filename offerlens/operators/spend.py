@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import money
+from offerlens.functions.shaping import as_rows
 from offerlens.operators.cleaning import is_placed, purchases
 from offerlens.operators.skew import HotKeys
 from offerlens.operators.windows import Windows
@@ -11,6 +12,7 @@ from offerlens.schema import TIME
 
 # Order at equal times, which makes both ends of a period inclusive.
 _START, _PURCHASE, _END = 0, 1, 2
+_MOMENT = ["account_id", "_time"]
 
 
 def add_spend(
@@ -24,46 +26,47 @@ def add_spend(
     ends of each period are placed among the purchases, and read the running totals there.
 
     Args:
-        periods: Distinct rows with an ``account_id`` and a ``transaction_id``.
+        periods: Distinct rows with an ``account_id``.
         start: The first moment of a row's period.
         end: Its last moment, not before ``start``.
         events: The clean events.
         hot: The hot accounts.
     """
     amount = F.col("transaction_amount")
-    terms = {
-        "n_purchases": F.lit(1),
-        "_n_amounts": amount.isNotNull().cast("int"),
-        "_exact": money.exact_part(amount),
-        "_n_outsized": money.outsized_part(amount).isNotNull().cast("int"),
-        "_outsized": money.outsized_part(amount),
-    }
-    bought = (
-        purchases(events)
-        .where(is_placed())
-        .select("account_id", F.col(TIME).alias("_time"), *(t.alias(n) for n, t in terms.items()))
-    )
-    ends = F.array(
-        F.struct(start.alias("_time"), F.lit(_START).alias("_step")),
-        F.struct(end.alias("_time"), F.lit(_END).alias("_step")),
+    paid = purchases(events.where(is_placed())).select(
+        "account_id",
+        F.col(TIME).alias("_time"),
+        F.lit(1).alias("n_purchases"),
+        amount.isNotNull().cast("int").alias("_n_amounts"),
+        money.exact_part(amount).alias("_exact"),
+        money.outsized_part(amount).isNotNull().cast("int").alias("_n_outsized"),
+        money.outsized_part(amount).alias("_outsized"),
     )
+    bounded = hot.settle(periods.withColumns({"_start": start, "_end": end}))
+    outsized = F.when(F.col("_n_outsized") > 0, F.col("_outsized"))
+    spend = F.when(F.col("_n_amounts") > 0, money.from_parts(F.col("_exact"), outsized, cents=True))
+    totalled = hot.windowed(_add_totals, bounded, paid)
+    return totalled.select(*periods.columns, "n_purchases", spend.alias("spend"))
+
+
+def _add_totals(periods: DataFrame, paid: DataFrame, windows: Windows) -> DataFrame:
+    """Add to each period the sum of every term that ``paid`` lists for a moment within it."""
+    terms = [name for name in paid.columns if name not in _MOMENT]
+    moments = windows.condense(paid, _MOMENT).withColumn("_step", F.lit(_PURCHASE))
+    ends = [{"_time": F.col("_start"), "_step": _START}, {"_time": F.col("_end"), "_step": _END}]
 
     def growth(name: str) -> Column:
         reading = F.col(name)
         return F.sum(F.when(F.col("_step") == _END, reading).otherwise(-reading)).alias(name)
 
-    def read_totals(asked: DataFrame, paid: DataFrame, windows: Windows) -> DataFrame:
-        paid = windows.condense(paid, ["account_id", "_time"]).withColumn("_step", F.lit(_PURCHASE))
+    def read_totals(rows: DataFrame, _copies: Column) -> DataFrame:
         totals = windows.running_sums(
-            asked.select("*", F.inline(ends)).unionByName(paid, allowMissingColumns=True),
+            rows.select("*", as_rows(ends)).unionByName(moments, allowMissingColumns=True),
             ["account_id"],
-            ["_time", "_step", "transaction_id"],
+            ["_time", "_step", "_start", "_end"],
             **{name: F.col(name) for name in terms},
         )
         readings = totals.where(F.col("_step") != _PURCHASE)
-        return readings.groupBy(*periods.columns).agg(*map(growth, terms))
+        return readings.groupBy(*rows.columns).agg(*map(growth, terms))
 
-    outsized = F.when(F.col("_n_outsized") > 0, F.col("_outsized"))
-    spend = F.when(F.col("_n_amounts") > 0, money.from_parts(F.col("_exact"), outsized, cents=True))
-    totalled = hot.windowed(read_totals, hot.settle(periods), bought)
-    return totalled.select(*periods.columns, "n_purchases", spend.alias("spend"))
+    return windows.once_per(periods, ["account_id", "_start", "_end"], read_totals)

@@ -6,7 +6,7 @@ gives the same answer in parallel: it cuts the sorted rows into slices, runs the
 slice, and passes one row across each cut. Operators are written once, against either of the two.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,6 +32,16 @@ class Windows:
         """Sum the other columns over rows with equal ``keys``, where that is worth a shuffle."""
         return rows
 
+    def once_per(
+        self, rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Column], DataFrame]
+    ) -> DataFrame:
+        """Apply ``work(rows, copies)``, which adds columns that are equal for equal ``keys``.
+
+        Where that is worth a join, ``work`` gets just the distinct keys, and ``copies`` tells for
+        how many rows each stands. A row with a null key may then get nulls.
+        """
+        return work(rows, F.lit(1))
+
     def running_sums(
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:
@@ -53,12 +63,18 @@ class Windows:
 
 
 class SlicedWindows(Windows):
-    """The same computations, for groups that are too large for one task."""
+    """The same computations, for groups that are too large for one task.
+
+    If the table's ``n_rows`` is known, it sets the number of slices. Otherwise Spark chooses.
+    """
+
+    def __init__(self, n_rows: int | None = None) -> None:
+        self.n_rows = n_rows
 
     def running_sums(
         self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
     ) -> DataFrame:
-        sliced = _cut(rows, keys, order)
+        sliced = self._cut(rows, keys, order)
         within = super().running_sums(_one_per_task(sliced), [_SLICE, *keys], order, **terms)
         totals = _per_slice(sliced, keys, **{name: F.sum(term) for name, term in terms.items()})
         earlier = _along_slices().rowsBetween(Window.unboundedPreceding, -1)
@@ -72,12 +88,18 @@ class SlicedWindows(Windows):
     ) -> DataFrame:
         # The wrapper tells a next row whose value is null from the lack of a next row.
         wrapped = F.struct(value.alias("value"))
-        sliced = _cut(rows, keys, order)
+        sliced = self._cut(rows, keys, order)
         within = super().next_value(_one_per_task(sliced), [_SLICE, *keys], order, wrapped, name)
         heads = _per_slice(sliced, keys, head=F.min_by(wrapped, F.struct(*order)))
         borders = heads.withColumn(_BORDER, F.lead("head").over(_along_slices()))
         return _across_cuts(within, keys, borders, {name: F.coalesce(name, _BORDER)["value"]})
 
+    def _cut(self, rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+        """Label each row with its slice. The cuts come from a sample, so a checkpoint pins them."""
+        n_slices = [] if self.n_rows is None else [n_tasks(rows.sparkSession, self.n_rows)]
+        in_ranges = rows.repartitionByRange(*n_slices, *keys, *order)
+        return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+
 
 WHOLE = Windows()
 SLICED = SlicedWindows()
@@ -107,12 +129,6 @@ def number_by_hash(rows: DataFrame, hashed: Column, tiebreak: str, name: str) ->
     return _across_cuts(numbered, [], shifts, {name: F.col(name) + F.col(_BORDER)})
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Label each row with its slice. The cuts come from a sample, so a checkpoint pins them."""
-    in_ranges = rows.repartitionByRange(*keys, *order)
-    return checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
-
-
 def _one_per_task(sliced: DataFrame) -> DataFrame:
     """Keep the slices apart. Left to itself, a window would hash several into the same task."""
     return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
@@ -142,7 +158,7 @@ def _across_cuts(
     """Hand each slice what it needs from its neighbours, and compute the final columns.
 
     Only one group can run across a cut, so the broadcast holds at most one row per slice. Their
-    number follows from ``spark.sql.shuffle.partitions``, whatever the size of the data.
+    number never exceeds that of a shuffle's tasks, whatever the size of the data.
     """
     crossing = borders.where(F.col(_BORDER).isNotNull()).select(_SLICE, _GROUP, _BORDER)
     return (

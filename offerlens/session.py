@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROWS_PER_TASK = 100_000
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,10 +32,15 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("offerlens").config(map=chosen).getOrCreate()
 
 
-def n_tasks(spark: SparkSession) -> int:
-    """How many tasks a large step should be shared between: a shuffle's, or one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def n_tasks(spark: SparkSession, n_rows: int | None = None) -> int:
+    """How many tasks should share a step: one per core, and up to a whole shuffle's if it is large.
+
+    Spark itself sizes tasks by compressed bytes, which says little about the work for rows that are
+    nearly alike or about to be multiplied.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = most if n_rows is None else min(most, n_rows // _ROWS_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(

@@ -148,6 +148,13 @@ def test_spend_is_exact_next_to_outsized_amounts(spark):
     assert dict(tuples(labels)) == dict(zip(stories, [1.01, -0.13, 0.3, 1e30]))
 
 
+def test_a_hot_control_account_has_one_label_on_all_its_rows(strained_spark):
+    purchases = ", ".join(f"T 0.1@{n / 40}" for n in range(300))
+    campaign = worked_case(strained_spark, {"guest": purchases, "other": "T 2@1"})
+    labels = Counter(tuples(campaign.labels().select("account_id", "target")))
+    assert campaign.hot_accounts and labels == {("guest", 16.1): 200, ("other", 2.0): 1}
+
+
 STORIES = st.lists(
     st.tuples(st.sampled_from("RRVVC"), st.sampled_from("XXY"), st.integers(0, 8)),
     min_size=4,
