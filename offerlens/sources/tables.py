@@ -34,8 +34,10 @@ class Table:
         reader = spark.readStream.schema(self.columns)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream accepts a single file only if it is named by a pattern.
-        return reader.parquet(filesystem.join(folder, f"{{{self.name}}}.parquet"))
+        if filesystem.is_file(spark, self.path(folder)):
+            # A file stream accepts a single file only if it is named by a pattern.
+            return reader.parquet(filesystem.join(folder, f"{{{self.name}}}.parquet"))
+        return reader.parquet(self.path(folder))
 
 
 OFFER_CATALOG = Table("offer_catalog", schema.RAW_OFFER)

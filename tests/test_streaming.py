@@ -68,6 +68,14 @@ def test_daily_totals(run_with_a_stop, awkward_dir):
     assert_same_rows(job.table.read(), run_sql(streams_sql.STREAM_DAILY_TOTALS, awkward_dir))
 
 
+def test_a_log_partitioned_by_load_day_can_be_streamed(spark, awkward_dir, tmp_path):
+    log = pq.read_table(CAMPAIGN_LOG.path(awkward_dir))
+    pq.write_to_dataset(log, CAMPAIGN_LOG.path(tmp_path), partition_cols=["load_day"])
+    job = DailyTotals(spark, f"{tmp_path}/job")
+    job.catch_up(CAMPAIGN_LOG.stream(spark, str(tmp_path), files_per_batch=25))
+    assert_same_rows(job.table.read(), run_sql(streams_sql.STREAM_DAILY_TOTALS, awkward_dir))
+
+
 def test_account_activity(run_with_a_stop, awkward_dir):
     job = run_with_a_stop(CAMPAIGN_LOG, AccountActivity)
     assert_same_rows(job.table.read(), run_sql(streams_sql.STREAM_ACCOUNT_ACTIVITY, awkward_dir))
