@@ -7,9 +7,10 @@ import pytest
 
 from tests.helpers import assert_same_rows, run_sql
 
+TOPICS = ("preparation", "lifecycle", "cohorts", "reports", "baselines", "streams", "models")
 STATED = {
     name.lower(): (getattr(queries, name.lower()), statement)
-    for topic in ("preparation", "lifecycle", "cohorts", "reports", "baselines", "streams")
+    for topic in TOPICS
     for queries in [import_module(f"offerlens.queries.{topic}")]
     for name, statement in vars(import_module(f"offerlens.queries.{topic}_sql")).items()
     if name.isupper() and callable(getattr(queries, name.lower(), None))

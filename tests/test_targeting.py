@@ -11,9 +11,8 @@ from offerlens import Campaign
 from offerlens.modeling import targeting, uplift
 from offerlens.modeling.learners import forest_classifier
 from offerlens.modeling.model import TrainingSet
-from offerlens.queries import models, preparation_sql
+from offerlens.queries import models, models_sql
 from offerlens.reports import lift
-from offerlens.schema import TIME
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 
 OPTIONS = "segment int, offer_id string, reward bigint, gain double"
@@ -75,19 +74,11 @@ def test_a_classifier_copes_with_one_class(spark):
 
 
 def test_the_first_wave_has_accounts_with_one_offer_or_none(campaign, awkward_dir):
-    expected = f"""WITH {preparation_sql.TYPED_INPUTS}
-        SELECT account_id, coalesce(bool_or(contains(event, 'offer')), false) AS exposed,
-               min(offer_id) FILTER (event = 'offer received') AS offer,
-               coalesce(round(sum(transaction_amount::DECIMAL(38, 9))
-                   FILTER (event = 'transaction' AND {TIME} >= 0), 2), 0)::DOUBLE
-        FROM profiles LEFT JOIN (FROM log WHERE {TIME} < 5) USING (account_id) GROUP BY account_id
-        HAVING NOT exposed OR offer IS NOT NULL
-           AND count(DISTINCT (offer_id, {TIME})) FILTER (event = 'offer received') = 1"""
     wave = uplift.first_wave(
         campaign.early_events, campaign.profiles, campaign.catalog, campaign.experiment
     )
     actual = wave.select("account_id", "is_offer", "offer_id", "target")
-    assert_same_rows(actual, run_sql(expected, awkward_dir))
+    assert_same_rows(actual, run_sql(models_sql.FIRST_WAVE, awkward_dir))
 
 
 def test_the_lift_of_a_random_send_is_its_planted_effect(planted_wave):
@@ -109,7 +100,9 @@ def test_uplift_curves_tell_caused_from_captured_spend(planted_wave, campaign, u
     assert np.allclose(everyone.extra_spend, (means[True] - means[False]) * len(test))
 
 
-def test_best_offers_equal_scoring_every_pair(campaign, uplift_model):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_best_offers_equal_scoring_every_pair(request, session, awkward_dir, uplift_model):
+    campaign = Campaign.from_tables(request.getfixturevalue(session), awkward_dir)
     model, profiles = uplift_model.with_offer, campaign.profiles
     pairs = model.score(profiles.crossJoin(campaign.offers)).toPandas()
     best = pairs.sort_values(["prediction", "offer_id"], ascending=[False, True])
