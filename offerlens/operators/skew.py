@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from offerlens.operators.windows import WHOLE, Order, SlicedWindows, Windows
 from offerlens.session import n_tasks
@@ -163,7 +163,7 @@ def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
     size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))

@@ -29,3 +29,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same outside Hadoop."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if one is already there."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for one that this run has named and written itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)

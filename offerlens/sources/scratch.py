@@ -39,3 +39,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for a table whose readers each need part of it."""
     return write_stage(rows, new_folder(rows.sparkSession, label), replace=False)
+
+
+class Workspace:
+    """Tables that are needed only inside a ``with`` block, and are deleted when it ends.
+
+    They lie in a new folder of their own, so nothing else can be deleted with them.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        filesystem.remove(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as read back."""
+        return write_stage(rows, filesystem.join(self._folder, uuid.uuid4().hex), replace=False)
