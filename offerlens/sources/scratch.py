@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,7 @@ class Workspace:
     def __exit__(self, *_) -> None:
         filesystem.remove(self._spark, self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute the rows once and return them as read back."""
-        return write_stage(rows, filesystem.join(self._folder, uuid.uuid4().hex), replace=False)
+        path = filesystem.join(self._folder, uuid.uuid4().hex)
+        return write_stage(rows, path, replace=False, options=options)

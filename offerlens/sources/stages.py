@@ -10,14 +10,17 @@ from offerlens.sources import filesystem
 COMPLETE_MARKER = "_SUCCESS"
 
 
-def write_stage(rows: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
-    """Store the rows as Parquet and return them as read back.
+def write_stage(
+    rows: DataFrame, path: str, *, replace: bool = True, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store the rows as Parquet, with the writer's ``options``, and return them as read back.
 
     An earlier table at ``path`` is replaced; with ``replace=False`` it is an error.
     """
     (
         rows.write.mode("overwrite" if replace else "errorifexists")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**options or {})
         .parquet(str(path))
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
