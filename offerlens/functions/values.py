@@ -17,8 +17,13 @@ def as_number(value: Column) -> Column:
 
 
 def as_id(value: Column) -> Column:
-    """A 64-bit id read from a number or from text such as ``"12.0"``, without losing a digit."""
-    return value.try_cast("decimal(20,0)").try_cast("bigint")
+    """A 64-bit id read from a number or from text such as ``"12.0"``; null if it has a fraction."""
+    return as_whole(value.try_cast("decimal(38,18)"))
+
+
+def as_whole(number: Column) -> Column:
+    """The number as a 64-bit integer, or null if that would change it."""
+    return F.when(number % 1 == 0, number.try_cast("bigint"))
 
 
 def compact_date(text: Column) -> Column:

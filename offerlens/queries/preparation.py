@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.experiment import Experiment
+from offerlens.functions.values import compact_date
 from offerlens.operators import cleaning, identity
 from offerlens.plans import ingest, upserts
 from offerlens.plans.campaign import Campaign
@@ -11,29 +12,34 @@ from offerlens.sources import json_lines, tables
 from offerlens.sources.scratch import checkpoint, new_folder
 
 
+def _ingested(export: ingest.Export, spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.ingest(spark, data_dir, new_folder(spark, "ingest"))
+
+
 def scan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers of the JSON export, typed but not cleaned. Bad input goes to a quarantine."""
-    return ingest.OFFERS.ingest(spark, data_dir, new_folder(spark, "ingest"))
+    """The offers of the JSON export by ``offer_id``, not cleaned. Bad input is quarantined."""
+    return _ingested(ingest.OFFERS, spark, data_dir).withColumnRenamed("id", "offer_id")
 
 
 def scan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles of the JSON export, typed but not cleaned. Bad lines go to a quarantine."""
-    return ingest.PROFILES.ingest(spark, data_dir, new_folder(spark, "ingest"))
+    """The profiles of the JSON export by ``account_id``, with the day of sign-up as a date."""
+    profiles = _ingested(ingest.PROFILES, spark, data_dir).withColumnRenamed("id", "account_id")
+    return profiles.withColumn("registered_on", compact_date(profiles.registered_on))
 
 
 def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the JSON export with their nested payload. Bad lines go to a quarantine."""
-    return ingest.EVENTS.ingest(spark, data_dir, new_folder(spark, "ingest"))
+    return _ingested(ingest.EVENTS, spark, data_dir)
 
 
 def ingest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer dimension, from the JSON export."""
-    return cleaning.clean_offers(scan_offers(spark, data_dir))
+    return cleaning.clean_offers(_ingested(ingest.OFFERS, spark, data_dir))
 
 
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, from the JSON export."""
-    return cleaning.clean_profiles(scan_profiles(spark, data_dir))
+    return cleaning.clean_profiles(_ingested(ingest.PROFILES, spark, data_dir))
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ def _text(document: str, path: str) -> str:
 
 
 def _number(document: str, path: str, kind: str) -> str:
-    types = "'UBIGINT', 'BIGINT'" + (", 'DOUBLE'" if kind == "DOUBLE" else "")
+    text = _text(document, path)
+    fits = "true" if kind == "DOUBLE" else f"TRY_CAST({text} AS DOUBLE) % 1 = 0"
     return (
-        f"CASE WHEN json_type({document}, '$.{path}') IN ({types}) "
-        f"THEN TRY_CAST({_text(document, path)} AS {kind}) END"
+        f"CASE WHEN json_type({document}, '$.{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"AND {fits} THEN TRY_CAST({text} AS {kind}) END"
     )
 
 
@@ -67,7 +68,7 @@ SELECT record_id, {_finite("TRY_CAST(written AS DOUBLE)")} AS time_since_test_st
 FROM (SELECT line_id AS record_id, {_text("doc", "time_since_test_start")} AS written
       FROM ({_documents("event_json_lines", "OBJECT")}))"""
 
-SCAN_OFFERS = f"""
+_EXPORTED_OFFERS = f"""
 WITH files AS (SELECT line_id, json_extract(doc, '$[*]') AS items
                FROM ({_documents("offer_json_lines", "ARRAY")})),
 items AS (SELECT line_id, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM files),
@@ -85,7 +86,7 @@ FROM objects
 WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC, place DESC) = 1"""
 
-SCAN_PROFILES = f"""
+_EXPORTED_PROFILES = f"""
 SELECT {_text("doc", "id")} AS id,
        {_number("doc", "age", "BIGINT")} AS age,
        {_number("doc", "credit_card_limit", "DOUBLE")} AS credit_card_limit,
@@ -110,8 +111,13 @@ SELECT line_id AS record_id,
        file_name
 FROM ({_documents("event_json_lines", "OBJECT")})"""
 
-INGEST_OFFERS = f"SELECT {_OFFER_COLUMNS} FROM ({SCAN_OFFERS})"
-INGEST_PROFILES = f"SELECT {_PROFILE_COLUMNS} FROM ({SCAN_PROFILES})"
+SCAN_OFFERS = f"SELECT id AS offer_id, * EXCLUDE (id) FROM ({_EXPORTED_OFFERS})"
+SCAN_PROFILES = f"""
+SELECT id AS account_id, age, credit_card_limit, gender, {SIGN_UP_DATE} AS registered_on
+FROM ({_EXPORTED_PROFILES})"""
+
+INGEST_OFFERS = f"SELECT {_OFFER_COLUMNS} FROM ({_EXPORTED_OFFERS})"
+INGEST_PROFILES = f"SELECT {_PROFILE_COLUMNS} FROM ({_EXPORTED_PROFILES})"
 INGEST_EVENTS = f"SELECT {_EVENT_COLUMNS} FROM ({SCAN_EVENTS})"
 
 PROFILE_UPSERT = f"""

@@ -3,42 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import lookup
+from offerlens.operators.skew import lookup, spread
 from offerlens.operators.windows import SLICED
 from offerlens.sources import json_lines, scratch
 
+_ORIGIN = ("file_path", "file_name", "file_block_start")
+
 
 def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file, for small files that hold one JSON array each, however it is laid out."""
-    return _numbered(_with_origin(spark.read.text(pattern, wholetext=True)))
+    return _numbered(_stored(_with_origin(spark.read.text(pattern, wholetext=True))))
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per line. A line that holds a whole array of objects gives one row per object."""
+    """One row per line. A line that holds a whole array of objects gives one row per object.
+
+    One task has to hold such a line, which cannot exceed 2 GiB. Its objects are then dealt out.
+    """
     text = F.col("json_text")
     is_array = text.rlike(r"\A\s*\[") & json_lines.is_array_of_objects(text)
     items = F.when(is_array, json_lines.array_items(text)).otherwise(F.array(text))
     lines = _with_origin(spark.read.text(pattern))
-    return _numbered(lines.withColumn("json_text", F.explode(items)))
+    exploded = lines.select(*_ORIGIN, F.posexplode(items).alias("item", "json_text"))
+    read = _stored(exploded)
+    has_arrays = not read.where(F.col("item") > 0).isEmpty()
+    return spread(_numbered(read), "line_id") if has_arrays else _numbered(read)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.col("value").alias("json_text"),
-    )
+    origin = (f"_metadata.{name}" for name in _ORIGIN)
+    return text.select(*origin, F.col("value").alias("json_text"))
+
+
+def _stored(lines: DataFrame) -> DataFrame:
+    return scratch.store(lines.withColumn("read_order", F.monotonically_increasing_id()), "lines")
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(read: DataFrame) -> DataFrame:
     """Number the lines from 1, file after file, without shuffling their text.
 
     A task reads each block of a file in order, so a line's number is its place in its block plus
     the lines of all earlier blocks. It does not depend on how the files were split.
     """
     block = ["file_path", "file_block_start"]
-    read = scratch.store(lines.withColumn("read_order", F.monotonically_increasing_id()), "lines")
     blocks = read.groupBy(*block).agg(
         F.count("*").alias("n_lines"), F.max("read_order").alias("last_read")
     )

@@ -7,8 +7,10 @@ A field of the wrong type is null and spares the other fields; unknown fields ar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from offerlens import schema
+from offerlens.functions.values import as_whole
 
 NOT_AN_OBJECT = "not a JSON object"
 NOT_AN_ARRAY = "not a JSON array of objects"
@@ -58,6 +60,19 @@ def array_items(text: Column) -> Column:
     return F.from_json(text, "array<string>", _STRICT)
 
 
+def _typed(text: Column, fields: str) -> Column:
+    """Parse one object. A whole-number field may be written like ``42.0``, which Spark refuses."""
+    record = F.from_json(text, fields, _STRICT)
+    for field in StructType.fromDDL(fields):
+        if isinstance(field.dataType, LongType):
+            exact, rounded = (
+                F.from_json(text, f"`{field.name}` {kind}", _STRICT)[field.name]
+                for kind in ("bigint", "double")
+            )
+            record = record.withField(field.name, F.coalesce(exact, as_whole(rounded)))
+    return record
+
+
 def _with_record(lines: DataFrame, fields: str) -> DataFrame:
     """Add the typed ``record``, which is null unless the line is one well-formed object.
 
@@ -69,7 +84,7 @@ def _with_record(lines: DataFrame, fields: str) -> DataFrame:
     options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
     parsed = F.from_json(F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")), shape, options)
     flawless = _unsealed(attempt["items"], text).dropFields("_checksum")
-    second_look = F.when(is_object(text), F.from_json(text, fields, _STRICT))
+    second_look = F.when(is_object(text), _typed(text, fields))
     record = F.when(attempt["flaw"].isNull(), flawless).otherwise(second_look)
     return lines.withColumn("_attempt", parsed).select(*lines.columns, record.alias("record"))
 
@@ -91,7 +106,7 @@ def parse_offers(lines: DataFrame) -> DataFrame:
         ),
     )
     reason = F.when(~readable, NOT_AN_ARRAY).when(F.col("record.id").isNull(), NO_ID)
-    parsed = objects.withColumn("record", F.from_json(text, schema.RAW_OFFER, _STRICT))
+    parsed = objects.withColumn("record", _typed(text, schema.RAW_OFFER))
     return _with_verdict(parsed, reason).drop("readable")
 
 

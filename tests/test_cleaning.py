@@ -40,6 +40,11 @@ def test_coerce_types_keeps_every_digit(spark):
     assert times[1:] == (12.0, None, None, 1e30, None)
 
 
+def test_a_fraction_is_no_id(spark):
+    rows = frame(spark, [("12.7", 12.5), ("-3.000", -3.0)], "text string, number double")
+    assert tuples(cleaning.coerce_types(rows, ["text", "number"], [])) == [(None, None), (-3, -3)]
+
+
 def test_money_adds_up_exactly(spark):
     amounts = {"dimes": [0.1] * 10, "nothing": [None], "giant": [1e25, 5.0], "dime": [0.1]}
     rows = [(name, amount) for name, values in amounts.items() for amount in values]

@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens import schema
 from offerlens.operators.cleaning import clean_events
@@ -74,6 +75,24 @@ def test_the_last_offer_wins_whole_and_bad_input_has_a_reason(spark):
     ]
 
 
+def test_whole_numbers_may_be_written_as_floats(spark):
+    ages = {"42.0": 42, "4e1": 40, "42.5": None, '"42"': None, "1e30": None}
+    ages[str(2**53 + 1)] = 2**53 + 1
+    objects = [f'{{"id": "{n}", "age": {age}, "min_value": {age}}}' for n, age in enumerate(ages)]
+    profiles = json_lines.accepted_profiles(json_lines.parse_profiles(lines(spark, objects)))
+    catalog = lines(spark, [f"[{','.join(objects)}]"])
+    offers = json_lines.accepted_offers(json_lines.parse_offers(catalog))
+    for table, field in ((profiles, "age"), (offers, "min_value")):
+        assert [row[field] for row in table.orderBy("id").collect()] == list(ages.values())
+
+
+def test_the_objects_of_a_one_line_array_are_dealt_out(spark, tmp_path):
+    (tmp_path / "events.json").write_text(json.dumps([{"event": n} for n in range(100)]))
+    numbered = json_files.read_lines(spark, f"{tmp_path}/*").drop("file_name")
+    assert sorted(tuples(numbered)) == [(n + 1, f'{{"event":{n}}}') for n in range(100)]
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     texts = [f'{{"event": "{number}"}}' if number % 7 else "" for number in range(300)]
     (tmp_path / "a.json").write_text("\n".join(texts[:200]) + "\n")
