@@ -12,11 +12,16 @@ from offerlens.operators.windows import Windows
 
 def build_lifecycle(events: DataFrame, catalog: Catalog, hot: HotKeys) -> DataFrame:
     """One row per receipt of a known offer. Ordinary accounts are shuffled exactly once."""
+    return lifecycle_of(matching.offer_timeline(events, catalog), catalog, hot)
 
-    def build(timeline: DataFrame, windows: Windows) -> DataFrame:
-        return overlaps.count_overlaps(matching.claim_receipts(timeline, windows), windows)
 
-    lifecycle = hot.windowed(build, matching.offer_timeline(events, catalog))
+def lifecycle_of(timeline: DataFrame, catalog: Catalog, hot: HotKeys) -> DataFrame:
+    """The same, from the offer events' timeline."""
+
+    def build(rows: DataFrame, windows: Windows) -> DataFrame:
+        return overlaps.count_overlaps(matching.claim_receipts(rows, windows), windows)
+
+    lifecycle = hot.windowed(build, timeline)
     if catalog.has_negative_duration:
         return overlaps.add_reversed_overlaps(lifecycle, hot)
     return lifecycle

@@ -82,6 +82,11 @@ def offer_timeline(events: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def as_timeline(rows: DataFrame) -> DataFrame:
+    """Only the columns of a timeline."""
+    return rows.select(*_THREAD, *_ORDER, "duration")
+
+
 def order_timeline(timeline: DataFrame, hot: HotKeys) -> DataFrame:
     """Add each event's ``position`` among those of its account and offer, as matching sees it."""
 
@@ -104,12 +109,16 @@ def claim_receipts(
     """The work of :func:`match_responses`, for accounts that suit the given windows."""
     opens = _is(RECEIVED).cast("int")
     kinds = [OFFER_EVENTS.index(event) for event in (RECEIVED, *(r.event for r in responses))]
-    rows = windows.gather(timeline.where(F.col("kind").isin(kinds)), "account_id")
     steps = {r.depth_column: opens - _is(r.event).cast("int") for r in responses}
-    rows = windows.running_sums(rows, _THREAD, _ORDER, **steps)
-    for response in responses:
-        rows = _pair(rows, windows, response)
-    return expiring_receipts(rows, *(c for r in responses for c in (r.id_column, r.time_column)))
+    claims = [column for r in responses for column in (r.id_column, r.time_column)]
+
+    def claim(rows: DataFrame, suited: Windows) -> DataFrame:
+        rows = suited.running_sums(rows, _THREAD, _ORDER, **steps)
+        for response in responses:
+            rows = _pair(rows, suited, response)
+        return expiring_receipts(rows, *claims)
+
+    return windows.within(timeline.where(F.col("kind").isin(kinds)), _THREAD, claim)
 
 
 def expiring_receipts(timeline: DataFrame, *keep: str) -> DataFrame:

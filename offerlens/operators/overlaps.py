@@ -56,9 +56,8 @@ def count_overlaps(matches: DataFrame, windows: Windows) -> DataFrame:
 
     These are the periods that start before it ends, less those that are over when it starts.
     """
-    counted = windows.once_per(
-        _with_end(matches), ["account_id", "received_at", "_end"], partial(_sweep, windows)
-    )
+    periods, keys = windows.settle(_with_end(matches)), ["account_id", "received_at", "_end"]
+    counted = windows.once_per(periods, keys, partial(_sweep, windows))
     return counted.select(*matches.columns, F.zeroifnull("_n").alias("n_overlapping_offers"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import money, statistics
+from offerlens.functions.shaping import as_rows
 from offerlens.operators.skew import lookup
 from offerlens.operators.windows import SLICED, SlicedWindows
 from offerlens.sources.scratch import checkpoint
@@ -77,25 +78,29 @@ def gains_curves(rows: DataFrame, policies: Mapping[str, str]) -> DataFrame:
         rows: Rows with a ``transaction_id``, which breaks ties, a ``target`` and the scores.
         policies: The score column of each policy. Rows without a score come last.
     """
-    shares = {score: f"_share_by_{score}" for score in policies.values()}
-    scored = checkpoint(rows.select(*dict.fromkeys(["transaction_id", "target", *shares])))
-    points = [
-        F.struct(
-            F.lit(policy).alias("policy"),
-            F.col(score).cast("double").alias("score"),
-            F.col(shares[score]).alias("pct_pop"),
-        )
-        for policy, score in policies.items()
-    ]
-    ranked = add_population_ranks(scored, shares)
-    curves = SlicedWindows(scored.count() * len(policies)).running_sums(
-        ranked.select("transaction_id", "target", F.inline(F.array(*points))),
+    columns = dict.fromkeys(["transaction_id", "target", *policies.values()])
+    scored = checkpoint(rows.select(*columns))
+    n_rows, *n_scored = scored.agg(F.count("*"), *map(F.count, policies.values())).first()
+    points = as_rows(
+        {"policy": policy, "score": F.col(score).cast("double"), "n_scored": n}
+        for (policy, score), n in zip(policies.items(), n_scored, strict=True)
+    )
+    curves = SlicedWindows(n_rows * len(policies)).running_sums(
+        scored.select("transaction_id", "target", points),
         ["policy"],
         [F.desc_nulls_last("score"), "transaction_id"],
+        place=F.lit(1),
         exact=money.exact_part(F.col("target")),
         outsized=money.outsized_part(F.col("target")),
     )
-    captured = money.from_parts(F.col("exact"), F.col("outsized"))
-    return curves.select(
-        "policy", "transaction_id", "target", "score", "pct_pop", captured.alias("target_cumsum")
+    curves = checkpoint(curves)
+    mean_place = (F.min("place") + F.max("place")) / 2
+    ties = curves.groupBy("policy", "score").agg(mean_place.alias("mean_place"))
+    return lookup(curves, ties, ["policy", "score"]).select(
+        "policy",
+        "transaction_id",
+        "target",
+        "score",
+        F.try_divide("mean_place", "n_scored").alias("pct_pop"),
+        money.from_parts(F.col("exact"), F.col("outsized")).alias("target_cumsum"),
     )

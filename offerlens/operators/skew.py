@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from offerlens.operators.windows import WHOLE, Order, SlicedWindows, Windows
+from offerlens.operators.windows import WHOLE, SlicedWindows
 from offerlens.session import n_tasks
 from offerlens.sources.scratch import checkpoint
 
@@ -20,7 +20,7 @@ BROADCAST_BYTES_SETTING = "spark.offerlens.broadcastBytes"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_SHARES = 4096
+_MAX_HOT_KEYS = 4096
 _SALTS_PER_SHARE = 16
 _SALT = "_salt"
 _COPIES = "_copies"
@@ -44,7 +44,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
-        """Find, from a sample, the keys that would more than fill a shuffle partition alone.
+        """Find, from a sample, the keys that would fill over half a shuffle partition alone.
 
         A key below ``spark.offerlens.hotKeyRows`` rows is not worth splitting, and neither is one
         below a 4096th of all rows, which bounds the number of hot keys.
@@ -59,12 +59,13 @@ class HotKeys:
             .agg(F.count("*").alias("n"))
             .where(F.col("n") >= fewest_sampled)
             .orderBy(F.desc("n"))
-            .take(_MAX_SHARES + 1)
+            .take(_MAX_HOT_KEYS + 1)
         )
         counts = dict(largest)
         n_sampled = counts.pop(None, 0)
-        share = n_sampled / min(n_tasks(spark), _MAX_SHARES)
-        salts = {hot: int(_SALTS_PER_SHARE * n / share) for hot, n in counts.items() if n > share}
+        share = n_sampled / min(n_tasks(spark), _MAX_HOT_KEYS // 2)
+        large = {hot: n / share for hot, n in counts.items() if 2 * n > share}
+        salts = {hot: int(_SALTS_PER_SHARE * n_shares) for hot, n_shares in large.items()}
         return cls(key, salts, n_sampled * fewest_rows // fewest_sampled)
 
     def __bool__(self) -> bool:
@@ -97,7 +98,7 @@ class HotKeys:
         if not self:
             return work(*tables, WHOLE)
         ordinary, hot = zip(*map(self.split, tables), strict=True)
-        return work(*ordinary, WHOLE).unionByName(work(*hot, _HotKeyWindows()))
+        return work(*ordinary, WHOLE).unionByName(work(*hot, _HotKeyWindows(self.n_rows)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join on the key, dealing the facts of hot keys over many tasks.
@@ -113,15 +114,18 @@ class HotKeys:
         return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-class _HotKeyWindows(Windows):
-    """Windows over the rows of hot keys, which are never brought together.
+class _HotKeyWindows(SlicedWindows):
+    """Windows over the rows of hot keys, which are never brought together."""
 
-    Slicing costs a second shuffle, and most steps group so finely that even a hot key falls apart
-    into small groups. So each step looks at its own groups and slices only the large ones.
-    """
+    def within(self, rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
+        """Under finer keys most of a hot key falls apart, so only the large groups are sliced."""
+        groups = HotKeys.find(rows, *keys)
+        small, large = groups.split(rows)
+        done = work(small.repartition(n_tasks(rows.sparkSession, groups.n_rows), *keys), WHOLE)
+        return done.unionByName(work(large, SlicedWindows(groups.n_rows))) if groups else done
 
-    def gather(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows
+    def settle(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
 
     def condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
@@ -130,33 +134,8 @@ class _HotKeyWindows(Windows):
     def once_per(
         self, rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Column], DataFrame]
     ) -> DataFrame:
-        stored = checkpoint(rows)
-        results = work(stored.groupBy(*keys).agg(F.count("*").alias(_COPIES)), F.col(_COPIES))
-        return lookup(stored, checkpoint(results.drop(_COPIES)), keys)
-
-    def running_sums(
-        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
-    ) -> DataFrame:
-        def step(part: DataFrame, windows: Windows) -> DataFrame:
-            return windows.running_sums(part, keys, order, **terms)
-
-        return self._by_group_size(step, rows, keys)
-
-    def next_value(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
-    ) -> DataFrame:
-        def step(part: DataFrame, windows: Windows) -> DataFrame:
-            return windows.next_value(part, keys, order, value, name)
-
-        return self._by_group_size(step, rows, keys)
-
-    @staticmethod
-    def _by_group_size(step: Work, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        stored = checkpoint(rows)
-        groups = HotKeys.find(stored, *keys)
-        small, large = groups.split(stored)
-        done = step(small.repartition(n_tasks(rows.sparkSession, groups.n_rows), *keys), WHOLE)
-        return done.unionByName(step(large, SlicedWindows(groups.n_rows))) if groups else done
+        results = work(rows.groupBy(*keys).agg(F.count("*").alias(_COPIES)), F.col(_COPIES))
+        return HotKeys.find(rows, *keys).join(rows, results.drop(_COPIES), "left")
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -7,6 +7,7 @@ slice, and passes one row across each cut. Operators are written once, against e
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,12 +22,30 @@ _GROUP = "_group"
 _BORDER = "_border"
 
 
+class Highest(NamedTuple):
+    """A term of a running sum that keeps its highest value instead, or null while it has none."""
+
+    value: Column
+
+
+Term = Column | Highest
+
+
 class Windows:
     """Ordered computations over groups that each fit one task."""
 
-    def gather(self, rows: DataFrame, key: str) -> DataFrame:
-        """Shuffle once, so that all later steps that group by ``key`` and more need no shuffle."""
-        return rows.repartition(key)
+    def within(
+        self, rows: DataFrame, keys: Sequence[str], work: Callable[..., DataFrame]
+    ) -> DataFrame:
+        """Apply ``work(rows, windows)``, all of whose steps group by ``keys`` or more finely.
+
+        The rows are shuffled once, by the first key, so that later steps by it need no shuffle.
+        """
+        return work(rows.repartition(keys[0]), self)
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Compute a costly table once if :meth:`once_per` is going to read it several times."""
+        return rows
 
     def condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Sum the other columns over rows with equal ``keys``, where that is worth a shuffle."""
@@ -43,7 +62,7 @@ class Windows:
         return work(rows, F.lit(1))
 
     def running_sums(
-        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
+        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Term
     ) -> DataFrame:
         """Add each term's sum over the group, up to and including the row. Nulls add 0."""
         so_far = (
@@ -51,9 +70,9 @@ class Windows:
             .orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        return rows.withColumns(
-            {name: F.zeroifnull(F.sum(term).over(so_far)) for name, term in terms.items()}
-        )
+        totals = {name: _total(term).over(so_far) for name, term in terms.items()}
+        zeros = {name: F.zeroifnull(name) for name in terms if not isinstance(terms[name], Highest)}
+        return rows.withColumns(totals).withColumns(zeros)
 
     def next_value(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
@@ -72,15 +91,20 @@ class SlicedWindows(Windows):
         self.n_rows = n_rows
 
     def running_sums(
-        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column
+        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Term
     ) -> DataFrame:
         sliced = self._cut(rows, keys, order)
         within = super().running_sums(_one_per_task(sliced), [_SLICE, *keys], order, **terms)
-        totals = _per_slice(sliced, keys, **{name: F.sum(term) for name, term in terms.items()})
+        totals = _per_slice(sliced, keys, **{name: _total(term) for name, term in terms.items()})
         earlier = _along_slices().rowsBetween(Window.unboundedPreceding, -1)
-        sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
-        borders = totals.withColumn(_BORDER, F.when(F.count("*").over(earlier) > 0, sums))
-        carried = {name: F.col(name) + F.zeroifnull(F.col(_BORDER)[name]) for name in terms}
+        before, carried = [], {}
+        for name, term in terms.items():
+            own, border = F.col(name), F.col(_BORDER)[name]
+            is_highest = isinstance(term, Highest)
+            before.append((F.max if is_highest else F.sum)(own).over(earlier).alias(name))
+            carried[name] = F.greatest(own, border) if is_highest else own + F.zeroifnull(border)
+        has_earlier = F.count("*").over(earlier) > 0
+        borders = totals.withColumn(_BORDER, F.when(has_earlier, F.struct(*before)))
         return _across_cuts(within, keys, borders, carried)
 
     def next_value(
@@ -129,6 +153,10 @@ def number_by_hash(rows: DataFrame, hashed: Column, tiebreak: str, name: str) ->
     return _across_cuts(numbered, [], shifts, {name: F.col(name) + F.col(_BORDER)})
 
 
+def _total(term: Term) -> Column:
+    return F.max(term.value) if isinstance(term, Highest) else F.sum(term)
+
+
 def _one_per_task(sliced: DataFrame) -> DataFrame:
     """Keep the slices apart. Left to itself, a window would hash several into the same task."""
     return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -51,3 +52,14 @@ def assert_same_rows(actual, expected) -> None:
                 pytest.approx(v, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(v, float) else v
                 for v in wanted_row
             )
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def shuffles(plan: str) -> list[str]:
+    """The first key of each shuffle in a plan."""
+    return re.findall(r"Arguments: (?:hash|range)partitioning\((\w+)", plan)

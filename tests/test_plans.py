@@ -6,15 +6,7 @@ import pytest
 
 from offerlens import Campaign
 from offerlens.queries import cohorts, lifecycle, reports
-
-
-def plan_of(rows) -> str:
-    execution = rows._jdf.queryExecution()
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
-
-
-def shuffles(plan: str) -> list[str]:
-    return re.findall(r"Arguments: (?:hash|range)partitioning\((\w+)", plan)
+from tests.helpers import plan_of, shuffles
 
 
 def test_lifecycle_and_treated_cohort_take_one_shuffle(spark, data_dir):

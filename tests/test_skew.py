@@ -31,6 +31,11 @@ def test_a_sample_finds_a_hot_key_at_the_default_size(spark):
     assert hot.join(keys, keys.distinct(), "left").count() == 900_000
 
 
+def test_a_key_with_a_tenth_of_the_rows_is_split_on_eight_tasks(spark):
+    keys = spark.range(4_000_000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("key"))
+    assert len(HotKeys.find(keys, "key").salts) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(strained_spark, how):
     facts, dimension = tables(strained_spark)

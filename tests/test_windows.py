@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators.windows import SLICED, WHOLE, number_rows
+from offerlens.operators.windows import SLICED, WHOLE, Highest, number_rows
 from tests.helpers import assert_same_rows, frame
 
 SCHEMA = "key string, place int, value bigint"
@@ -38,6 +38,19 @@ def test_running_sums(strained_spark, rows, windows):
     assert_same_rows(actual, expected)
 
 
+@both_kinds
+def test_running_highest(strained_spark, rows, windows):
+    highest = Highest(F.when(F.col("value") == 7, F.col("place")))
+    table = frame(strained_spark, rows, SCHEMA)
+    actual = windows.running_sums(table, ["key"], ["place"], top=highest)
+    expected = [
+        (*row, max((place for _, place, value in group[: n + 1] if value == 7), default=None))
+        for group in groups(rows)
+        for n, row in enumerate(group)
+    ]
+    assert_same_rows(actual, expected)
+
+
 @both_kinds
 def test_next_value_does_not_skip_nulls(strained_spark, rows, windows):
     table = frame(strained_spark, rows, SCHEMA)
