@@ -1,14 +1,22 @@
 """Keeping stored tables current as new loads and exports come in."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schema
+from offerlens.functions.shaping import constant_rows
+from offerlens.operators import matching
+from offerlens.operators.catalog import Catalog
 from offerlens.operators.cleaning import clean_events
-from offerlens.operators.lifecycle import build_lifecycle
-from offerlens.operators.matching import offer_events
+from offerlens.operators.lifecycle import lifecycle_of
+from offerlens.operators.skew import HotKeys
 from offerlens.plans.campaign import Campaign
-from offerlens.sources.incremental import KeyedTable
+from offerlens.plans.history import History
+from offerlens.sources import filesystem
+from offerlens.sources.incremental import AppendTable, KeyedTable
+from offerlens.sources.scratch import Workspace
 
 
 def lifecycle_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -18,40 +26,60 @@ def lifecycle_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert_lifecycle(campaign: Campaign, table: KeyedTable, days_per_load: int = 7) -> list[int]:
-    """Apply, in order, the loads of the log that the table has not seen, and return their numbers.
-
-    A load spans ``days_per_load`` values of ``load_day``. It is recorded under its last day so far,
-    so one that was still growing is completed by the next run.
+    """Apply, in order, the loads with rows that the table has not seen, and return their numbers.
 
-    Late events can change earlier matches and overlaps, but only those of their own account. So a
-    load rebuilds the accounts that it names, and stores the rows that changed.
+    A load spans ``days_per_load`` values of ``load_day``. A ledger beside the table records how
+    many rows each day had when it was applied, so a day that has grown since is read again, however
+    old it is. Only its events that the history lacks count as new, which also makes it safe to stop
+    between any two writes.
     """
-    day = F.col("load_day")
-    loads = campaign.log.groupBy(F.floor(day / days_per_load)).agg(F.max(day)).collect()
+    spark, day = table.spark, F.col("load_day")
+    ledger = AppendTable(spark, filesystem.join(table.path, "ledger"), "load_day int, n bigint")
+    columns = f"{matching.TIMELINE}, load int, step bigint"
+    history = History(spark, filesystem.join(table.path, "history"), columns)
+    seen = dict(ledger.read().groupBy(day).max("n").collect())
+    sizes = campaign.log.groupBy(day).count().collect()
+    grown = sorted((load_day, n) for load_day, n in sizes if n > seen.get(load_day, 0))
+
     applied = []
-    for load, last_day in sorted(loads):
-        seen = max(table.batches(), default=load * days_per_load - 1)
-        if last_day > seen:
-            changes = _lifecycle_changes(campaign, table.read(), seen, last_day)
-            now = F.lit(load)
-            stamps = {"first_load": F.coalesce("first_load", now), "last_changed_load": now}
-            table.merge(last_day, changes.withColumns(stamps))
-            applied.append(load)
+    for load, counts in groupby(grown, lambda count: count[0] // days_per_load):
+        counts = dict(counts)
+        _catch_up(table, history, campaign.catalog)
+        step = table.next_batch()
+        events = clean_events(campaign.log.where(day.isin(*counts)))
+        known = history.table.read().where(F.col("load") == load)
+        timeline = matching.offer_timeline(events, campaign.catalog)
+        new = timeline.join(known, "transaction_id", "anti")
+        history.append(step, new.withColumns({"load": F.lit(load), "step": F.lit(step)}))
+        _catch_up(table, history, campaign.catalog)
+        entries = ({"load_day": load_day, "n": n} for load_day, n in counts.items())
+        ledger.append(step, constant_rows(spark, entries))
+        for stored in (table, history.table, ledger):
+            stored.clean_up()
+        applied.append(load)
     return applied
 
 
-def _lifecycle_changes(campaign: Campaign, stored: DataFrame, seen: int, last: int) -> DataFrame:
-    """The rows that are new or changed by the load days after ``seen``, up to ``last``."""
-    hot = campaign.hot_accounts
-    known = offer_events(clean_events(campaign.log, "load_day")).where(F.col("load_day") <= last)
-    touched = known.where(F.col("load_day") > seen).select("account_id").distinct()
-    fresh = build_lifecycle(hot.join(known, touched, "left_semi"), campaign.catalog, hot)
-    row = F.struct(*fresh.columns)
-    before = hot.join(stored, touched, "left_semi").select(
-        "transaction_id", "first_load", row.alias("before")
-    )
-    compared = fresh.join(before, "transaction_id", "left")
-    return compared.where(~row.eqNullSafe(F.col("before"))).drop("before")
+def _catch_up(table: KeyedTable, history: History, catalog: Catalog) -> None:
+    """Merge the rows that the history's newest step has made or changed, unless that was done.
+
+    The state before the step is computed from the same events, so the table itself is not read.
+    """
+    step = history.table.last_batch()
+    if step == table.last_batch():
+        return
+    with Workspace(table.spark, "load") as workspace:
+        events = history.with_context(workspace)
+        hot, is_new = HotKeys.find(events, "account_id"), F.col("step") == step
+        after, before = (
+            lifecycle_of(matching.as_timeline(rows), catalog, hot)
+            for rows in (events, events.where(~is_new))
+        )
+        now = events.where(is_new).select(F.max("load")).scalar().alias("last_changed_load")
+        affected = events.where("is_affected").select(
+            "transaction_id", F.col("load").alias("first_load"), now
+        )
+        table.merge(step, after.exceptAll(before).join(affected, "transaction_id"))
 
 
 def profile_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -78,5 +106,5 @@ def upsert_profiles(table: KeyedTable, incoming: DataFrame) -> DataFrame:
         return compared.select(*profiles.columns, action.alias("merge_action"))
 
     changes = with_action(incoming).where(F.col("merge_action") != "unchanged")
-    table.merge(max(table.batches(), default=-1) + 1, changes)
+    table.merge(table.next_batch(), changes)
     return with_action(table.read())

@@ -1,11 +1,13 @@
-"""Parquet tables that are written batch by batch, by one job at a time.
+"""Parquet tables that are written batch by batch, in rising order and by one job at a time.
 
 Each batch goes to a new folder, and readers see only folders that Spark has marked complete.
 So a stop leaves the table as it was before or after a batch, and a batch that is delivered again is
-skipped. Nothing is overwritten or deleted.
+skipped. Nothing is overwritten: merging batches writes a new folder that supersedes theirs.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,40 +21,102 @@ _BATCH = "_batch"
 _DELETED = "_deleted"
 
 
+class Part(NamedTuple):
+    """A complete folder that holds ``n_batches`` batches, from ``first`` to ``last``."""
+
+    last: int
+    n_batches: int
+    first: int
+    folder: str
+
+    @classmethod
+    def at(cls, folder: str) -> "Part":
+        """The part that a folder's name describes."""
+        _, last, _, *merged = folder.rpartition("/")[2].split("_")
+        return cls(int(last), *map(int, merged or (1, last)), folder)
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    Whenever ``fan_in`` parts hold equally many batches they are merged. So the number of parts,
+    and the number of times that a row is rewritten, grow only with the logarithm of the batches.
+    Within a part, the columns named in ``partitions`` become folders that a filter can skip.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    partitions: tuple[str, ...] = ()
+    fan_in: int = 8
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each complete batch."""
+    def parts(self, since: int | None = None) -> list[Part]:
+        """The parts that no other supersedes, in order, from the batch ``since`` on if given."""
         markers = filesystem.join(self.path, "batch_*", COMPLETE_MARKER)
-        found = [marker.rpartition("/")[0] for marker in filesystem.matching(self.spark, markers)]
-        return {int(folder.rsplit("_", 2)[1]): folder for folder in found}
+        found = (Part.at(m.rpartition("/")[0]) for m in filesystem.matching(self.spark, markers))
+        current = []
+        for part in sorted(found, reverse=True):
+            if not current or part.last < current[0].first:
+                current.insert(0, part)
+        return [part for part in current if since is None or part.last >= since]
+
+    def last_batch(self) -> int | None:
+        """The newest complete batch."""
+        return max((part.last for part in self.parts()), default=None)
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch was added."""
+        return any(part.first <= batch for part in self.parts(since=batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is already there."""
-        if batch not in self.folders():
-            folder = filesystem.join(self.path, f"batch_{batch}_{uuid4().hex}")
-            write_stage(rows.to(StructType.fromDDL(self.schema)), folder, replace=False)
+        """Add a batch, unless it is already there. The newest batch is always a part of its own."""
+        if self.has(batch):
+            return
+        while len(tail := self.parts()[-self.fan_in :]) == self.fan_in > 1:
+            if tail[0].n_batches != tail[-1].n_batches:
+                break
+            span = f"_{self.fan_in * tail[0].n_batches}_{tail[0].first}"
+            self._write(self._read(tail).hint("rebalance"), tail[-1].last, span)
+        self._write(rows.to(StructType.fromDDL(self.schema)), batch, "")
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those from ``since`` on."""
-        chosen = [path for batch, path in self.folders().items() if since is None or batch >= since]
-        if not chosen:
+        """The rows of all parts, or of those that reach the batch ``since``."""
+        return self._read(self.parts(since))
+
+    def clean_up(self, since: int | None = None) -> None:
+        """Delete what ``read(since)`` does not need, as far as this very object has written it.
+
+        Folders that were found at the path are never deleted.
+        """
+        needed = {part.folder.rpartition("/")[2] for part in self.parts(since)}
+        for name in self._written - needed:
+            filesystem.remove(self.spark, filesystem.join(self.path, name))
+            self._written.remove(name)
+
+    def _write(self, rows: DataFrame, last: int, span: str) -> None:
+        name = f"batch_{last}_{uuid4().hex}{span}"
+        arranged = rows.hint("rebalance", *self.partitions) if self.partitions else rows
+        folder = filesystem.join(self.path, name)
+        write_stage(arranged, folder, replace=False, partitions=self.partitions)
+        self._written.add(name)
+
+    def _read(self, parts: list[Part]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*chosen)
+        reader, folders = self.spark.read.schema(self.schema), [part.folder for part in parts]
+        if self.partitions:
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, changed by upserts and deletes in rising batch order.
+    """A table with one row per key, changed by upserts and deletes.
 
-    A batch stores only its changes, so its cost follows their number and not the table's size.
-    After ``max_pending`` such batches the table is written whole, which keeps reading cheap.
+    A batch stores only its changes and reads nothing. The table is written whole once at least
+    ``max_pending`` such batches together outweigh it, so that cost too follows the changes.
     """
 
     spark: SparkSession
@@ -61,66 +125,82 @@ class KeyedTable:
     key: tuple[str, ...]
     max_pending: int = 10
 
-    @property
+    @cached_property
     def _snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, filesystem.join(self.path, "snapshots"), self.schema)
+        folder = filesystem.join(self.path, "snapshots")
+        return AppendTable(self.spark, folder, self.schema, fan_in=1)
 
-    @property
+    @cached_property
     def _changes(self) -> AppendTable:
         columns = f"{self.schema}, {_DELETED} boolean, {_BATCH} bigint"
         return AppendTable(self.spark, filesystem.join(self.path, "changes"), columns)
 
-    def batches(self) -> list[int]:
-        """The batches applied so far, in order."""
-        return sorted({*self._snapshots.folders(), *self._changes.folders()})
+    def last_batch(self) -> int | None:
+        """The newest batch that was applied."""
+        parts = self._snapshots.parts() + self._changes.parts()
+        return max((part.last for part in parts), default=None)
+
+    def next_batch(self) -> int:
+        """A number for a batch that has none of its own."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch was applied. Those before a cleaned-up snapshot are forgotten."""
+        return self._snapshots.has(batch) or self._changes.has(batch)
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
-        snapshot = max(self._snapshots.folders(), default=None)
+        snapshot = self._snapshots.last_batch()
         rows = self._snapshots.read(since=snapshot)
-        if snapshot is None or snapshot == self.batches()[-1]:
+        if snapshot == self.last_batch():
             return rows
-        return self._apply(rows, self._changes.read(since=snapshot + 1))
+        return self._apply(rows, self._changes.read(since=snapshot).where(F.col(_BATCH) > snapshot))
 
     def merge(self, batch: int, upserts: DataFrame) -> None:
         """Insert or replace rows by key, unless the batch was applied before."""
         self._commit(batch, upserts.withColumn(_DELETED, F.lit(False)))
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
-        """Turn ``old``, a part of the table, into ``new``. Only the difference is stored."""
-        before = old.select(*self.key, F.struct(*old.columns).alias("row")).alias("old")
-        after = new.select(*self.key, F.struct(*old.columns).alias("row")).alias("new")
-        was, now = F.col("old.row"), F.col("new.row")
-        changes = (
-            before.join(after, self._same_key("old", "new"), "full")
-            .where(~was.eqNullSafe(now))
-            .select(F.coalesce(now, was).alias("row"), now.isNull().alias(_DELETED))
-        )
-        self._commit(batch, changes.select("row.*", _DELETED))
+        """Upsert ``new``, and delete those keys of ``old`` that it lacks."""
+        before = old.select(F.struct(*self.key).alias("_key"))
+        after = new.withColumns({"_key": F.struct(*self.key), _DELETED: F.lit(False)})
+        changes = before.join(after.drop(*self.key), "_key", "full").fillna({_DELETED: True})
+        self._commit(batch, changes.select("*", "_key.*").drop("_key"))
+
+    def clean_up(self) -> None:
+        """Delete the superseded snapshots and changes that this very object has written."""
+        snapshot = self._snapshots.last_batch()
+        self._snapshots.clean_up(since=snapshot)
+        self._changes.clean_up(since=snapshot)
 
     def _commit(self, batch: int, changes: DataFrame) -> None:
-        applied = self.batches()
-        if batch in applied:
+        if self.has(batch):
             return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} cannot follow batch {applied[-1]} in {self.path}")
+        last = self.last_batch()
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} cannot follow batch {last} in {self.path}")
         changes = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        if not applied:
+        if last is None:
             self._snapshots.append(batch, changes.where(~F.col(_DELETED)))
-        elif max(self._snapshots.folders()) in applied[-self.max_pending :]:
-            self._changes.append(batch, changes)
-        else:
+        elif self._is_outweighed():
             self._snapshots.append(batch, self._apply(self.read(), changes))
+        else:
+            self._changes.append(batch, changes)
+
+    def _is_outweighed(self) -> bool:
+        snapshot = self._snapshots.parts()[-1]
+        pending = self._changes.parts(since=snapshot.last)
+        if sum(part.n_batches for part in pending) < self.max_pending:
+            return False
+        n_bytes = sum(filesystem.size(self.spark, part.folder) for part in pending)
+        return n_bytes >= filesystem.size(self.spark, snapshot.folder)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_BATCH))
         current = changes.withColumn("_age", F.row_number().over(newest_first)).where(
             (F.col("_age") == 1) & ~F.col(_DELETED)
         )
-        untouched = rows.alias("old").join(
-            changes.alias("new"), self._same_key("old", "new"), "left_anti"
-        )
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
         return untouched.unionByName(current.select(*rows.columns))
-
-    def _same_key(self, left: str, right: str) -> list:
-        return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in self.key]

@@ -1,6 +1,6 @@
 """Parquet folders through which one step of a job hands its result to the next."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,12 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 def write_stage(
-    rows: DataFrame, path: str, *, replace: bool = True, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    path: str,
+    *,
+    replace: bool = True,
+    partitions: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store the rows as Parquet, with the writer's ``options``, and return them as read back.
 
@@ -21,7 +26,7 @@ def write_stage(
         rows.write.mode("overwrite" if replace else "errorifexists")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .options(**options or {})
-        .parquet(str(path))
+        .parquet(str(path), partitionBy=list(partitions))
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlens.plans.history import History
 from offerlens.sources import filesystem
 from offerlens.sources.incremental import AppendTable, KeyedTable
 
@@ -14,6 +15,9 @@ class StreamJob(ABC):
 
     After a stop Spark delivers the last batch again under the same number, which the tables skip
     if they have it. So no row is lost or doubled.
+
+    Folders that the running job has written and superseded are deleted one batch later, which gives
+    a reader that long to finish with them.
     """
 
     output_mode = "append"
@@ -22,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._tables: list[AppendTable | KeyedTable] = []
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ class StreamJob(ABC):
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.join(self.folder, "progress"))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._step)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -45,8 +50,20 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(source, availableNow=True).awaitTermination()
 
+    def _step(self, rows: DataFrame, batch: int) -> None:
+        for table in self._tables:
+            table.clean_up()
+        self.apply(rows, batch)
+
     def _append_table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, filesystem.join(self.folder, name), schema)
+        self._tables.append(AppendTable(self.spark, filesystem.join(self.folder, name), schema))
+        return self._tables[-1]
 
     def _keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, filesystem.join(self.folder, name), schema, key)
+        self._tables.append(KeyedTable(self.spark, filesystem.join(self.folder, name), schema, key))
+        return self._tables[-1]
+
+    def _history(self, schema: str) -> History:
+        history = History(self.spark, filesystem.join(self.folder, "history"), schema)
+        self._tables.append(history.table)
+        return history

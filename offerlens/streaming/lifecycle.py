@@ -5,7 +5,9 @@ kept in a table rather than as per-key state, which would put a hot account's wh
 task. Each batch runs the batch operators on the part of the result that it can have changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schema
@@ -15,7 +17,7 @@ from offerlens.operators.catalog import Catalog
 from offerlens.operators.cleaning import clean_events, is_placed
 from offerlens.operators.lifecycle import add_next_view_gap, build_lifecycle
 from offerlens.operators.skew import HotKeys
-from offerlens.sources.scratch import checkpoint
+from offerlens.sources.scratch import Workspace
 from offerlens.streaming.job import StreamJob
 
 
@@ -25,7 +27,7 @@ class LiveLifecycle(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
         super().__init__(spark, folder)
         self.catalog = catalog
-        self.history = self._append_table("history", matching.TIMELINE)
+        self.history = self._history(matching.TIMELINE)
         self.table = self._keyed_table("lifecycle", schema.MATCHES, "transaction_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -38,18 +40,10 @@ class LiveLifecycle(StreamJob):
         part, however long it is.
         """
         self.history.append(batch, matching.offer_timeline(rows, self.catalog))
-        history = self.history.read()
-        arrived = self.history.read(since=batch).groupBy("account_id", "offer_id")
-        first_new = arrived.agg(F.min("time").alias("first_new"))
-        open_until = F.col("time") + F.greatest("duration", F.lit(0.0))
-        affected = (
-            HotKeys.find(history, "account_id", "offer_id")
-            .join(history, first_new, "inner")
-            .where(open_until >= F.col("first_new"))
-            .drop("first_new")
-        )
-        hot = HotKeys.find(history, "account_id")
-        self.table.merge(batch, matching.match_responses(hot.settle(affected), hot))
+        with Workspace(self.spark, "batch") as workspace:
+            affected = self.history.still_open(["account_id", "offer_id"], workspace)
+            hot = HotKeys.find(affected, "account_id")
+            self.table.merge(batch, matching.match_responses(matching.as_timeline(affected), hot))
 
 
 class LiveLabels(StreamJob):
@@ -65,25 +59,40 @@ class LiveLabels(StreamJob):
         super().__init__(spark, folder)
         self.catalog = catalog
         self.experiment = experiment
-        self.history = self._append_table("history", schema.EVENTS)
+        self.history = self._history(f"{schema.EVENTS}, time double, duration double")
         self.table = self._keyed_table("labels", schema.LABELS, "transaction_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return clean_events(source).where(is_placed())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Label the accounts with new events afresh, and store the difference."""
-        self.history.append(batch, rows)
-        history = self.history.read()
-        hot = HotKeys.find(history, "account_id")
-        touched = self.history.read(since=batch).select("account_id").distinct()
-        events = checkpoint(hot.join(history, touched, "left_semi"))
-        stale = hot.join(self.table.read(), touched, "left_semi")
-        self.table.replace(batch, stale, self._labels(events, hot))
-
-    def _labels(self, events: DataFrame, hot: HotKeys) -> DataFrame:
+        """Label again the rows whose quiet gap or spend window the new events can reach."""
+        timed = self.catalog.join(rows, ["duration"], "left").withColumn("time", F.col(schema.TIME))
+        self.history.append(batch, timed)
         rules = self.experiment
-        gaps = add_next_view_gap(build_lifecycle(events, self.catalog, hot), hot, rules)
-        controls = cohorts.control_cohort(events, hot, rules)
-        cohort = cohorts.treated_cohort(gaps, rules).unionByName(controls)
-        return cohorts.label(cohort, events, hot, rules).where(F.col("n_purchases") > 0)
+        with Workspace(self.spark, "batch") as workspace:
+            events = self.history.with_context(workspace, self._reach).drop("duration")
+            hot = HotKeys.find(events, "account_id")
+            from_the_start = events.where(F.col("affected_from") == -math.inf)
+            is_receipt = F.col("event").eqNullSafe(schema.RECEIVED)
+            anchors = events.where(is_receipt & F.col("is_affected")).union(
+                from_the_start.where(~is_receipt & (F.col("time") < rules.control_cutoff))
+            )
+            gaps = add_next_view_gap(build_lifecycle(events, self.catalog, hot), hot, rules)
+            treated = cohorts.treated_cohort(gaps, rules).join(anchors, "transaction_id", "semi")
+            cohort = treated.unionByName(cohorts.control_cohort(from_the_start, hot, rules))
+            labels = cohorts.label(cohort, events, hot, rules).where(F.col("n_purchases") > 0)
+            self.table.replace(batch, anchors, labels)
+
+    def _reach(self, first_new: Column) -> Column:
+        """An early event can change the control rows, so it reaches the account's whole past.
+
+        A later one leaves alone the offers that ended more than a gap and a window before it. The
+        extra day keeps rounding out of that decision.
+        """
+        rules = self.experiment
+        is_early = first_new <= max(rules.control_cutoff, rules.spend_window)
+        margin = max(rules.quiet_gap, rules.spend_window) + 1
+        return F.when(is_early, -math.inf).otherwise(
+            F.least(first_new, F.lit(rules.horizon)) - margin
+        )

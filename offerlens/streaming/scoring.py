@@ -7,13 +7,18 @@ from offerlens.modeling.model import Model
 from offerlens.operators.catalog import Catalog
 from offerlens.operators.cleaning import clean_events
 from offerlens.operators.matching import receipts
-from offerlens.operators.skew import HotKeys
+from offerlens.operators.skew import HotKeys, lookup
 from offerlens.schema import OFFER_ATTRIBUTES, TIME
+from offerlens.sources.scratch import Workspace, store
 from offerlens.streaming.job import StreamJob
 
 
 class ReceiptScoring(StreamJob):
-    """Appends a prediction to ``table`` for every receipt of a known offer, from a stored model."""
+    """Appends a prediction to ``table`` for every receipt of a known offer, from a stored model.
+
+    The profiles are computed once per start of the job and stored. A batch picks those of its own
+    accounts as it reads them, and shuffles no others.
+    """
 
     def __init__(
         self,
@@ -26,7 +31,7 @@ class ReceiptScoring(StreamJob):
         super().__init__(spark, folder)
         self.model = Model.load(model_path)
         self.catalog = catalog
-        self.profiles = profiles
+        self.profiles = store(profiles, "profiles")
         self.table = self._append_table(
             "scores",
             "transaction_id bigint, account_id string, offer_id string, received_at double, "
@@ -37,6 +42,10 @@ class ReceiptScoring(StreamJob):
         return receipts(clean_events(source)).withColumn(TIME, F.col("received_at"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with_customer = HotKeys.find(rows, "account_id").join(rows, self.profiles, "left")
-        described = self.catalog.join(with_customer, OFFER_ATTRIBUTES, "inner")
-        self.table.append(batch, self.model.score(described))
+        with Workspace(self.spark, "batch") as workspace:
+            arrived = workspace.store(rows)
+            accounts = arrived.groupBy("account_id").count()
+            needed = lookup(self.profiles, accounts, ["account_id"]).dropna(subset="count")
+            with_customer = HotKeys.find(arrived, "account_id").join(arrived, needed, "left")
+            described = self.catalog.join(with_customer, OFFER_ATTRIBUTES, "inner")
+            self.table.append(batch, self.model.score(described))

@@ -18,7 +18,7 @@ class _LiveAggregate(StreamJob):
     table: KeyedTable
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
+        if self.table.has(batch):
             # The state store only moves on if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:

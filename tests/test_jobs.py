@@ -68,6 +68,24 @@ def test_a_load_that_was_still_growing_is_completed(spark, awkward_dir, tmp_path
     assert_same_rows(lifecycle, run_sql(lifecycle_sql.OFFER_LIFECYCLE, awkward_dir))
 
 
+def test_days_that_land_in_two_parts_lose_no_row(spark, awkward_dir, tmp_path, monkeypatch):
+    whole = Campaign.from_tables(spark, awkward_dir)
+    last_day = whole.log.agg(F.max("load_day")).first()[0]
+    is_late = F.col("load_day").isin(5, 26, last_day) & (F.col("record_id") % 2 == 0)
+    partly = Campaign(whole.raw_offers, whole.raw_profiles, whole.log.where(~is_late))
+    table = upserts.lifecycle_table(spark, str(tmp_path))
+
+    # A made-up stop after the events were filed but before the table was changed.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(type(table), "merge", lambda *_: 1 / 0)
+        upserts.upsert_lifecycle(partly, table, days_per_load=25)
+    assert upserts.upsert_lifecycle(partly, table, days_per_load=25) == [0, 1]
+    assert upserts.upsert_lifecycle(whole, table, days_per_load=25) == [0, 1]
+    assert upserts.upsert_lifecycle(whole, table, days_per_load=25) == []
+    lifecycle = table.read().drop("first_load", "last_changed_load")
+    assert_same_rows(lifecycle, run_sql(lifecycle_sql.OFFER_LIFECYCLE, awkward_dir))
+
+
 def test_the_command_line_streams_and_finds_nothing_new_the_second_time(
     spark, awkward_dir, tmp_path, capsys
 ):

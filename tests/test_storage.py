@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from offerlens.sources import scratch
+from offerlens.sources import filesystem, scratch
 from offerlens.sources.incremental import AppendTable, KeyedTable
 from offerlens.sources.stages import read_stage, write_stage
 from tests.helpers import frame, tuples
@@ -78,3 +78,26 @@ def test_a_keyed_table_skips_repeats_and_refuses_stragglers(spark, tmp_path):
     assert sorted(tuples(table.read())) == [("a", 1), ("b", 2)]
     with pytest.raises(ValueError, match="cannot follow"):
         table.merge(4, frame(spark, [], SCHEMA))
+
+
+def test_clean_up_spares_what_is_needed_and_what_others_wrote(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ("key",)).merge(0, frame(spark, [("a", 0)], SCHEMA))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), max_pending=1)
+    for batch in range(1, 6):
+        table.merge(batch, frame(spark, [("b", batch)], SCHEMA))
+        table.clean_up()
+    snapshots, changes = (
+        sorted(int(path.name.split("_")[1]) for path in (tmp_path / kind).iterdir())
+        for kind in ("snapshots", "changes")
+    )
+    foreign, newest = snapshots
+    assert foreign == 0 and changes == list(range(newest + 1, 6))
+    assert sorted(tuples(table.read())) == [("a", 0), ("b", 5)]
+
+
+def test_a_workspace_is_gone_after_its_block(spark):
+    with scratch.Workspace(spark, "test") as workspace:
+        (file,) = workspace.store(spark.range(3).coalesce(1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    assert filesystem.exists(spark, scratch.shared_folder(spark))

@@ -1,6 +1,7 @@
 """Streams end in the batch result although rows come in random order and the job is stopped."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,15 +13,18 @@ from offerlens import Campaign
 from offerlens.modeling.features import labelled
 from offerlens.modeling.learners import Boosting
 from offerlens.modeling.model import TrainingSet
+from offerlens.operators.matching import TIMELINE, as_timeline
+from offerlens.plans.history import History
 from offerlens.queries import preparation_sql, streams_sql
 from offerlens.schema import FEATURES, TIME
+from offerlens.session import run_concurrently
 from offerlens.sources.scratch import checkpoint
 from offerlens.sources.tables import CAMPAIGN_LOG, EVENT_LINES
 from offerlens.streaming.ingest import EventIngest
 from offerlens.streaming.lifecycle import LiveLabels, LiveLifecycle
 from offerlens.streaming.scoring import ReceiptScoring
 from offerlens.streaming.totals import AccountActivity, DailyTotals
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, frame, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +96,40 @@ def test_late_events_withdraw_labels(spark, run_with_a_stop, campaign, awkward_d
     assert not spark.read.parquet(f"{job.table.path}/changes/*").where("_deleted").isEmpty()
 
 
+def test_many_batches_with_late_events_and_a_restart(spark, campaign, awkward_dir, tmp_path):
+    log = pq.read_table(CAMPAIGN_LOG.path(awkward_dir)).sort_by("load_day")
+    size = log.num_rows // 12 + 1
+
+    def feed(job_class):
+        folder = tmp_path / job_class.__name__
+        inbox = Path(CAMPAIGN_LOG.path(folder))
+        inbox.mkdir(parents=True)
+        for arrivals in (range(3), range(3, 12)):
+            for part in arrivals:
+                pq.write_table(log.slice(part * size, size), inbox / f"{part}.parquet")
+            job = job_class(spark, f"{folder}/job", campaign.catalog)
+            job.catch_up(CAMPAIGN_LOG.stream(spark, str(folder), files_per_batch=1))
+        return job
+
+    jobs = run_concurrently(spark, feed, [LiveLifecycle, LiveLabels])
+    statements = streams_sql.STREAM_OFFER_LIFECYCLE, streams_sql.STREAM_WINDOW_SPEND
+    for job, statement in zip(jobs, statements):
+        assert_same_rows(job.table.read(), run_sql(statement, awkward_dir))
+        assert [part.n_batches for part in job.history.table.parts()] == [8, 1, 1, 1, 1]
+        # The second run has removed what it superseded, except for the first run's three batches.
+        assert len(list(Path(job.history.table.path).iterdir())) == 5 + 3
+
+
+def test_a_batch_opens_only_the_folders_of_its_accounts_and_days(spark, campaign, tmp_path):
+    history = History(spark, str(tmp_path), TIMELINE)
+    history.append(0, campaign.timeline)
+    starts = frame(spark, [("guest", 25.0)], "account_id string, since double")
+    recent = history.open_since(starts, ["account_id"])
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d.*period#\d+ >= 6", plan_of(recent))
+    is_open = "account_id = 'guest' AND time + greatest(duration, 0) >= 25"
+    assert_same_rows(as_timeline(recent), as_timeline(campaign.timeline.where(is_open)))
+
+
 def test_receipts_are_scored_as_in_a_batch(run_with_a_stop, campaign, tmp_path):
     training = TrainingSet.prepare(checkpoint(labelled(campaign.training_table())), FEATURES)
     model = training.boost(Boosting(n_estimators=2, min_child_samples=5))
