@@ -20,7 +20,8 @@ N_BINS = 30
 
 def regression_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_rows`` and the three metrics for each group's labelled rows; null where undefined."""
-    rows = checkpoint(labelled(scored).select(*keys, "transaction_id", "target", "prediction"))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    rows = checkpoint(labelled(scored).select(*keys, row_id, "target", "prediction"))
     actual, predicted = F.col("target"), F.col("prediction")
     return rank_correlation(
         rows,

@@ -1,6 +1,5 @@
 """The learners and their settings."""
 
-import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -33,15 +32,10 @@ _FOREST = {"numTrees": 60, "maxDepth": 7, "minInstancesPerNode": 20, "featureSub
 class Boosting:
     """Settings of boosted regression trees under squared error.
 
-    A fit passes over the data once per tree and level, so its cost is ``n_estimators`` times
-    ``max_depth``.
-
     Attributes:
         n_estimators: Number of trees.
         learning_rate: Weight of each tree after the first.
-        max_depth: Most splits from a tree's root to a leaf. Spend is noisy and deep trees overfit
-            it, so by default the depth follows the data: 2 below 10,000 rows, and one more for
-            each tenfold, up to 6.
+        max_depth: Most splits from a tree's root to a leaf.
         min_child_samples: Fewest rows in a leaf.
         subsample: Share of the rows that each tree sees.
         colsample_bytree: Share of the features on offer, which Spark draws anew for each split.
@@ -50,12 +44,17 @@ class Boosting:
 
     n_estimators: int = 100
     learning_rate: float = 0.05
-    max_depth: int | None = None
+    max_depth: int = 3
     min_child_samples: int = 20
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     seed: int = SEED
 
+    @property
+    def n_passes(self) -> int:
+        """How often a fit passes over the data: once per tree and level."""
+        return self.n_estimators * self.max_depth
+
     def override(self, settings: Mapping[str, float], *, strict: bool = True) -> "Boosting":
         """These settings, with the given ones in their place.
 
@@ -70,15 +69,14 @@ class Boosting:
             warnings.warn(problem, stacklevel=2)
         return replace(self, **{k: v for k, v in settings.items() if k not in lacking})
 
-    def estimator(self, n_rows: int) -> GBTRegressor:
-        """The Spark estimator with these settings, for a training set of the given size."""
+    def estimator(self) -> GBTRegressor:
+        """The Spark estimator with these settings."""
         share = self.colsample_bytree
-        suited_depth = min(max(int(math.log10(n_rows)) - 1, 2), 6)
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_estimators,
             stepSize=self.learning_rate,
-            maxDepth=suited_depth if self.max_depth is None else self.max_depth,
+            maxDepth=self.max_depth,
             minInstancesPerNode=self.min_child_samples,
             subsamplingRate=self.subsample,
             featureSubsetStrategy="all" if share == 1 else str(share),

@@ -1,14 +1,12 @@
 """Fitting tree models on table columns, and scoring tables with them."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.modeling.features import MISSING_LEVEL
@@ -17,15 +15,16 @@ from offerlens.sources.scratch import checkpoint
 
 VECTOR = "features"
 LABEL = "label"
+FIT_PARTITIONS_SETTING = "spark.offerlens.fitPartitions"
 
 # Trees cannot take nulls. Below every real value, the missing ones can be split off from the rest.
 _MISSING_NUMBER = -1e30
 _INPUT = "_input_"
 _LEVEL = "_level_"
+_PLACE = "_place"
 _PREDICTION = "_prediction"
 _PROBABILITY = "_probability"
 _BINS = 64
-_MAX_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -69,23 +68,18 @@ class Model:
         """Add the prediction. Missing features and categories never seen before are fine."""
         return self.predict(self.encode(rows), name).drop(VECTOR)
 
-    def first_trees(self, n: int) -> "Model":
-        """The model that boosting would have given had it stopped after ``n`` trees."""
-        fitted, jvm = self.trees._java_obj, SparkSession.active()._jvm
-        ensemble = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            fitted.uid(), fitted.trees()[:n], fitted.treeWeights()[:n]
-        )
-        shorter = GBTRegressionModel(ensemble).setPredictionCol(_PREDICTION)
-        return Model(PipelineModel([*self.pipeline.stages[:-1], shorter]))
-
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows encoded once for any number of fits. ``n_rows`` counts them before any filter."""
+    """Rows encoded once for any number of fits.
+
+    Spark samples by partition and position. The rows are therefore laid out by their content,
+    which makes a fit independent of how the input was ordered or divided into files. There is one
+    partition per core of the session, or as many as ``spark.offerlens.fitPartitions`` says.
+    """
 
     encoder: PipelineModel
     rows: DataFrame
-    n_rows: int
 
     @classmethod
     def prepare(
@@ -94,27 +88,43 @@ class TrainingSet:
         features: Sequence[str],
         label: str = "target",
         ids: Sequence[str] = ("transaction_id", "account_id"),
+        categories: Sequence[str] | None = None,
     ) -> "TrainingSet":
-        """Encode the rows: text features become categories, a boolean label two classes.
+        """Encode the rows and keep their ``ids``. A boolean label becomes two classes.
 
-        Spark samples by partition and position. The rows are therefore laid out by their ``ids``,
-        which makes a fit independent of how the input was ordered or divided into files.
+        The features named in ``categories`` have unordered levels, whatever their type, and null
+        is a level of its own. Without that list, the text features are the categories, and a null
+        joins the level "None".
 
         Raises:
-            ValueError: There are no rows.
+            ValueError: There are no rows, or a category is no feature.
         """
-        n_rows = rows.count()
-        if n_rows == 0:
+        if strays := set(categories or ()) - set(features):
+            raise ValueError(f"these categories are not among the features: {sorted(strays)}")
+        if rows.isEmpty():
             raise ValueError(f"there are no rows to learn {label} from")
         types = dict(rows.dtypes)
-        encoder = _encoder(features, [f for f in features if types[f] == "string"]).fit(rows)
+        if categories is None:
+            texts = (name for name in features if types[name] == "string")
+            levels = {name: f"coalesce(`{name}`, '{MISSING_LEVEL}')" for name in texts}
+        else:
+            levels = {name: f"coalesce('=' || string(`{name}`), 'null')" for name in categories}
+        encoder = _encoder(features, levels).fit(rows)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         metadata = two_classes if types[label] == "boolean" else {}
+        # The levels are left out, so renaming them moves no row.
+        place = F.xxhash64(*ids, label, *(_INPUT + name for name in features if name not in levels))
         encoded = encoder.transform(rows).select(
-            *ids, VECTOR, F.col(label).cast("double").alias(LABEL, metadata=metadata)
+            *ids,
+            VECTOR,
+            F.col(label).cast("double").alias(LABEL, metadata=metadata),
+            place.alias(_PLACE),
         )
-        laid_out = encoded.repartition(_n_partitions(n_rows), *ids).sortWithinPartitions(*ids)
-        return cls(encoder, checkpoint(laid_out), n_rows)
+        return cls(encoder, _laid_out(encoded, n_fits=1))
+
+    def shared_by(self, n_fits: int) -> "TrainingSet":
+        """The rows laid out for fits that run side by side, and together use all the partitions."""
+        return replace(self, rows=_laid_out(self.rows, n_fits))
 
     def where(self, condition: Column) -> "TrainingSet":
         """Some of the rows, under the same encoding."""
@@ -130,14 +140,15 @@ class TrainingSet:
 
     def boost(self, settings: Boosting) -> Model:
         """Fit boosted trees."""
-        return self.fit(settings.estimator(self.n_rows))
+        return self.fit(settings.estimator())
 
 
-def _encoder(features: Sequence[str], categories: Sequence[str]) -> Pipeline:
+def _encoder(features: Sequence[str], levels: Mapping[str, str]) -> Pipeline:
+    """``levels`` has the SQL that spells the level of each category."""
     filled = [
-        f"coalesce(`{name}`, '{MISSING_LEVEL}') AS `{_LEVEL}{name}`"
-        if name in categories
-        else f"coalesce(double(`{name}`), {_MISSING_NUMBER}) AS `{_INPUT}{name}`"
+        f"{levels[name]} AS `{_LEVEL}{name}`"
+        if name in levels
+        else f"coalesce(nanvl(double(`{name}`), NULL), {_MISSING_NUMBER}) AS `{_INPUT}{name}`"
         for name in features
     ]
     indexers = [
@@ -147,13 +158,15 @@ def _encoder(features: Sequence[str], categories: Sequence[str]) -> Pipeline:
             stringOrderType="alphabetAsc",
             handleInvalid="keep",
         )
-        for name in categories
+        for name in levels
     ]
     fill = SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[_INPUT + name for name in features], outputCol=VECTOR)
     return Pipeline(stages=[fill, *indexers, assemble])
 
 
-def _n_partitions(n_rows: int) -> int:
-    """A fit is hundreds of short jobs, so the number of tasks and their size grow together."""
-    return max(math.isqrt(n_rows // 4000), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+def _laid_out(rows: DataFrame, n_fits: int) -> DataFrame:
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    n_partitions = -(-int(spark.conf.get(FIT_PARTITIONS_SETTING, str(n_cores))) // n_fits)
+    return checkpoint(rows.repartition(n_partitions, _PLACE).sortWithinPartitions(_PLACE, VECTOR))

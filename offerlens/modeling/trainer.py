@@ -17,7 +17,9 @@ from offerlens.sources.stages import read_stage
 class SpendTrainer:
     """Fits boosted trees to the spend in a stored training table, and keeps the last model.
 
-    Any columns can serve as ``features`` and ``target``. Text features are taken as categories.
+    Any table with a ``split`` will do, and any of its columns can serve as ``features`` and
+    ``target``. ``categorical_features`` names those whose values have no order, such as integer
+    codes. By default these are the text features.
 
     Raises:
         FileNotFoundError: The table is missing or incomplete.
@@ -30,16 +32,20 @@ class SpendTrainer:
         features: Sequence[str] = FEATURES,
         settings: Boosting = Boosting(),
         target: str = "target",
+        categorical_features: Sequence[str] | None = None,
     ) -> None:
         self.table = read_stage(spark, table_path).withColumn("target", F.col(target))
         self.features = tuple(features)
+        self.categorical_features = categorical_features
         self.settings = settings
         self._model: Model | None = None
 
     @cached_property
     def training_set(self) -> TrainingSet:
         """The labelled train rows. Test rows never reach a fit."""
-        return TrainingSet.prepare(labelled(self.table, TRAIN), self.features)
+        ids = [name for name in ("transaction_id", "account_id") if name in self.table.columns]
+        rows = labelled(self.table, TRAIN)
+        return TrainingSet.prepare(rows, self.features, "target", ids, self.categorical_features)
 
     @property
     def model(self) -> Model:

@@ -1,16 +1,15 @@
 """Cross-validation, and a search for the settings with the lowest cross-validated error.
 
-Every tree level of every fit is a pass over the data, so the search is frugal in three ways:
-
-* It starts with few and shallow trees and moves to costlier ones only as they prove better, after
-  Wu, Wang and Huang, "Frugal Optimization for Cost-related Hyperparameters" (AAAI 2021).
-* The first trees of a boosted model are themselves such a model, so one fit serves several trials.
-* The fits of a wave run side by side, and all their trials are measured in one pass.
+Every tree level of every fit is a pass over the data. So the search starts with few and shallow
+trees, and strides towards costlier ones for as long as they prove better, after Wu, Wang and Huang,
+"Frugal Optimization for Cost-related Hyperparameters" (AAAI 2021). Thirty trials are enough to
+reach either end of every range. The fits of a wave of trials run side by side.
 """
 
+import math
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import accumulate, product
 from statistics import fmean
@@ -57,13 +56,13 @@ SEARCH_SPACE = {
     "colsample_bytree": Range(0.5, 1.0),
 }
 
-# Distances within a range: how far a wave strays from the best trial so far, and how far apart
-# the smallest and the largest ensemble of one fit lie. The step of a costly setting doubles with
-# each wave that improves on the one before, up to the largest stride.
+# How far, as a share of a range, a wave strays from the best trial so far. The step of a costly
+# setting doubles with each wave that gains by costlier settings, up to the largest stride.
 _STEP = 0.3
 _COSTLY_STEP = 0.12
-_MAX_STRIDE = 4
-_SIZE_SPAN = 0.2
+_MAX_STRIDE = 8
+# The share by which twice the passes must lower the error for the search to move there.
+_GAIN_PER_DOUBLING = 0.01
 
 Point = dict[str, float]
 
@@ -97,6 +96,12 @@ class Trial:
         rmse = self.mean("rmse")
         return float("inf") if rmse is None else rmse
 
+    @property
+    def loss_with_cost(self) -> float:
+        """The loss with a surcharge, so that mere noise does not lead towards costly settings."""
+        n_doublings = math.log2(max(self.settings.n_passes, 1))
+        return self.loss + abs(self.loss) * _GAIN_PER_DOUBLING * n_doublings
+
 
 def run_trials(
     training: TrainingSet,
@@ -107,27 +112,19 @@ def run_trials(
 ) -> list[Trial]:
     """Cross-validate each candidate on the same folds. See ``fold_of`` for ``fold_key``."""
     fold = fold_of(fold_key, n_folds, seed)
-    families: dict[Boosting, dict[int, int]] = {}
-    for number, settings in enumerate(candidates):
-        families.setdefault(replace(settings, n_estimators=0), {})[number] = settings.n_estimators
-
-    def held_out_predictions(job: tuple[Boosting, int]) -> DataFrame:
-        family, held_out = job
-        sizes = families[family]
-        largest = replace(family, n_estimators=max(sizes.values()))
-        model = training.where(fold != held_out).boost(largest)
-        scored = training.rows.where(fold == held_out)
-        for number, size in sizes.items():
-            scored = model.first_trees(size).predict(scored, str(number))
-        stacked = scored.unpivot(
-            ["transaction_id", LABEL], list(map(str, sizes)), "trial", "prediction"
-        )
-        return stacked.withColumnRenamed(LABEL, "target").withColumn("fold", F.lit(held_out))
+    shared = training.shared_by(n_folds)
 
-    jobs = list(product(families, range(n_folds)))
+    def held_out_predictions(job: tuple[int, int]) -> DataFrame:
+        number, held_out = job
+        model = shared.where(fold != held_out).boost(candidates[number])
+        scored = model.predict(shared.rows.where(fold == held_out))
+        names = {"trial": F.lit(number), "fold": F.lit(held_out), "target": F.col(LABEL)}
+        return scored.withColumns(names)
+
+    jobs = list(product(range(len(candidates)), range(n_folds)))
     parts = run_concurrently(training.rows.sparkSession, held_out_predictions, jobs, len(jobs))
     measured = regression_metrics(reduce(DataFrame.unionByName, parts), ["trial", "fold"]).collect()
-    scores = {(int(row.trial), row.fold): FoldScore(*row[1:]) for row in measured}
+    scores = {(row.trial, row.fold): FoldScore(*row[1:]) for row in measured}
     return [
         Trial(settings, tuple(scores.get((number, f), FoldScore(f)) for f in range(n_folds)))
         for number, settings in enumerate(candidates)
@@ -200,8 +197,7 @@ def search(
     training: TrainingSet,
     n_trials: int = 30,
     *,
-    sizes_per_fit: int = 5,
-    fits_per_wave: int = 3,
+    trials_per_wave: int = 5,
     fold_key: str = "transaction_id",
     space: dict[str, Range] = SEARCH_SPACE,
     seed: int = SEED,
@@ -211,9 +207,7 @@ def search(
     Args:
         training: The train rows.
         n_trials: How many settings to try.
-        sizes_per_fit: How many trials differ only in their number of trees, and so share their
-            fits. With 1, every trial explores on its own, at a higher cost.
-        fits_per_wave: How many such families are tried at the same time.
+        trials_per_wave: How many of them are proposed and tried at the same time.
         fold_key: The column by which rows are dealt into folds.
         space: The range of each setting.
         seed: Seed of the proposals, the folds and the fits.
@@ -227,16 +221,16 @@ def search(
     while len(trials) < n_trials:
         wave = {
             Boosting(seed=seed, **{name: space[name].at(x) for name, x in point.items()}): point
-            for proposal in _propose(space, points.get(best), stride, fits_per_wave, draw)
-            for point in _with_sizes(proposal, sizes_per_fit)
+            for point in _propose(space, points.get(best), stride, trials_per_wave, draw)
         }
         untried = [settings for settings in wave if settings not in points]
         if not untried:
             raise ValueError(f"the search space does not offer {n_trials} different settings")
         points |= wave
         trials += run_trials(training, untried[: n_trials - len(trials)], fold_key, seed=seed)
-        previous, best = best, Search(tuple(trials)).best.settings
-        stride = 1 if previous in (None, best) else min(2 * stride, _MAX_STRIDE)
+        previous, best = best, min(trials, key=lambda trial: trial.loss_with_cost).settings
+        costs_more = previous is not None and best.n_passes > previous.n_passes
+        stride = min(2 * stride, _MAX_STRIDE) if costs_more else 1
     return Search(tuple(trials))
 
 
@@ -258,12 +252,3 @@ def _propose(
             position = low + (high - low) * (stretch + draw.random()) / n_points
             point[name] = min(max(position, 0), 1)
     return points
-
-
-def _with_sizes(point: Point, n_sizes: int) -> list[Point]:
-    """Copies of a point with ever more trees, up to its own number if the range leaves room."""
-    if n_sizes == 1:
-        return [point]
-    smallest = max(0, point["n_estimators"] - _SIZE_SPAN)
-    positions = [smallest + _SIZE_SPAN * size / (n_sizes - 1) for size in range(n_sizes)]
-    return [point | {"n_estimators": position} for position in positions]

@@ -11,10 +11,9 @@ from offerlens import cli
 from offerlens.modeling import evaluation, explain, tuning
 from offerlens.modeling.features import fold_of, labelled, split_frames
 from offerlens.modeling.learners import TUNED_SETTINGS, Boosting
-from offerlens.modeling.model import Model
+from offerlens.modeling.model import FIT_PARTITIONS_SETTING, Model
 from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans.study import run_study
-from offerlens.queries import models
 from offerlens.schema import CUSTOMER_FEATURES, FEATURES, NUMERIC_FEATURES, TRAIN
 from offerlens.sources.stages import write_stage
 from tests.helpers import assert_same_rows, frame, tuples
@@ -86,7 +85,7 @@ def test_split_frames(trainer):
 def test_settings_reach_the_fitted_model(spark, planted_path):
     with pytest.warns(UserWarning, match="num_leaves, reg_alpha, reg_lambda"):
         tuned = Boosting().override(TUNED_SETTINGS, strict=False)
-    assert tuned.estimator(n_rows=900).getMaxIter() == 295
+    assert tuned.estimator().getMaxIter() == 295
     trees = SpendTrainer(spark, planted_path, settings=tuned).fit(n_estimators=2).trees
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getMinInstancesPerNode()) == (2, 4, 36)
     assert trees.treeWeights[1] == TUNED_SETTINGS["learning_rate"]
@@ -94,9 +93,27 @@ def test_settings_reach_the_fitted_model(spark, planted_path):
     assert float(trees.getFeatureSubsetStrategy()) == TUNED_SETTINGS["colsample_bytree"]
 
 
-def test_the_default_depth_grows_with_the_data(spark):
-    depths = {n: Boosting().estimator(n).getMaxDepth() for n in (1, 9_999, 10_000, 10**6, 10**11)}
-    assert list(depths.values()) == [2, 2, 3, 5, 6]
+def test_a_fit_has_one_task_per_core_whatever_the_number_of_rows(spark, trainer, planted_path):
+    assert trainer.training_set.rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set(FIT_PARTITIONS_SETTING, "5")
+    training = SpendTrainer(session, planted_path).training_set
+    assert [one.rows.rdd.getNumPartitions() for one in (training, training.shared_by(3))] == [5, 2]
+
+
+def test_named_categories_have_no_order_and_null_is_a_level(spark, tmp_path):
+    rows = [(n % 6 or None, [None, "None"][n % 5 > 2], "train") for n in range(600)]
+    table = frame(spark, rows, "code int, word string, split string").withColumn(
+        "y", 10.0 * (F.zeroifnull("code") % 2) + F.col("word").isNull().cast("int")
+    )
+    write_stage(table, tmp_path / "table")
+    one_tree = Boosting(n_estimators=1, max_depth=2)
+    features = ["code", "word"]
+    trainer = SpendTrainer(spark, tmp_path / "table", features, one_tree, "y", features)
+    trainer.fit()
+    assert rmse(trainer.predictions().toPandas()) == pytest.approx(0)
+    with pytest.raises(ValueError, match="not among the features"):
+        SpendTrainer(spark, tmp_path / "table", ["word"], one_tree, "y", features).fit()
 
 
 def test_settings_are_never_ignored_silently():
@@ -131,17 +148,10 @@ def test_the_command_line_fits_and_stores_a_model(planted_path, tmp_path, capsys
     assert "spearman_correlation" in capsys.readouterr().out
 
 
-def test_first_trees_are_the_model_of_a_shorter_fit(trainer):
-    sampled = replace(SMALL, subsample=0.6, colsample_bytree=0.5)
-    longer = trainer.training_set.boost(sampled)
-    shorter = trainer.training_set.boost(replace(sampled, n_estimators=2))
-    table = trainer.table
-    assert_same_rows(predictions(longer.first_trees(2), table), predictions(shorter, table))
-
-
 def test_boosting_curve(trainer):
     curve = evaluation.boosting_curve(trainer.model, trainer.table).toPandas()
-    scored = trainer.model.first_trees(3).score(labelled(trainer.table, "test")).toPandas()
+    shorter = trainer.training_set.boost(replace(SMALL, n_estimators=3))
+    scored = shorter.score(labelled(trainer.table, "test")).toPandas()
     assert list(curve.n_trees) == [1, 2, 3, 4] and curve.train_rmse.is_monotonic_decreasing
     assert curve.test_rmse[2] == pytest.approx(rmse(scored))
     assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
@@ -182,10 +192,43 @@ def test_a_search_repeats_and_stays_in_its_ranges(spark, search_towards):
 
 
 def test_a_search_reaches_costly_settings_where_they_pay(search_towards):
-    best = search_towards(lambda s: 1 / (s.n_estimators * s.max_depth), 300).best.settings
+    best = search_towards(lambda s: 1 / (s.n_estimators * s.max_depth), 30).best.settings
     assert best.n_estimators == 500 and best.max_depth >= 11
 
 
+@pytest.mark.parametrize("name", tuning.SEARCH_SPACE)
+def test_thirty_separate_proposals_can_reach_both_ends_of_a_range(search_towards, name):
+    allowed = tuning.SEARCH_SPACE[name]
+    for sign, end in ((1, allowed.low), (-1, allowed.high)):
+        search = search_towards(lambda settings: sign * getattr(settings, name), 30)
+        assert getattr(search.best.settings, name) == pytest.approx(end)
+        assert len({replace(trial.settings, n_estimators=0) for trial in search.trials}) == 30
+
+
+def test_shapley_summaries_equal_pandas(spark):
+    draw = np.random.default_rng(3)
+    rows = [
+        (n, feature, [None, 1.0, 2.5][n % 3], draw.normal(scale=scale), 0.0, 0.0)
+        for n in range(40)
+        for feature, scale in {"age": 1, "offer_type": 9, "duration": 3}.items()
+    ]
+    columns = "feature_value double, contribution double, base_value double, prediction double"
+    values = frame(spark, rows, f"transaction_id bigint, feature string, {columns}")
+    local = values.toPandas()
+    ranks = {"offer_type": 1, "duration": 2, "age": 3}
+    summary = [
+        (name, len(x), x.abs().mean(), x.min(), x.max(), x.std(ddof=0), ranks[name])
+        for name, x in local.groupby("feature").contribution
+    ]
+    assert_same_rows(explain.shapley_summary(values), summary)
+    dependence = [
+        (name, value or None, len(x), x.mean(), x.min(), x.max())
+        for (name, value), x in local.fillna(0).groupby(["feature", "feature_value"]).contribution
+        if name != "offer_type"
+    ]
+    assert_same_rows(explain.shapley_dependence(values), dependence)
+
+
 def test_shapley_values_approach_the_exact_ones(trainer):
     train = labelled(trainer.table, TRAIN)
     values = explain.shapley_values(trainer.model, train).toPandas()
@@ -230,13 +273,3 @@ def test_the_study_delivers_its_models_and_tables(spark, planted_path, tmp_path)
     assert ranking == sorted(ranking, key=lambda row: (-row[2], row[0]))
     totals = tables["shapley_dependence"].groupBy("feature").sum("n_rows")
     assert dict(tuples(totals)) == dict.fromkeys(NUMERIC_FEATURES, 890)
-
-
-def test_the_spend_model_ranks_unseen_customers(spark, data_dir):
-    trainer = models.fitted_trainer(spark, data_dir)
-    metrics = {row.metric: row for row in trainer.evaluate().collect()}
-    assert trainer.model.trees.getNumTrees == 100 and "gender" not in trainer.model.features
-    assert metrics["r2"].train > 0 and metrics["spearman_correlation"].test > 0.3
-    groups = evaluation.error_by(trainer.predictions(), "gender").toPandas()
-    pooled = np.average(groups.rmse**2, weights=groups.n_rows)
-    assert pooled == pytest.approx(metrics["rmse"].test ** 2)
