@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.experiment import Experiment
 from offerlens.modeling.trainer import SpendTrainer
-from offerlens.plans import data_job, ingest, report_pack, study, upserts
+from offerlens.plans import data_job, ingest, report_pack, study, upserts, wave_job
 from offerlens.plans.campaign import Campaign
 from offerlens.reports.funnels import lifecycle_funnel
 from offerlens.reports.selection import split_summary
@@ -48,8 +48,18 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return report_pack.store_reports(_campaign(spark, args), args.output)
 
 
+def _waves(spark: SparkSession, args: Namespace) -> DataFrame:
+    campaign = Campaign.from_tables(spark, args.data, _experiment(args))
+    assignments = tables.WAVE_ASSIGNMENTS.read(spark, args.data)
+    outcomes = wave_job.store_wave_outcomes(campaign, assignments, args.output)
+    return outcomes.groupBy("wave", "is_offer").avg("spend", "prior_spend")
+
+
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
-    trainer = SpendTrainer(spark, args.data, CUSTOMER_FEATURES if args.customer_only else FEATURES)
+    features = CUSTOMER_FEATURES if args.customer_only else args.features
+    trainer = SpendTrainer(
+        spark, args.data, features, target=args.target, categorical_features=args.categories
+    )
     trainer.fit(**args.settings).save(args.output)
     return trainer.evaluate()
 
@@ -118,9 +128,14 @@ def _parser() -> ArgumentParser:
         job.add_argument("--json", action="store_true", help="prefer the exports to typed tables")
         _add_rules(job)
 
+    _add_rules(add_job("waves", _waves, "store the outcomes of the random waves", _TYPED_INPUT))
+
     fit = add_job("fit", _fit, "fit the spend model and store it in a new folder", _TRAINING_TABLE)
     fit.add_argument("--settings", type=json.loads, default={}, help='as {"n_estimators": 50}')
     fit.add_argument("--customer-only", action="store_true", help="leave out the offer features")
+    fit.add_argument("--target", default="target", help="the column to predict")
+    fit.add_argument("--features", nargs="+", default=FEATURES, help="the columns to learn from")
+    fit.add_argument("--categories", nargs="*", help="the unordered features (default: all text)")
 
     modelling = add_job("study", _study, "fit, tune and explain spend models", _TRAINING_TABLE)
     modelling.add_argument("--trials", type=int, default=30, help="settings to try (default 30)")

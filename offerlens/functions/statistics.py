@@ -32,6 +32,12 @@ def difference_error(one: Column, other: Column) -> Column:
     return F.sqrt(sum(F.try_divide(arm["variance"], arm["n"]) for arm in (one, other)))
 
 
+def standardized_difference(one: Column, other: Column) -> Column:
+    """The difference of two summaries' means, in units of their averaged spread."""
+    spread = F.sqrt((one["variance"] + other["variance"]) / 2)
+    return F.try_divide(one["mean"] - other["mean"], spread)
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson correlation of two columns without nulls; null if either is constant."""
     spread = F.sqrt(population_variance(x) * population_variance(y))

@@ -22,15 +22,20 @@ def _with_segment(customers: DataFrame) -> DataFrame:
     return customers.withColumn("segment", F.struct(*CUSTOMER_FEATURES))
 
 
-def _candidates(customers: DataFrame, offers: DataFrame, *, or_nothing: bool) -> DataFrame:
-    """Each segment with each offer and, if asked, once more with null offer columns."""
-    numbered = checkpoint(number_rows(offers, ["offer_id"], "choice"))
+def _with_each(rows: DataFrame, options: DataFrame, key: str, *, or_nothing: bool) -> DataFrame:
+    """Each row with each of the options and, if asked, once more with nulls in their columns."""
+    numbered = checkpoint(number_rows(options, [key], "choice"))
     choices = F.sequence(F.lit(0).cast("bigint"), F.lit(numbered.count()))
-    segments = spread(_with_segment(customers).select("segment").distinct(), "segment")
-    tried = segments.select("segment", "segment.*", F.explode(choices).alias("choice"))
+    tried = rows.withColumn("choice", F.explode(choices))
     return lookup(tried.where(F.lit(or_nothing) | (F.col("choice") > 0)), numbered, ["choice"])
 
 
+def _candidates(customers: DataFrame, offers: DataFrame, *, or_nothing: bool) -> DataFrame:
+    segments = spread(_with_segment(customers).select("segment").distinct(), "segment")
+    described = segments.select("segment", "segment.*")
+    return _with_each(described, offers, "offer_id", or_nothing=or_nothing)
+
+
 def _per_account(customers: DataFrame, per_segment: DataFrame) -> DataFrame:
     return lookup(_with_segment(customers), checkpoint(per_segment), ["segment"])
 
@@ -54,6 +59,18 @@ def best_offers(profiles: DataFrame, offers: DataFrame, model: Model, at: float
     return _per_account(profiles, chosen).select("account_id", *chosen.columns[1:])
 
 
+def offer_uplifts(profiles: DataFrame, offers: DataFrame, model: UpliftModel) -> DataFrame:
+    """Each customer's predicted spend without an offer, and the extra spend of every offer.
+
+    The result itself has a row per customer and offer, so each is scored where it is made.
+    """
+    customers = spread(profiles.select("account_id", *CUSTOMER_FEATURES), "account_id")
+    usual = checkpoint(model.without_offer.score(customers, "spend_without_offer"))
+    scored = model.with_offer.score(_with_each(usual, offers, "offer_id", or_nothing=False))
+    extra = (F.col("prediction") - F.col("spend_without_offer")).alias("predicted_uplift")
+    return scored.select("account_id", "offer_id", "spend_without_offer", extra)
+
+
 def policy_uplift_curves(wave: DataFrame, offers: DataFrame, model: UpliftModel) -> DataFrame:
     """Uplift curves of targeting at random, by predicted spend and by predicted extra spend.
 
@@ -80,14 +97,40 @@ def allocate_offers(
     An offer is charged at its full reward, so the budget holds even if every offer is completed.
     Offers whose reward is unknown or negative cannot be budgeted and are not sent.
     """
+    accounts = _with_segment(profiles).select("account_id", "segment")
+    return allocate(accounts, _priced_options(profiles, offers, model), budget)
+
+
+def allocate_campaigns(
+    profiles: DataFrame, offers: DataFrame, model: UpliftModel, budgets: DataFrame
+) -> DataFrame:
+    """The offers that :func:`allocate_offers` sends, for each ``campaign_id`` and its ``budget``.
+
+    The order in which steps are bought is the same under any budget, so they are ranked once. Only
+    customers who get an offer have a row. A null or negative budget buys nothing.
+    """
+    accounts = _with_segment(profiles).select("account_id", "segment")
+    steps = _ranked_steps(accounts, _priced_options(profiles, offers, model))
+    funded = budgets.where(~F.isnan("budget") & (F.col("budget") >= 0))
+    planned = _with_each(steps, funded, "campaign_id", or_nothing=False)
+    bought = planned.where(F.col("spent") <= F.col("budget")).groupBy("campaign_id", "account_id")
+    return bought.agg(_top_step()).select(
+        "campaign_id",
+        "account_id",
+        "step.offer_id",
+        "step.reward",
+        F.col("step.gain").alias("predicted_uplift"),
+    )
+
+
+def _priced_options(profiles: DataFrame, offers: DataFrame, model: UpliftModel) -> DataFrame:
     priced = offers.where(F.col("discount_value") >= 0)
-    options = model.score(_candidates(profiles, priced, or_nothing=False)).select(
+    return model.score(_candidates(profiles, priced, or_nothing=False)).select(
         "segment",
         "offer_id",
         F.col("discount_value").alias("reward"),
         F.col("predicted_uplift").alias("gain"),
     )
-    return allocate(_with_segment(profiles).select("account_id", "segment"), options, budget)
 
 
 def allocate(accounts: DataFrame, options: DataFrame, budget: float) -> DataFrame:
@@ -107,13 +150,8 @@ def allocate(accounts: DataFrame, options: DataFrame, budget: float) -> DataFram
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")
-    ladders = checkpoint(_ladders(options))
-    steps = lookup(accounts, ladders, ["segment"]).select("account_id", F.inline("ladder"))
-    funded = SLICED.running_sums(
-        steps, [], [F.desc("rate"), "account_id", "reward"], spent=F.col("surcharge")
-    ).where(F.col("spent") <= budget)
-    top_step = F.max(F.struct("gain", "reward", "offer_id")).alias("step")
-    chosen = funded.groupBy("account_id").agg(top_step)
+    funded = _ranked_steps(accounts, options).where(F.col("spent") <= budget)
+    chosen = funded.groupBy("account_id").agg(_top_step())
     return accounts.join(chosen, "account_id", "left").select(
         "account_id",
         "step.offer_id",
@@ -122,6 +160,18 @@ def allocate(accounts: DataFrame, options: DataFrame, budget: float) -> DataFram
     )
 
 
+def _ranked_steps(accounts: DataFrame, options: DataFrame) -> DataFrame:
+    """Every account's steps, each with what has been ``spent`` once it is bought."""
+    ladders = checkpoint(_ladders(options))
+    steps = lookup(accounts, ladders, ["segment"]).select("account_id", F.inline("ladder"))
+    order = [F.desc("rate"), "account_id", "reward"]
+    return SLICED.running_sums(steps, [], order, spent=F.col("surcharge"))
+
+
+def _top_step() -> Column:
+    return F.max(F.struct("gain", "reward", "offer_id")).alias("step")
+
+
 def _ladders(options: DataFrame) -> DataFrame:
     """Per segment, the upper convex hull of its (reward, gain) points, from no offer upwards.
 

@@ -7,7 +7,7 @@ differ in nothing else, and their spend over the same days can be compared.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,30 +22,42 @@ from offerlens.operators import cohorts
 from offerlens.operators.catalog import Catalog
 from offerlens.operators.windows import SlicedWindows
 from offerlens.schema import CUSTOMER_FEATURES, OFFER_ATTRIBUTES, PURCHASE, RECEIVED, TIME, TRAIN
+from offerlens.sources import filesystem
 from offerlens.sources.scratch import checkpoint, store
 
 
 def first_wave(
-    early_events: DataFrame, profiles: DataFrame, catalog: Catalog, experiment: Experiment
+    events: DataFrame,
+    profiles: DataFrame,
+    catalog: Catalog,
+    experiment: Experiment,
+    sent_at: float = 0.0,
 ) -> DataFrame:
-    """One stored row per customer who, before the control cutoff, was sent one offer or met none.
+    """One stored row per customer of the wave that went out at ``sent_at``, as the log shows it.
 
-    ``target`` is all spend from day 0 to the cutoff, whether or not the offer was seen, and 0
-    without a purchase. The spend of an account with several offers belongs to none of them.
+    Both arms hold only customers whom the campaign could reach, as a receipt at any time proves.
+    Those with one offer received at that very moment are treated, and those with none are the
+    holdout. Later sends move nobody. An account with several offers belongs to no arm.
+
+    ``target`` is the spend in the window from the send on, and 0 without a purchase.
     """
-    event = F.col("event")
-    receipt = F.when(event == RECEIVED, F.struct("offer_id", TIME))
-    amount = F.when((event == PURCHASE) & (F.col(TIME) >= 0), F.col("transaction_amount"))
-    activity = early_events.groupBy("account_id").agg(
-        F.bool_or(cohorts.is_exposure()).alias("is_offer"),
-        F.when(F.min(receipt) == F.max(receipt), F.min(receipt)["offer_id"]).alias("offer_id"),
-        money.total(amount, cents=True).alias("target"),
-    )
-    accounts = (
-        profiles.join(activity, "account_id", "left")
-        .fillna({"is_offer": False, "target": 0.0})
-        .where(~F.col("is_offer") | F.col("offer_id").isNotNull())
+    time, offer = F.col(TIME), F.struct("offer_id")
+    is_receipt = F.col("event") == RECEIVED
+    sent = F.when(is_receipt & (time == sent_at), offer)
+    in_window = time.between(sent_at, sent_at + experiment.spend_window)
+    is_spend = (F.col("event") == PURCHASE) & in_window
+    amount = F.when(is_spend, F.col("transaction_amount"))
+    relevant = events.where(is_receipt | is_spend).groupBy("account_id")
+    activity = relevant.agg(
+        F.bool_or(is_receipt).alias("is_reachable"),
+        F.min(sent).eqNullSafe(F.max(sent)).alias("has_one_arm"),
+        F.min(sent).isNotNull().alias("is_offer"),
+        F.min(sent)["offer_id"].alias("offer_id"),
+        money.total_or_zero(amount, cents=True).alias("target"),
     )
+    is_named = F.col("is_offer") == F.col("offer_id").isNotNull()
+    arms = activity.where(F.col("is_reachable") & F.col("has_one_arm") & is_named)
+    accounts = profiles.join(arms.drop("is_reachable", "has_one_arm"), "account_id")
     described = catalog.join(accounts, OFFER_ATTRIBUTES, "left")
     return store(cohorts.add_split(described, experiment), "first-wave")
 
@@ -59,17 +71,28 @@ class UpliftModel:
 
     @classmethod
     def fit(cls, wave: DataFrame, seed: int = SEED) -> "UpliftModel":
-        """Fit both models on the train accounts of :func:`first_wave`."""
+        """Fit both models to the ``target`` of the train rows of one or more randomized waves."""
 
         def fit_arm(is_offer: bool, features: tuple[str, ...]) -> Model:
             arm = wave.where((F.col("split") == TRAIN) & (F.col("is_offer") == is_offer))
             training = TrainingSet.prepare(arm, features, ids=["account_id"])
-            return training.fit(forest_regressor(seed))
+            # Drawing features would shrink the two models unequally, which looks like an effect.
+            return training.fit(forest_regressor(seed).setFeatureSubsetStrategy("all"))
 
         return cls(
             fit_arm(True, CUSTOMER_FEATURES + OFFER_ATTRIBUTES), fit_arm(False, CUSTOMER_FEATURES)
         )
 
+    @classmethod
+    def load(cls, path: str) -> "UpliftModel":
+        """Read a stored model."""
+        return cls(*(Model.load(filesystem.join(path, arm.name)) for arm in fields(cls)))
+
+    def save(self, path: str) -> None:
+        """Store both models in a new folder."""
+        for arm in fields(self):
+            getattr(self, arm.name).save(filesystem.join(path, arm.name))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the predicted spend with and without the row's offer, and their difference."""
         scored = self.with_offer.score(rows, "predicted_with_offer")

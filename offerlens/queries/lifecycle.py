@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import attribution, matching, overlaps
+from offerlens.operators import attribution, matching, overlaps, track_record
 from offerlens.operators.lifecycle import add_effective_end, add_next_view_gap
 from offerlens.plans import data_job, upserts
 from offerlens.plans.campaign import Campaign
@@ -88,3 +88,10 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase, credited to the open offer that the customer saw last or to none."""
     campaign = Campaign.from_tables(spark, data_dir)
     return attribution.attribute_purchases(campaign.events, campaign.matches, campaign.hot_accounts)
+
+
+def receipt_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's purchases and offer responses as they stood just before each receipt."""
+    campaign = Campaign.from_tables(spark, data_dir)
+    matches, hot = campaign.matches, campaign.hot_accounts
+    return track_record.receipt_history_features(matches, campaign.events, hot)

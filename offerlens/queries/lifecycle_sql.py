@@ -123,3 +123,17 @@ SELECT * EXCLUDE (state, outcome, earlier), min(state) OVER receipt AS first_loa
 FROM states
 WINDOW receipt AS (PARTITION BY transaction_id)
 QUALIFY state = max(state) OVER receipt"""
+
+RECEIPT_HISTORY_FEATURES = f"""{WITH_LIFECYCLE}
+SELECT transaction_id, account_id, offer_id, received_at, bought.*, answered.*
+FROM matches r,
+LATERAL (SELECT count(*) AS n_purchases,
+                coalesce(round(sum(transaction_amount::DECIMAL(38, 9)), 2), 0)::DOUBLE
+                    AS total_spend,
+                r.received_at - max(time) AS days_since_purchase
+         FROM purchases p WHERE p.account_id = r.account_id AND time < r.received_at) bought,
+LATERAL (SELECT count(*) AS n_received,
+                count(*) FILTER (m.viewed_at < r.received_at) AS n_viewed,
+                count(*) FILTER (m.completed_at < r.received_at) AS n_completed
+         FROM matches m
+         WHERE m.account_id = r.account_id AND m.received_at < r.received_at) answered"""

@@ -146,9 +146,8 @@ def expected_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_wave(campaign: Campaign) -> DataFrame:
-    return uplift.first_wave(
-        campaign.early_events, campaign.profiles, campaign.catalog, campaign.experiment
-    )
+    events, profiles = campaign.events, campaign.profiles
+    return uplift.first_wave(events, profiles, campaign.catalog, campaign.experiment)
 
 
 def first_wave_lift(spark: SparkSession, data_dir: str) -> DataFrame:

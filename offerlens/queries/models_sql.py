@@ -3,14 +3,16 @@
 from offerlens.queries.preparation_sql import TYPED_INPUTS
 
 FIRST_WAVE = f"""WITH {TYPED_INPUTS},
-early AS (SELECT *, time_since_test_start AS time FROM log WHERE time < 5)
-SELECT account_id, coalesce(bool_or(contains(event, 'offer')), false) AS exposed,
-       min(offer_id) FILTER (event = 'offer received') AS offer,
-       coalesce(round(sum(transaction_amount::DECIMAL(38, 9))
-                      FILTER (event = 'transaction' AND time >= 0), 2), 0)::DOUBLE AS spend
-FROM profiles LEFT JOIN early USING (account_id) GROUP BY account_id
-HAVING NOT exposed
-    OR offer IS NOT NULL AND count(DISTINCT (offer_id, time)) FILTER (event = 'offer received') = 1
+timed AS (SELECT *, time_since_test_start AS time FROM log),
+received AS (FROM timed WHERE event = 'offer received'),
+sent AS (SELECT DISTINCT account_id, offer_id, true AS exposed FROM received WHERE time = 0),
+spent AS (SELECT account_id, round(sum(transaction_amount::DECIMAL(38, 9)), 2)::DOUBLE AS spend
+          FROM timed WHERE event = 'transaction' AND time BETWEEN 0 AND 4 GROUP BY account_id)
+SELECT account_id, coalesce(sent.exposed, false) AS exposed, offer_id AS offer,
+       coalesce(spent.spend, 0) AS spend
+FROM profiles SEMI JOIN received USING (account_id)
+LEFT JOIN sent USING (account_id) LEFT JOIN spent USING (account_id)
+QUALIFY count(*) OVER (PARTITION BY account_id) = 1 AND (sent.exposed IS NULL OR offer IS NOT NULL)
 """
 
 FIRST_WAVE_LIFT = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.experiment import Experiment
 from offerlens.functions import money
 from offerlens.functions.shaping import as_rows, constant_rows
-from offerlens.functions.statistics import summary
+from offerlens.functions.statistics import standardized_difference, summary
 from offerlens.operators import cohorts
 from offerlens.operators.skew import HotKeys
 from offerlens.operators.spend import add_spend
@@ -68,14 +68,13 @@ def cohort_balance(table: DataFrame) -> DataFrame:
         for feature in CUSTOMER_FEATURES
     )
     treated, control = F.col("treated"), F.col("control")
-    spread = F.sqrt((treated["variance"] + control["variance"]) / 2)
     return summaries.select(features).select(
         "feature",
         treated["n"].alias("n_treated"),
         control["n"].alias("n_control"),
         treated["mean"].alias("mean_treated"),
         control["mean"].alias("mean_control"),
-        F.try_divide(treated["mean"] - control["mean"], spread).alias("standardized_difference"),
+        standardized_difference(treated, control).alias("standardized_difference"),
     )
 
 

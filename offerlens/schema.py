@@ -30,6 +30,8 @@ RAW_EVENT = (
     "value struct<`offer id`: string, offer_id: string, amount: double, reward: double>"
 )
 RAW_LOG = f"record_id bigint, {RAW_EVENT}, load_day int"
+ASSIGNMENTS = "assignment_id bigint, account_id string, wave int, send_day int, offer_id string"
+BUDGETS = "campaign_id bigint, campaign_name string, budget_per_account double"
 JSON_LINES = "line_id bigint, file_name string, json_text string"
 REJECTED_LINES = f"{JSON_LINES}, reason string"
 

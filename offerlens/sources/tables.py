@@ -43,6 +43,8 @@ class Table:
 OFFER_CATALOG = Table("offer_catalog", schema.RAW_OFFER)
 ACCOUNT_PROFILES = Table("account_profiles", schema.RAW_PROFILE)
 CAMPAIGN_LOG = Table("campaign_log", schema.RAW_LOG)
+WAVE_ASSIGNMENTS = Table("wave_assignments", schema.ASSIGNMENTS)
+CAMPAIGN_BUDGETS = Table("campaign_budgets", schema.BUDGETS)
 
 OFFER_LINES = Table("offer_json_lines", schema.JSON_LINES)
 PROFILE_LINES = Table("profile_json_lines", schema.JSON_LINES)

@@ -107,6 +107,26 @@ def profiles(seed: int) -> list[dict]:
     return rows + rows[:5]
 
 
+def assignments(offer_ids: list[str], seed: int) -> pa.Table:
+    """Filed draws, some repeated or contradicted. Wave 5 has no holdout, and wave 6 no arm."""
+    draw = random.Random(seed)
+    choices = [*offer_ids, "unknown", None, None, None]
+    rows = [(None, 6, 26, None), ("A", 5, 12, "week"), ("a", 5, 13, "week")]
+    for account in [*_ACCOUNTS, None, f"idle {seed}", *[GUEST] * 75]:
+        for wave, day in enumerate([-3, 0, 5, 26], start=1):
+            rows += [(account, wave, day, draw.choice(choices))] * draw.choice([0, 1, 1, 1, 2])
+            if draw.random() < 0.1:
+                rows.append((account, wave, day + draw.randrange(2), draw.choice(choices)))
+    columns = {
+        "account_id": pa.string(),
+        "wave": pa.int32(),
+        "send_day": pa.int32(),
+        "offer_id": pa.string(),
+    }
+    table = pa.table(list(zip(*rows)), schema=pa.schema(columns))
+    return table.add_column(0, "assignment_id", pa.array(range(2**53, 2**53 + len(rows))))
+
+
 def _lines(records: list[dict], name: str) -> pa.Table:
     def as_json(record: dict) -> str:
         text = json.dumps(record).replace("-Infinity", '"None"').replace("Infinity", '"42"')
@@ -139,6 +159,7 @@ def write(folder: Path, offers: list[tuple] = OFFERS, seed: int = 7) -> None:
         "offer_catalog": pa.Table.from_pylist(catalog),
         "account_profiles": pa.Table.from_pylist(profiles(seed)),
         "campaign_log": pa.Table.from_pylist(log, LOG_SCHEMA),
+        "wave_assignments": assignments([offer["id"] for offer in catalog], seed),
         "offer_json_lines": _numbered(offer_texts, "offers"),
         "profile_json_lines": _lines(profiles(seed + 1)[:90] + profiles(seed)[:30], "profile"),
         "event_json_lines": _lines(log, "events"),

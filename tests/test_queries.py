@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, run_sql
 
-TOPICS = ("preparation", "lifecycle", "cohorts", "reports", "baselines", "streams", "models")
+TOPICS = "preparation lifecycle cohorts reports baselines streams models waves".split()
 STATED = {
     name.lower(): (getattr(queries, name.lower()), statement)
     for topic in TOPICS
@@ -26,6 +26,8 @@ ROUTED = [
     "expiry_events",
     "sorted_catalog",
     "stream_offer_lifecycle",
+    "receipt_history_features",
+    "wave_delivery_audit",
 ]
 
 CASES = [

@@ -13,6 +13,8 @@ from offerlens.modeling.learners import forest_classifier
 from offerlens.modeling.model import TrainingSet
 from offerlens.queries import models, models_sql
 from offerlens.reports import lift
+from offerlens.schema import PURCHASE, RAW_LOG, RAW_PROFILE, RECEIVED
+from offerlens.sources.scratch import checkpoint
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 
 OPTIONS = "segment int, offer_id string, reward bigint, gain double"
@@ -42,7 +44,7 @@ def planted_wave(spark, campaign):
         "account_id string, offer_id string, is_offer boolean, target double, split string, "
         "age bigint, credit_card_limit double, account_age int"
     )
-    return frame(spark, rows, columns).join(campaign.offers, "offer_id", "left").checkpoint()
+    return checkpoint(frame(spark, rows, columns).join(campaign.offers, "offer_id", "left"))
 
 
 @pytest.fixture(scope="module")
@@ -75,12 +77,33 @@ def test_a_classifier_copes_with_one_class(spark):
 
 def test_the_first_wave_has_accounts_with_one_offer_or_none(campaign, awkward_dir):
     wave = uplift.first_wave(
-        campaign.early_events, campaign.profiles, campaign.catalog, campaign.experiment
+        campaign.events, campaign.profiles, campaign.catalog, campaign.experiment
     )
     actual = wave.select("account_id", "is_offer", "offer_id", "target")
     assert_same_rows(actual, run_sql(models_sql.FIRST_WAVE, awkward_dir))
 
 
+def test_the_first_wave_recovers_an_effect_planted_in_a_raw_log(spark, campaign):
+    draw, log, on_day_four = random.Random(5), [], []
+    for n in range(3000):
+        is_sent = draw.random() < 0.6
+        spend = draw.choice([0, 10, 30]) + 8 * is_sent
+        log += [(n, RECEIVED, day, {"offer id": "week"}) for day in [0.0] * is_sent + [12.0]]
+        log += [(n, PURCHASE, 2.0, {"amount": float(spend)})] * (spend > 0)
+        on_day_four += [(n, RECEIVED, 4.0, {"offer id": "short"})] * (spend >= 30)
+
+    def lifts(n_profiles, events):
+        profiles = frame(spark, [{"id": str(n)} for n in range(n_profiles)], RAW_PROFILE)
+        rows = [(number, str(n), *rest) for number, (n, *rest) in enumerate(events)]
+        planted = Campaign(campaign.raw_offers, profiles, frame(spark, rows, RAW_LOG))
+        inputs = planted.events, planted.profiles, planted.catalog, planted.experiment
+        return lift.offer_spend_lift(uplift.first_wave(*inputs)).collect()
+
+    (plain,) = lifts(3000, log)
+    assert plain.lift == pytest.approx(8, abs=3 * plain.std_error) and plain.std_error < 0.5
+    assert_same_rows(lifts(4000, log + on_day_four), [plain])
+
+
 def test_the_lift_of_a_random_send_is_its_planted_effect(planted_wave):
     lifts = {row.offer_id: row for row in lift.offer_spend_lift(planted_wave).collect()}
     assert set(lifts) == {"week", "short"}
@@ -124,6 +147,19 @@ def test_a_budget_goes_to_those_who_respond(campaign, uplift_model):
     assert rows[rows.credit_card_limit > 9000].reward.sum() == 0
 
 
+def test_each_campaign_gets_the_allocation_of_its_budget(spark, campaign, uplift_model, tmp_path):
+    uplift_model.save(tmp_path / "model")
+    inputs = campaign.profiles, campaign.offers, uplift.UpliftModel.load(tmp_path / "model")
+    budgets = [(1, 100.0), (2, 350.5), (3, None), (4, -1.0)]
+    planned = frame(spark, budgets, "campaign_id bigint, budget double")
+    expected = [
+        (number, *row)
+        for number, budget in budgets[:2]
+        for row in targeting.allocate_offers(*inputs[:2], uplift_model, budget).dropna().collect()
+    ]
+    assert_same_rows(targeting.allocate_campaigns(*inputs, planned), expected)
+
+
 @pytest.mark.parametrize("budget", [0, 75, 10_000])
 def test_allocation_is_within_one_step_of_the_optimum(strained_spark, budget):
     draw = random.Random(budget)
