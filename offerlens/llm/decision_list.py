@@ -76,7 +76,7 @@ class Covering:
             grown = self._grow(statistics, is_bad, is_left & ~for_pruning)
             if not grown:
                 break
-            rule = _prune(grown, statistics, is_bad, is_left & for_pruning)
+            rule = self._prune(grown, statistics, is_bad, is_left & for_pruning)
             covered = is_left & _covers(rule, statistics)
             if _precision(is_bad[covered]) < self.min_precision:
                 break
@@ -100,6 +100,17 @@ class Covering:
             covered = covered & _covers(rule, statistics)
         return rule
 
+    def _prune(
+        self, rule: Rule, statistics: Statistics, is_bad: np.ndarray, held_out: np.ndarray
+    ) -> Rule:
+        """The start of the rule that is worth most on held-out examples; the shortest at a tie.
+
+        Covering more examples pays as long as they are bad more often than ``min_precision``.
+        """
+        worth = (is_bad - self.min_precision) * held_out
+        starts = (rule[:length] for length in range(1, len(rule) + 1))
+        return max(starts, key=lambda start: worth[_covers(start, statistics)].sum())
+
 
 def _best_condition(
     name: str, sign: str, values: np.ndarray, is_bad: np.ndarray
@@ -123,12 +134,6 @@ def _between(low: float, high: float) -> float:
     return next(value for value in rounded if abs(value - middle) <= (high - low) / 4)
 
 
-def _prune(rule: Rule, statistics: Statistics, is_bad: np.ndarray, held_out: np.ndarray) -> Rule:
-    """The start of the rule that is most precise on held-out examples; the shortest at a tie."""
-    starts = (rule[:length] for length in range(1, len(rule) + 1))
-    return max(starts, key=lambda start: _precision(is_bad[held_out & _covers(start, statistics)]))
-
-
 def _covers(rule: Rule, statistics: Statistics) -> np.ndarray:
     return np.all([condition.holds(statistics[condition.statistic]) for condition in rule], axis=0)
 
