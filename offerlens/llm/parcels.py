@@ -99,9 +99,11 @@ class Buckets:
         n_partitions = min(self.count, n_tasks(parcels.sparkSession))
 
         def arriving(rows: DataFrame, stride: int) -> DataFrame:
-            sender = F.pmod(F.xxhash64("parcel"), F.lit(stride)) if stride > 1 else F.lit(0)
-            target = F.pmod(F.col("bucket") + sender, F.lit(n_partitions)).cast("int")
-            return rows.repartitionById(n_partitions, target).sortWithinPartitions("bucket")
+            # Senders share out a range of buckets. A repeated task picks the same receiver.
+            target = (F.col("bucket") + F.spark_partition_id() % stride) % n_partitions
+            addressed = rows.withColumn("target", target.cast("int"))
+            arrived = addressed.repartitionById(n_partitions, "target").drop("target")
+            return arrived.sortWithinPartitions("bucket")
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bucket, parts in _by_bucket(batches):

@@ -82,7 +82,9 @@ def remove_repeated_units(
     by_doc = Buckets.holding(spark, n_bytes, 4 * _TEXT_BYTES_PER_BUCKET)
     bounds = corpus.unused_name()
     send = partial(_send_units, units, buckets)
-    occurrences = map_batches(corpus.on_all_cores(ranked), send, PARCELS, _BATCH_BYTES)
+    # What a batch settles depends on its rows, so a repeated task has to form the same batches.
+    in_order = corpus.on_all_cores(ranked).sortWithinPartitions("doc_id")
+    occurrences = map_batches(in_order, send, PARCELS, _BATCH_BYTES)
     repeats = buckets.gather(occurrences, partial(_send_repeats, by_doc), PARCELS)
     spans = by_doc.gather(repeats, _spans_per_doc, f"doc_id bigint, {bounds} array<int>")
     with releasing_shuffles(spark):
