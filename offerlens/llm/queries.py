@@ -45,6 +45,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["is_random"])).cast("bigint").alias("n_random"),
     )
 
 
