@@ -5,7 +5,7 @@ Everything here is DataFrame functions. The log has these columns:
 - ``conv_id``; ``turn``, the message's place in it; ``message_id``, which tells messages of one turn
   apart; and ``seq``, the order of the events.
 - ``kind``: a ``message`` or an ``edit`` sets the text, a ``regenerate`` discards it and starts a
-  new answer, a ``delta`` appends to it, and a ``delete`` withdraws the message until it is set anew.
+  new answer, a ``delta`` appends to it, and a ``delete`` withdraws it until it is set anew.
 - ``role``, of which the latest that is not null counts, and ``text``.
 
 The log is shuffled once, by conversation and by part: a fixed range of turns. A conversation with a
@@ -78,7 +78,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         .withColumn("last_reset", F.zeroifnull(F.max(F.when(is_reset, F.col("rank"))).over(whole)))
         .withColumn("final_role", F.last("role", ignorenulls=True).over(whole))
     )
-    standing = steps.where((F.col("step") == F.col("rank")) & (F.col("step") >= F.col("last_reset")))
+    step = F.col("step")
+    standing = steps.where((step == F.col("rank")) & (step >= F.col("last_reset")))
     pieces = F.sort_array(F.collect_list(F.struct("step", "text")))["text"]
     messages = standing.groupBy(*_MESSAGE).agg(
         F.array_join(F.collect_set("final_role"), "").alias("role"),
@@ -122,8 +123,9 @@ def parse_turns(formatted: Column, template: Template = Template()) -> Column:
 
     def parse(turn: Column) -> Column:
         rest = F.substr(turn, F.lit(len(template.before_role) + 1))
-        role, text = (F.substring_index(rest, template.before_text, side) for side in (1, -1))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        halves = (F.substring_index(rest, template.before_text, side) for side in (1, -1))
+        role, text = map(template.unescape, halves)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     turns = F.split(formatted, re.escape(template.after_text))
     return F.transform(F.array_remove(turns, ""), parse)

@@ -66,7 +66,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
-    """The clean documents, unchanged. Of rows that share an id one stays; those without all stay."""
+    """The clean documents, unchanged. Of rows that share an id one stays; those without stay."""
     docs = corpus.one_row_per_id(docs)
     found = find_contaminated(docs, benchmark, **rule).where("contaminated").select("doc_id")
     return corpus.attach(docs, found, "left_anti")

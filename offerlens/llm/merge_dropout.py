@@ -43,7 +43,8 @@ class PieceModel:
         }
         surfaces = {piece: text.encode() for text, piece in ids.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self._byte_ids)}
-        self._surfaces = pa.array([surfaces.get(n, b"") for n in range(self.size)], pa.large_binary())
+        in_order = [surfaces.get(piece, b"") for piece in range(self.size)]
+        self._surfaces = pa.array(in_order, pa.large_binary())
         self._character_ids = np.full(0x110000, self._unknown, np.int32)
         characters = [text for text in ids if len(text) == 1]
         self._character_ids[list(map(ord, characters))] = [ids[text] for text in characters]

@@ -132,7 +132,7 @@ def _components(texts: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _candidate_clusters(signed: DataFrame, settings: MinHash, workspace: Workspace) -> DataFrame:
-    """The ``group`` of each ``doc_id`` whose signature resembles another's in one of its buckets."""
+    """The ``group`` of each ``doc_id`` whose signature resembles another's in a bucket."""
     banded = signed.select("doc_id", F.explode("bands").alias("group"))
     buckets = banded.groupBy("group").agg(
         F.count("*").alias("size"),

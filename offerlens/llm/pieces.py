@@ -29,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_pieces(
     docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """Add ``ids``, a sampled segmentation of the text, and ``round_trip``: whether they decode to it.
+    """Add ``ids``, a sampled segmentation, and ``round_trip``: whether they decode to the text.
 
     Each candidate merge is skipped with the chance ``dropout``. The draws depend only on the seed,
     the ``doc_id`` and the place in the text, so a retried task repeats them and another seed gives

@@ -165,7 +165,7 @@ class _Segment:
     def _in_order(
         self, phrases: np.ndarray, rows: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """Walk from each start to the next place of each term, and keep the walks that end in time."""
+        """Walk from each start to the next place of each term, and keep what ends in time."""
         walks = np.stack([rows, starts, starts, limits])
         walks = walks[:, self._next(phrases[rows, 0], starts) == starts]
         for terms in phrases.T:
