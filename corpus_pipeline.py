@@ -37,7 +37,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the smallest id of each group of near copies, and those without id or words."""
+    """Of each group of near copies, keep one row with the smallest id.
+
+    Rows without an id or without words stay.
+    """
     return drop_near_duplicates(docs)
 
 
