@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.draws import random_bits
 from offerlens.llm import corpus
-from offerlens.llm.arrays import mix, owners, run_offsets, sums
+from offerlens.llm.arrays import mix, owners, ranges, run_offsets, sums
 from offerlens.llm.decision_list import Covering, DecisionList
 from offerlens.llm.tasks import Columns, row_function
 from offerlens.llm.text import WHITESPACE, Texts, byte_class, window_hashes
@@ -18,6 +18,7 @@ from offerlens.sources.scratch import checkpoint
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 _WINDOW_WORDS = 5
+_STRETCH_WORDS = 100
 _CONTINUATION_BYTES = range(0x80, 0xC0)
 # The characters that are counted. The first class has one byte of each character in a word.
 _CHARACTER_COUNTS = {
@@ -29,7 +30,7 @@ _CHARACTER_COUNTS = {
 }
 COUNTS = (
     "n_words",
-    "n_distinct_words",
+    "n_fresh_words",
     "n_short_words",
     "n_repeat_words",
     "n_lines",
@@ -40,7 +41,7 @@ COUNTS = (
 _RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "fresh_word_share": ("n_fresh_words", "n_words"),
     "short_word_share": ("n_short_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
@@ -83,6 +84,7 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     Words are the runs between ASCII white space. Lines count if they have a word, and a duplicate
     equals an earlier line. Repeat words lie in a run of five words that the text holds twice.
+    Fresh words are the distinct ones of each 100, so that their share does not fall with length.
     ``base_failed`` means fewer than 10 words or over 20% repeat words, so it holds for null texts.
     Each row is judged on its own, also repeated rows and those without an id.
     """
@@ -134,7 +136,8 @@ def _count(column: pa.Array) -> Columns:
     hashed = texts.hashes(words)
     has_words = np.diff(np.searchsorted(words.starts, lines.ends), prepend=0) > 0
     is_first_line, _ = _occurrences(texts.hashes(lines), lines.offsets)
-    is_first_word, _ = _occurrences(hashed, words.offsets)
+    stretch_starts = np.flatnonzero(ranges(0, np.diff(words.offsets)) % _STRETCH_WORDS == 0)
+    is_first_word, _ = _occurrences(hashed, np.append(stretch_starts, len(hashed)))
     windows, first_words, window_offsets = window_hashes(hashed, words.offsets, _WINDOW_WORDS)
     _, is_repeated = _occurrences(windows, window_offsets)
     in_repeat = np.zeros(len(hashed), bool)

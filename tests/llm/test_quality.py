@@ -20,7 +20,8 @@ def plain_counts(text):
     repeats = {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
-    sizes = len(words), len(set(words)), sum(map(len, words))
+    n_fresh = len({(place // 100, word) for place, word in enumerate(words)})
+    sizes = len(words), n_fresh, sum(map(len, words))
     return *sizes, n_symbols, len(lines) - len(set(lines)), len(repeats), failed, not failed
 
 
@@ -29,7 +30,7 @@ def test_statistics_equal_plain_counting(spark):
     made = [writer.prose(n) + "a# <b> c d e\n" * (n % 4) for n in (*range(60), 50_000)]
     made += [" ".join(map(str, [*range(45), *range(5)][start:])) for start in (0, 1)]
     texts = writer.numbered(made)
-    columns = "n_words n_distinct_words word_chars n_symbols n_dup_lines n_repeat_words".split()
+    columns = "n_words n_fresh_words word_chars n_symbols n_dup_lines n_repeat_words".split()
     judged = quality.judge(documents(spark, texts), DecisionList(()))
     found = judged.select("doc_id", *columns, "base_failed", "kept")
     assert sorted(tuples(found)) == [(n, *plain_counts(texts[n])) for n in sorted(texts)]
@@ -69,3 +70,10 @@ def test_rules_learned_from_half_the_labels_predict_the_others(spark, data_dir):
     judged = quality.judge(docs, rules).join(labels.where(~is_taught), "doc_id").toPandas()
     assert judged[judged.quality == 1].kept.mean() > 0.95
     assert judged[judged.quality == 0].kept.mean() < 0.1
+
+    # A made-up book: the distinct lines of the good documents, their words in random order.
+    good = judged[(judged.quality == 1) & judged.kept].text
+    lines = sorted({line for text in good for line in text.split("\n")})
+    draw = np.random.default_rng(1)
+    book = "\n".join(" ".join(draw.permutation(line.split())) for line in lines)
+    assert quality.keep_good(documents(spark, {0: book}), rules).count() == 1
