@@ -9,27 +9,36 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_CACHED_VALUES = 2**14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, into unsigned ones."""
-    bits = values.view(np.uint64)
-    bits = bits ^ (bits >> 30)
-    bits *= _MIX_FIRST
-    bits ^= bits >> 27
-    bits *= _MIX_SECOND
-    bits ^= bits >> 31
-    return bits
+    return _scramble(values.view(np.uint64).copy())
 
 
 def hash_columns(columns) -> np.ndarray:
     """One 64-bit hash for each position of equally long 64-bit columns."""
-    hashed = GOLDEN
+    hashed = np.full(columns[0].shape, GOLDEN)
     for column in columns:
-        hashed = mix(column.view(np.uint64) + hashed)
+        hashed += column.view(np.uint64)
+        _scramble(hashed)
     return hashed
 
 
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Mix in place, in stretches that stay in the processor's cache."""
+    flat = values.reshape(-1)
+    for start in range(0, len(flat), _CACHED_VALUES):
+        bits = flat[start : start + _CACHED_VALUES]
+        bits ^= bits >> 30
+        bits *= _MIX_FIRST
+        bits ^= bits >> 27
+        bits *= _MIX_SECOND
+        bits ^= bits >> 31
+    return values
+
+
 def offsets_of(sizes) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

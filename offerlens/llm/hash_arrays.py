@@ -6,7 +6,7 @@ for a present one about once in 200 million lookups, however large the table. An
 whole hashes. Values repeat a lot, so each distinct row of them is stored once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,33 +41,49 @@ def write_shard(folder: str, stem: str, hashes: np.ndarray, values: np.ndarray,
 class HashTable:
     """The files of a table by bucket. A bucket without hashes has none."""
 
+    name: str
     n_buckets: int
     n_fields: int
     files: Mapping[int, str]
 
 
 class MappedTable:
-    """A table in use by one task. Files are mapped when first needed and share the page cache."""
+    """A table in use by a worker. Files are mapped when first needed and share the page cache."""
 
     def __init__(self, folder: str, table: HashTable) -> None:
         self._folder, self._table, self._shards = folder, table, {}
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's number in the table, or -1, and its values, or zeros."""
-        n_buckets = self._table.n_buckets
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """A number of its own for each hash that the table holds, and -1 for the others."""
         numbers = np.full(len(hashes), -1)
-        values = np.zeros((self._table.n_fields, len(hashes)), np.int64)
-        for bucket, asked in positions_by_value(hashes % np.uint64(n_buckets)):
+        for bucket, asked, places in self._find(hashes):
+            numbers[asked] = places * self._table.n_buckets + bucket
+        return numbers
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Columns of values, and which of them belongs to each hash. An absent one gets zeros."""
+        values, n_values = [np.zeros((self._table.n_fields, 1), np.int64)], 1
+        choices = np.zeros(len(hashes), np.int32)
+        for bucket, asked, places in self._find(hashes):
+            shard = self._shards[bucket]
+            own, codes = shard["values"], shard["codes"][places]
+            if own.shape[1] > len(codes):
+                own, codes = own.take(codes, axis=1), np.arange(len(codes))
+            choices[asked] = codes + np.int32(n_values)
+            values.append(own)
+            n_values += own.shape[1]
+        return np.hstack(values), choices
+
+    def _find(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per bucket, which of the hashes it holds, and at which places."""
+        for bucket, asked in positions_by_value(hashes % np.uint64(self._table.n_buckets)):
             if bucket not in self._table.files:
                 continue
             if bucket not in self._shards:
                 self._shards[bucket] = read_arrays(self._folder, self._table.files[bucket])
             shard = self._shards[bucket]
             places, is_found = _search(shard["directory"], shard["keys"], hashes[asked])
-            asked, places = asked[is_found], places[is_found]
-            numbers[asked] = places * n_buckets + bucket
-            values[:, asked] = shard["values"].take(shard["codes"][places], axis=1)
-        return numbers, values
+            yield bucket, asked[is_found], places[is_found]
 
 
 def _split(hashes: np.ndarray, n_bits: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:

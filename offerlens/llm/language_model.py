@@ -6,14 +6,14 @@ and each lower one the number of different tokens seen before an n-gram. The low
 with an even choice among the known tokens and one unknown.
 
 Spark counts every n-gram, and its tasks write the sorted hash arrays. Scoring tasks map those files
-into memory, so the model passes neither through the driver nor through a shuffle.
+into memory, so the model is never collected or broadcast, and scoring shuffles nothing.
 """
 
 import json
 import os
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from uuid import uuid4
 
 import numpy as np
@@ -26,7 +26,7 @@ from offerlens.llm import corpus
 from offerlens.llm.array_files import is_mounted
 from offerlens.llm.arrays import hash_columns, ranges, sums
 from offerlens.llm.hash_arrays import HashTable, MappedTable
-from offerlens.llm.ngram_counts import RECORDS_PER_BUCKET, Counts
+from offerlens.llm.ngram_counts import RECORDS_PER_BUCKET, Counts, write_table
 from offerlens.llm.parcels import Buckets
 from offerlens.llm.tasks import Columns, releasing_shuffles, row_function
 from offerlens.llm.text import Texts
@@ -46,28 +46,32 @@ class Level:
     """The n-grams of one length.
 
     Attributes:
-        counts: Each n-gram's count.
+        table: Each n-gram's count. Below the highest order, four figures on it as a history
+            follow: the total count of its continuations, and how many have each discount.
         discounts: What is taken from a count of 1, of 2, and of 3 or more.
-        histories: For each history, its n-grams' total count and how many of them have each of
-            the three discounts. Single tokens have no table, as their one history is empty.
-        overall: The same four figures over all n-grams.
     """
 
-    counts: HashTable
+    table: HashTable
     discounts: tuple[float, float, float]
-    histories: HashTable | None
-    overall: tuple[int, int, int, int]
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A stored model: the folder of its arrays, its tables from short to long, and its totals."""
+    """A stored model.
+
+    Attributes:
+        arrays: How the paths of its two folders of arrays begin.
+        vocabulary: Each token's count. Its number in this table is its id.
+        levels: The n-grams, from short to long.
+        overall: The four figures of the empty history.
+    """
 
     arrays: str
     vocabulary: HashTable
-    levels: tuple[Level, ...]
     n_tokens: int
     n_types: int
+    levels: tuple[Level, ...] = ()
+    overall: tuple[int, ...] = ()
 
     @classmethod
     def fit(cls, docs: DataFrame, folder: str, order: int = 3) -> "KneserNey":
@@ -82,12 +86,12 @@ class KneserNey:
         texts = corpus.on_all_cores(docs.select(corpus.text_column()))
         with releasing_shuffles(spark), Workspace(spark, "n-grams") as workspace:
             words = Counts.of(texts, _token_counts, 1, Buckets(n_tasks(spark)), workspace)
-            vocabulary = words.write(f"{arrays}-words", "words", 1, exact=True)
-            model = cls(arrays, vocabulary, (), words.total, words.n_distinct)
+            vocabulary = write_table([words], f"{arrays}-words", "words", exact=True)
+            model = cls(arrays, vocabulary, words.total, words.n_distinct)
             _distribute(spark, f"{arrays}-words")
             buckets = Buckets.holding(spark, words.total, RECORDS_PER_BUCKET)
             ngrams = Counts.of(texts, partial(_ngrams, model, order), order, buckets, workspace)
-            model = replace(model, levels=_write_levels(ngrams, f"{arrays}-levels"))
+            model = _with_levels(model, ngrams)
         description = json.dumps(asdict(model)).encode()
         filesystem.write_bytes(spark, filesystem.join(folder, "model.json"), description)
         return model
@@ -117,7 +121,7 @@ class KneserNey:
         spark = docs.sparkSession
         for part in ("words", "levels"):
             _distribute(spark, f"{self.arrays}-{part}")
-        scores = row_function(spark, _Scorer(self), _SCORES, _SCORING_BATCH_BYTES)
+        scores = row_function(spark, partial(_score, self), _SCORES, _SCORING_BATCH_BYTES)
         return corpus.with_fields(corpus.on_all_cores(docs), scores(corpus.text_column()))
 
 
@@ -133,20 +137,18 @@ def estimate_discounts(spectrum: tuple[int, ...]) -> tuple[float, float, float]:
     return discounts if min(discounts) > 0 else _PLAIN_DISCOUNTS
 
 
-def _write_levels(ngrams: Counts, folder: str) -> tuple[Level, ...]:
-    """Write this level and all lower ones, holding few intermediate tables at a time."""
-    spark = ngrams.parcels.sparkSession
-    lower, histories = (), None
+def _with_levels(model: KneserNey, ngrams: Counts, *as_histories: Counts) -> KneserNey:
+    """Write the level of these n-grams and all lower ones, the lowest first."""
     if ngrams.width > 1:
-        with Workspace(spark, "endings") as workspace:
-            lower = _write_levels(ngrams.shortened(_endings, workspace), folder)
-        with Workspace(spark, "histories") as workspace:
-            totals = ngrams.shortened(_histories, workspace)
-            histories = totals.write(folder, f"histories{ngrams.width}", 4)
-    once, twice, *_ = ngrams.spectrum
-    overall = ngrams.total, once, twice, ngrams.n_distinct - once - twice
-    counts = ngrams.write(folder, f"counts{ngrams.width}", 1)
-    return *lower, Level(counts, estimate_discounts(ngrams.spectrum), histories, overall)
+        with Workspace(ngrams.parcels.sparkSession, "n-grams") as workspace:
+            histories = ngrams.shortened(_histories, 4, workspace)
+            model = _with_levels(model, ngrams.shortened(_endings, 1, workspace), histories)
+    else:
+        once, twice, *_ = ngrams.spectrum
+        often = ngrams.n_distinct - once - twice
+        model = replace(model, overall=(ngrams.total, once, twice, often))
+    table = write_table([ngrams, *as_histories], f"{model.arrays}-levels", f"order{ngrams.width}")
+    return replace(model, levels=(*model.levels, Level(table, estimate_discounts(ngrams.spectrum))))
 
 
 def _endings(ngrams: np.ndarray) -> np.ndarray:
@@ -164,11 +166,18 @@ def _distribute(spark: SparkSession, folder: str) -> None:
         spark.sparkContext.addFile(folder, recursive=True)
 
 
+@lru_cache(maxsize=1)
+def _mapped_tables(arrays: str) -> dict[str, MappedTable]:
+    """A worker keeps the files of its latest model mapped from task to task."""
+    return {}
+
+
 def _open(model: KneserNey, part: str, table: HashTable) -> MappedTable:
-    folder = f"{model.arrays}-{part}"
-    return MappedTable(
-        folder if is_mounted(folder) else SparkFiles.get(os.path.basename(folder)), table
-    )
+    tables, folder = _mapped_tables(model.arrays), f"{model.arrays}-{part}"
+    if table.name not in tables:
+        local = folder if is_mounted(folder) else SparkFiles.get(os.path.basename(folder))
+        tables[table.name] = MappedTable(local, table)
+    return tables[table.name]
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,52 +206,47 @@ def _ngrams(
     vocabulary = _open(model, "words", model.vocabulary)
     for batch in batches:
         distinct, codes, offsets = _tokens(batch[0])
-        ids = (vocabulary.look_up(hash_columns([distinct]))[0] + _FIRST_KNOWN)[codes]
+        ids = (vocabulary.numbers(hash_columns([distinct])) + _FIRST_KNOWN)[codes]
         yield np.stack([*_with_histories(ids, offsets, order), np.ones_like(ids)])
 
 
-class _Scorer:
-    """Scores batches of texts, keeping the model's files mapped for the length of a task."""
-
-    def __init__(self, model: KneserNey) -> None:
-        self._model, self._tables = model, {}
+def _score(model: KneserNey, column: pa.Array) -> Columns:
+    distinct, codes, offsets = _tokens(column)
+    vocabulary, words = _open(model, "words", model.vocabulary), hash_columns([distinct])
+    ids = vocabulary.numbers(words) + _FIRST_KNOWN
+    (counts,), choices = vocabulary.look_up(words)
+    base = np.log10((counts + 1) / (model.n_tokens + model.n_types + 1))[choices]
+    scores = sums(np.log10(_chances(model, ids, codes, offsets)), offsets, float)
+    n_tokens, n_known = np.diff(offsets), sums((ids != _UNKNOWN)[codes], offsets)
+    return n_tokens, n_known, sums(base[codes], offsets, float), scores, 10 ** (-scores / n_tokens)
 
-    def __call__(self, column: pa.Array) -> Columns:
-        model = self._model
-        distinct, codes, offsets = _tokens(column)
-        numbers, (counts,) = self._look_up("words", model.vocabulary, [distinct])
-        base = np.log10((counts + 1) / (model.n_tokens + model.n_types + 1))
-        ngrams = _with_histories((numbers + _FIRST_KNOWN)[codes], offsets, len(model.levels))
 
-        single, *longer = model.levels
-        _, (followed,) = self._look_up("levels", single.counts, [numbers + _FIRST_KNOWN])
-        even = np.full(len(distinct), 1 / (model.n_types + 1))
-        chances = _interpolate(single, followed, np.array(single.overall)[:, None], even)[codes]
-        seen = np.arange(len(codes))
-        for width, level in enumerate(longer, start=2):
-            # A history can only have been seen if its shorter form was.
-            _, figures = self._look_up("levels", level.histories, [x[seen] for x in ngrams[-width:-1]])
-            seen, figures = seen[figures[0] > 0], figures.compress(figures[0] > 0, axis=1)
-            _, (count,) = self._look_up("levels", level.counts, [x[seen] for x in ngrams[-width:]])
-            chances[seen] = _interpolate(level, count, figures, chances[seen])
-
-        n_tokens, scores = np.diff(offsets), sums(np.log10(chances), offsets, float)
-        n_known = sums(ngrams[-1] != _UNKNOWN, offsets)
-        return n_tokens, n_known, sums(base[codes], offsets, float), scores, 10 ** (-scores / n_tokens)
-
-    def _look_up(self, part: str, table: HashTable, ids: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        if id(table) not in self._tables:
-            self._tables[id(table)] = _open(self._model, part, table)
-        return self._tables[id(table)].look_up(hash_columns(ids))
-
-
-def _interpolate(
-    level: Level, counts: np.ndarray, figures: np.ndarray, lower: np.ndarray
+def _chances(
+    model: KneserNey, ids: np.ndarray, codes: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
-    """The discounted share of each count, plus the freed share dealt as by the lower order."""
+    """The probability of each token, whose id is ``ids[code]``, from the shortest n-gram up.
+
+    The n-gram that ends in one token is the history of the next, so a level takes one lookup.
+    """
+    ngrams = _with_histories(ids[codes], offsets, len(model.levels))
+    chances = 1 / (model.n_types + 1)
+    figures, histories = np.array(model.overall)[:, None], 0
+    for width, level in enumerate(model.levels, start=1):
+        asked = hash_columns(ngrams[-width:] if width > 1 else [ids])
+        opening = hash_columns(np.full((width, 1), _START))
+        values, choices = _open(model, "levels", level.table).look_up(np.append(asked, opening))
+        own = choices[:-1] if width > 1 else choices[codes]
+        kept = values[0] - np.array([0, *level.discounts])[np.minimum(values[0], 3)]
+        own_weight, lower_weight = _weights(level, figures)
+        chances = kept[own] * own_weight[histories] + chances * lower_weight[histories]
+        figures, histories = values[1:], np.roll(own, 1)
+        histories[offsets[:-1]] = choices[-1]
+    return chances
+
+
+def _weights(level: Level, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per history, the weight of a discounted count and that of the lower order's probability."""
     total, *n_discounted = figures
-    if not total.all():
-        return lower
+    own = 1 / np.maximum(total, 1)
     freed = sum(discount * n for discount, n in zip(level.discounts, n_discounted))
-    kept = counts - np.array([0, *level.discounts])[np.minimum(counts, 3)]
-    return (kept + freed * lower) / total
+    return own, np.where(total > 0, freed * own, 1)

@@ -5,11 +5,12 @@ shuffled, and they are dealt by a hash of the whole tuple. So neither a frequent
 that precedes very many others gathers in one task.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class Counts:
         width: Ids per tuple.
         total: The sum of the first count.
         spectrum: How many tuples have a first count of 1, 2, 3 and 4.
+        n_counts: Counts per tuple.
     """
 
     parcels: DataFrame
@@ -43,6 +45,7 @@ class Counts:
     n_distinct: int
     total: int
     spectrum: tuple[int, ...]
+    n_counts: int = 1
 
     @classmethod
     def of(
@@ -52,22 +55,34 @@ class Counts:
         sent = map_partitions(rows, partial(_send, source, width, buckets), PARCELS)
         stored = workspace.store(buckets.gather(sent, partial(_total, width), _COUNTED), LARGE_ROWS)
         figures = ["n_distinct", "total", *(F.element_at("spectrum", n) for n in _SPECTRUM)]
-        n_distinct, total, *spectrum = stored.agg(*(F.zeroifnull(F.sum(x)) for x in figures)).first()
+        summed = stored.agg(*(F.zeroifnull(F.sum(figure)) for figure in figures))
+        n_distinct, total, *spectrum = summed.first()
         parcels = stored.select("bucket", "parcel")
         return cls(parcels, buckets, width, n_distinct, total, tuple(spectrum))
 
     def shortened(
-        self, derive: Callable[[np.ndarray], np.ndarray], workspace: Workspace
+        self, derive: Callable[[np.ndarray], np.ndarray], n_counts: int, workspace: Workspace
     ) -> "Counts":
-        """Sum the records, with one id less, that ``derive`` makes of these."""
+        """Sum the records, with one id less and ``n_counts``, that ``derive`` makes of these."""
         buckets = Buckets.holding(self.parcels.sparkSession, self.n_distinct, RECORDS_PER_BUCKET)
-        return Counts.of(self.parcels, partial(_derive, derive), self.width - 1, buckets, workspace)
+        source = partial(_derive, derive)
+        counts = Counts.of(self.parcels, source, self.width - 1, buckets, workspace)
+        return replace(counts, n_counts=n_counts)
 
-    def write(self, folder: str, stem: str, n_fields: int, exact: bool = False) -> HashTable:
-        """Write the counts as sorted arrays under the ``hash_columns`` of their tuples."""
-        write = partial(_write, folder, stem, self.width, exact)
-        files = map_partitions(self.parcels, write, "bucket bigint, file string")
-        return HashTable(self.buckets.count, n_fields, dict(files.collect()))
+
+def write_table(
+    sources: Sequence[Counts], folder: str, name: str, exact: bool = False
+) -> HashTable:
+    """Write counts side by side as sorted arrays, under the ``hash_columns`` of their tuples.
+
+    The sources have the same width and buckets. A tuple that one of them lacks counts 0 there.
+    """
+    numbered = (one.parcels.toDF("bucket", f"parcel{n}") for n, one in enumerate(sources))
+    rows = reduce(lambda left, right: left.join(right, "bucket", "full"), numbered)
+    n_counts = [one.n_counts for one in sources]
+    write = partial(_write, folder, name, sources[0].width, n_counts, exact)
+    files = map_partitions(rows, write, "bucket bigint, file string").collect()
+    return HashTable(name, sources[0].buckets.count, sum(n_counts), dict(files))
 
 
 def sum_by_tuple(records: np.ndarray, width: int) -> np.ndarray:
@@ -101,18 +116,26 @@ def _total(width: int, bucket: int, parts: Iterator[np.ndarray]) -> Iterator[Col
     yield [bucket], [pack(so_far[0])], [len(counts)], [int(counts.sum())], [spectrum]
 
 
-def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        yield from ((row["bucket"], unpack(row["parcel"])) for row in batch.to_pylist())
-
-
 def _derive(derive: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (derive(records) for _, records in _stored(batches))
+    return (derive(unpack(parcel)) for batch in batches for parcel in batch["parcel"].to_pylist())
 
 
 def _write(
-    folder: str, stem: str, width: int, exact: bool, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    name: str,
+    width: int,
+    n_counts: list[int],
+    exact: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
-    for bucket, records in _stored(batches):
-        hashes = hash_columns(records[:width])
-        yield [bucket], [write_shard(folder, f"{stem}-{bucket}", hashes, records[width:], exact)]
+    for bucket, *parcels in (row.values() for batch in batches for row in batch.to_pylist()):
+        sources = [
+            unpack(parcel) if parcel else np.empty((width + n, 0), np.int64)
+            for parcel, n in zip(parcels, n_counts)
+        ]
+        places, hashes = pd.factorize(np.concatenate([hash_columns(x[:width]) for x in sources]))
+        own_places = np.split(places, np.cumsum([records.shape[1] for records in sources]))
+        values = [np.zeros((n, len(hashes)), np.int64) for n in n_counts]
+        for filled, records, own in zip(values, sources, own_places):
+            filled[:, own] = records[width:]
+        yield [bucket], [write_shard(folder, f"{name}-{bucket}", hashes, np.vstack(values), exact)]
