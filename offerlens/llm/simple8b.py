@@ -15,6 +15,7 @@ from offerlens.llm.arrays import offsets_of, positions_by_value
 # Slots per word and bits per slot, by selector. The slots without bits stand for runs of id 0.
 SLOTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+_BLOCKS_AT_ONCE = 32
 
 
 class Packed(NamedTuple):
@@ -35,7 +36,8 @@ def encode(ids: np.ndarray, block_size: int = 1024, escape_bits: int = 15) -> Pa
     codes = ids.astype(np.min_scalar_type(2**escape_bits)) + 1
     codes[escaped] = 0
     id_offsets = np.append(np.arange(0, len(ids), block_size), len(ids))
-    selectors = _densest_selectors(codes, block_size)
+    stretches = np.split(codes, id_offsets[_BLOCKS_AT_ONCE:-1:_BLOCKS_AT_ONCE])
+    selectors = np.concatenate([_densest_selectors(part, block_size) for part in stretches])
 
     is_first = np.zeros(len(ids), bool)
     cursors, ends = id_offsets[:-1], id_offsets[1:]

@@ -34,6 +34,7 @@ _BATCH_BYTES = 2**22
 _IDS_AT_ONCE = 2**19
 _REMEMBERED_BYTES = 2**23
 _WORDS_AT_ONCE = 1024
+_UNUSUAL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 def write_token_files(
@@ -80,8 +81,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 class WordCachingEncoder:
     """Gives a tokenizer's own ids while showing it each distinct word only once.
 
-    A byte-level tokenizer with the standard split never joins a printable ASCII character to the
-    white space after it, and never looks back, so texts can be cut at those places. The ids of the
+    A byte-level tokenizer with the standard split never joins a word to the white space, comma or
+    full stop after it, and never looks back, so texts can be cut at those places. The ids of the
     first 8 MiB of words are remembered. Any other tokenizer gets whole texts.
     """
 
@@ -102,11 +103,7 @@ class WordCachingEncoder:
             encoded = [self._ids_of(text, False) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         content, text_offsets = from_binary(texts)
-        is_printable = (content > 0x20) & (content < 0x7F)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = is_printable[:-1] & ((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(content, text_offsets)
         words = as_binary(content, cuts).dictionary_encode()
         ids, offsets, entries = self._look_up(words.dictionary)
         codes = words.indices.to_numpy()
@@ -129,7 +126,8 @@ class WordCachingEncoder:
         ids = np.concatenate([self._ids, new_ids])
         offsets = np.concatenate([self._offsets, len(self._ids) + ends])
         if self._words.nbytes - 8 * len(self._words) < _REMEMBERED_BYTES:
-            self._words, self._ids, self._offsets = pa.concat_arrays([self._words, new]), ids, offsets
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids, self._offsets = ids, offsets
         return ids, offsets, entries
 
     def _ids_of(self, text: str | list[str], is_split: bool) -> np.ndarray:
@@ -139,6 +137,19 @@ class WordCachingEncoder:
         return np.array(encoding.ids, np.int32)
 
 
+def _word_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 texts at which the standard split is certain to start a new piece."""
+    before, after = content[1:-1], content[2:]
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    # No character of two bytes from U+00C0 on is white space.
+    is_visible = (before > 0x20) & (before < 0x7F) | (content[:-2] >= 0xC3) & (content[:-2] < 0xE0)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[2:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[2:-1] |= is_letter & ((after == ord(",")) | (after == ord(".")))
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _has_standard_split(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
@@ -147,12 +158,9 @@ def _has_standard_split(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not any(
-            model.get(option)
-            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
-        )
+        and not any(map(model.get, _UNUSUAL_OPTIONS))
         and all(
-            all("!" <= character <= "~" for character in token["content"])
+            all("!" <= sign <= "~" and sign not in ",." for sign in token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
@@ -169,7 +177,11 @@ def _shard_folder(spark: SparkSession, folder: str) -> str:
 
 
 def _write_shards(
-    folder: str, tokenizer: Broadcast, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    tokenizer: Broadcast,
+    end_id: int,
+    shard_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     encoder, parts = _encoder(tokenizer.value), []
     for batch in batches:
