@@ -63,7 +63,7 @@ class MinHash:
     n_bands: int = 32
     band_size: int = 5
     seed: int = 42
-    block_size: int = 2048
+    block_size: int = 512
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
