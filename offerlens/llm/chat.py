@@ -18,6 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.operators.skew import lookup
+
+TURNS_PER_PART = 256
 _PART = ["conv_id", "part"]
 _MESSAGE = [*_PART, "turn", "message_id"]
 _RESETS = ("message", "edit", "regenerate", "delete")
@@ -57,7 +60,7 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final ``role`` and ``text`` of each ``conv_id``, ``part``, ``turn`` and ``message_id``.
 
     An event that was delivered twice counts once, and one of an unknown or null kind is ignored.
@@ -65,7 +68,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     ``seq`` is first. A null text or role is empty. A null id or turn is a value like any other,
     and that turn comes last. Other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART))
+    part = _part_of_turn(turns_per_part)
     is_reset = F.col("kind").isin(*_RESETS)
     order = F.struct("seq", (~is_reset).alias("is_delta"), "kind", "text", "role")
     in_order = Window.partitionBy(*_MESSAGE).orderBy(order)
@@ -141,31 +144,48 @@ def masked_text(formatted: Column, loss_spans: Column, template: Template = Temp
     return F.array_join(F.transform(loss_spans, content), "")
 
 
-def conversation_digests(parts: DataFrame, template: Template = Template()) -> DataFrame:
+def conversation_digests(
+    parts: DataFrame, template: Template = Template(), split: DataFrame | None = None
+) -> DataFrame:
     """Read rendered parts back, and give each conversation's sizes and SHA-256 digests.
 
     ``turns_sha256`` covers each turn's role and text, with a line feed after either, and
     ``loss_sha256`` the masked text. A digest cannot be computed in pieces, so this audit, unlike
-    folding and rendering, holds the text of a whole conversation in one row.
+    folding and rendering, gathers a conversation's text in one row. Given the
+    :func:`split_conversations`, it does that only for them.
     """
-    formatted = F.col("formatted")
+    formatted, line_feed = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
     read = parts.select(
         *_PART,
         parse_turns(formatted, template).alias("turns"),
         masked_text(formatted, F.col("loss_spans"), template).alias("loss"),
         F.length(formatted).alias("n_chars"),
-    )
-    line_feed = F.lit("\n")
-    lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
+    ).withColumn("lines", F.array_join(lines, ""))
+    is_whole = F.lit(False)
+    if split is not None:
+        read = lookup(read, split, ["conv_id"])
+        is_whole = F.col("conv_id").isNotNull() & F.col("n_parts").isNull()
 
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))["text"]
-        return F.sha2(F.array_join(in_order, ""), 256)
+    def digest(text: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", text))))[text]
+        at_once = F.collect_list(F.when(is_whole, F.sha2(text, 256)))
+        return F.coalesce(F.get(at_once, 0), F.sha2(F.array_join(pieces, ""), 256))
 
     return read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        digest("lines").alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
+        digest("loss").alias("loss_sha256"),
         F.sum("n_chars").alias("formatted_chars"),
     )
+
+
+def split_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Each ``conv_id`` whose values of ``turn`` fall into several parts, with ``n_parts``."""
+    n_parts = F.count_distinct(_part_of_turn(turns_per_part)).alias("n_parts")
+    return turns.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1)
+
+
+def _part_of_turn(turns_per_part: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART))

@@ -38,7 +38,9 @@ def events():
         kind = draw.choice(["delta"] * 6 + ["message", "edit", "regenerate", "delete"])
         role = draw.choice(["user", "assistant", "assistant", None, "<|eot_id|>"])
         text = draw.choice([None, "".join(draw.choices([*TRICKY, "word "], k=3)), "long " * 500])
-        log.append((draw.choice([0, 0, seq % 9]), draw.randrange(-3, 60), 1, seq, kind, role, text))
+        conv_id = draw.choice([0, 0, seq % 9])
+        turn = draw.randrange(8) if conv_id % 2 else draw.randrange(-3, 60)
+        log.append((conv_id, turn, 1, seq, kind, role, text))
     return draw.sample(log + log[:300], 3300)
 
 
@@ -60,7 +62,11 @@ def test_rendered_parts_read_back_as_the_replayed_conversations(spark, events, t
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), digest(whole), len(loss), digest(loss)))
-    assert_same_rows(chat.conversation_digests(parts, template).drop("formatted_chars"), expected)
+    split = chat.split_conversations(frame(spark, events, EVENTS), turns_per_part=8)
+    assert 0 < split.count() < 9
+    for known in (None, split):
+        digests = chat.conversation_digests(parts, template, known)
+        assert_same_rows(digests.drop("formatted_chars"), expected)
 
 
 def test_nulls_ties_and_unknown_kinds(spark):
