@@ -123,7 +123,7 @@ class TrainingSet:
         return cls(encoder, _laid_out(encoded, n_fits=1))
 
     def shared_by(self, n_fits: int) -> "TrainingSet":
-        """The rows laid out for fits that run side by side, and together use all the partitions."""
+        """The rows laid out for fits that run side by side. Each gets its share, two at least."""
         return replace(self, rows=_laid_out(self.rows, n_fits))
 
     def where(self, condition: Column) -> "TrainingSet":
@@ -168,5 +168,6 @@ def _encoder(features: Sequence[str], levels: Mapping[str, str]) -> Pipeline:
 def _laid_out(rows: DataFrame, n_fits: int) -> DataFrame:
     spark = rows.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    n_partitions = -(-int(spark.conf.get(FIT_PARTITIONS_SETTING, str(n_cores))) // n_fits)
+    n_in_all = int(spark.conf.get(FIT_PARTITIONS_SETTING, str(n_cores)))
+    n_partitions = max(n_in_all // n_fits, 2)
     return checkpoint(rows.repartition(n_partitions, _PLACE).sortWithinPartitions(_PLACE, VECTOR))
