@@ -7,8 +7,9 @@ import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_MIX_FIRST = 0xBF58476D1CE4E5B9
+_MIX_SECOND = 0x94D049BB133111EB
+_ALL_BITS = 2**64 - 1
 _CACHED_VALUES = 2**14
 
 
@@ -17,6 +18,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return _scramble(values.view(np.uint64).copy())
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` of a single integer's lowest 64 bits, at a fraction of the cost of an array."""
+    bits = value & _ALL_BITS
+    bits = (bits ^ bits >> 30) * _MIX_FIRST & _ALL_BITS
+    bits = (bits ^ bits >> 27) * _MIX_SECOND & _ALL_BITS
+    return bits ^ bits >> 31
+
+
 def hash_columns(columns) -> np.ndarray:
     """One 64-bit hash for each position of equally long 64-bit columns."""
     hashed = np.full(columns[0].shape, GOLDEN)

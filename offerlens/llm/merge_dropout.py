@@ -16,7 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from offerlens.llm.arrays import GOLDEN, from_binary, mix, offsets_of, positions_by_value, ranges
+from offerlens.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    mix,
+    mix_one,
+    offsets_of,
+    positions_by_value,
+    ranges,
+)
 
 _SPACE_MARK = "▁"
 # Segments are padded to the next of these widths. Longer ones get a heap of their own.
@@ -80,7 +88,7 @@ class PieceModel:
         first_pieces = self._pair_pieces[found]
         for kind, chosen in positions_by_value(np.searchsorted(_WIDTHS, lengths)):
             if kind == len(_WIDTHS):
-                for start, length in zip(starts[chosen], lengths[chosen]):
+                for start, length in zip(starts[chosen].tolist(), lengths[chosen].tolist()):
                     self._merge_one(symbols[start : start + length], start, draws)
             elif kind:
                 self._merge_many(symbols, first_pieces, starts[chosen], lengths[chosen], draws)
@@ -161,7 +169,7 @@ class PieceModel:
             _, left, right, pair = heapq.heappop(agenda)
             piece = self._merges[pair]
             is_stale = pair != (symbols[left], symbols[right])
-            if is_stale or draws.skips(np.array([start + left]), np.array([piece]))[0]:
+            if is_stale or draws.skips_one(start + left, piece):
                 continue
             end = right + spans[right]
             symbols[left], symbols[right] = piece, _MERGED_AWAY
@@ -193,3 +201,6 @@ class _Draws:
 
     def skips(self, characters: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return mix(self._keys[characters] + pieces.astype(np.uint64) * GOLDEN) >> 32 < self._limit
+
+    def skips_one(self, character: int, piece: int) -> bool:
+        return mix_one(self._keys.item(character) + piece * int(GOLDEN)) >> 32 < self._limit
