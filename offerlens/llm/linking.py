@@ -3,9 +3,9 @@
 The links that come out connect exactly what all similar pairs would, but a task returns fewer links
 than it got documents, and does not compare documents that it has already connected.
 
-A group that is too large for one task is first compared with one of its members, row by row. Those
-that match are connected and need not meet each other. The others meet them in bounded cells, and
-then form a smaller group. A flood of near copies thus costs work in proportion to its size.
+A group that is too large for one task is first compared with its most typical member, row by row.
+Those that match are connected and need not meet each other. The others meet them in bounded cells,
+and then form a smaller group. A flood of near copies thus costs work in proportion to its size.
 """
 
 from collections.abc import Callable
@@ -25,27 +25,33 @@ from offerlens.sources.scratch import Workspace
 # Given payloads, a test of one of them against several others, all named by position.
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+_LINKS = "a bigint, b bigint"
 _PIVOT_ROUNDS = 3
 _MEMBER_BYTES = 2048
 
 
+def link_small_groups(members: DataFrame, comparison: Comparison) -> DataFrame:
+    """Like :func:`link_groups`, for groups that are known to fit one task."""
+    return map_groups(_whole_groups(members), ["group"], partial(_link_cells, comparison), _LINKS)
+
+
 def link_groups(
     members: DataFrame, comparison: Comparison, block_size: int, workspace: Workspace
 ) -> DataFrame:
     """Links ``a``, ``b`` between the ids of a stored table of ``group``, ``doc_id``, ``payload``.
 
     A task holds about two blocks at most. A block has ``block_size`` members, or fewer in
-    proportion if their payloads exceed 2 KiB.
+    proportion if their payloads exceed 2 KiB. A member's ``typicality`` says how likely it is to
+    match many others, which changes only the amount of work.
     """
     weight = F.greatest(F.octet_length("payload") / _MEMBER_BYTES, F.lit(1.0))
     matches_pivot = row_function(
         members.sparkSession, partial(_match_pivots, comparison), "matches boolean"
     )
+    pivot_id = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("pivot_id")
     cells, links = [], []
     for _ in range(_PIVOT_ROUNDS):
-        totals = members.groupBy("group").agg(
-            F.sum(weight).alias("weight"), F.min("doc_id").alias("pivot_id")
-        )
+        totals = members.groupBy("group").agg(F.sum(weight).alias("weight"), pivot_id)
         large = totals.where(F.col("weight") > block_size).drop("weight")
         if not large.count():
             cells.append(_whole_groups(members))
@@ -60,7 +66,7 @@ def link_groups(
         tested = workspace.store(paired.withColumn("is_left", is_left).drop("pivot"))
         links.append(tested.where(~F.col("is_left")).select("doc_id", "pivot_id"))
         cells.append(_sided(in_cells(tested, "group", weight, block_size, workspace)))
-        members = tested.where("is_left").select("group", "doc_id", "payload")
+        members = tested.where("is_left").select("group", "doc_id", "payload", "typicality")
     else:
         twice = members.withColumn("is_left", F.explode(F.array(F.lit(True), F.lit(False))))
         grid = in_cells(twice, "group", weight, block_size, workspace)
@@ -70,7 +76,7 @@ def link_groups(
         reduce(DataFrame.unionByName, numbered),
         ["group", "round", *CELL],
         partial(_link_cells, comparison),
-        "a bigint, b bigint",
+        _LINKS,
     )
     return reduce(DataFrame.union, links, found)
 

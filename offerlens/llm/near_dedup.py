@@ -3,9 +3,10 @@
 1. Each document gets a signature: the minima of many universal hash functions over its shingles.
    Documents with equal sets go on as one.
 2. Documents that agree in a whole band of the signature share a bucket, where their signatures are
-   compared. The components of these links are the clusters of candidates.
-3. Only the candidates' texts are read again. Within each cluster their sets are compared exactly,
-   and the components of those links are the result.
+   compared. A crowded bucket is linked as a whole. The components of these links are the clusters
+   of candidates.
+3. Only the candidates' texts are read again, and :mod:`crowds` splits the crowded clusters. Within
+   each cluster the sets are compared exactly, and the components of those links are the result.
 """
 
 import math
@@ -32,7 +33,8 @@ from offerlens.llm.arrays import (
     sums,
 )
 from offerlens.llm.components import connected_components
-from offerlens.llm.linking import link_groups
+from offerlens.llm.crowds import split_crowds
+from offerlens.llm.linking import link_groups, link_small_groups
 from offerlens.llm.tasks import Columns, map_batches, releasing_shuffles
 from offerlens.llm.text import Texts, window_hashes
 from offerlens.operators.skew import lookup
@@ -74,6 +76,11 @@ class MinHash:
         """The length of a signature."""
         return self.n_bands * self.band_size
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def find_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, its ``component_id`` and whether it is ``kept``.
@@ -114,9 +121,11 @@ def _components(texts: DataFrame, settings: MinHash) -> DataFrame:
             partial(_with_sets, settings),
             "group bigint, doc_id bigint, payload binary",
         )
-        confirmed = link_groups(
-            workspace.store(sets), partial(_compare_sets, settings), settings.block_size, workspace
+        sets = split_crowds(
+            workspace.store(sets), settings.exact_threshold, settings.block_size, workspace
         )
+        compare = partial(_compare_sets, settings.exact_threshold)
+        confirmed = link_groups(sets, compare, settings.block_size, workspace)
         roots = connected_components(confirmed, workspace).withColumnRenamed("doc_id", "original")
         members = marked.select(
             "doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("original")
@@ -132,7 +141,7 @@ def _components(texts: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _candidate_clusters(signed: DataFrame, settings: MinHash, workspace: Workspace) -> DataFrame:
-    """The ``group`` of each ``doc_id`` whose signature resembles another's in a bucket."""
+    """The ``group`` of each ``doc_id`` that meets a similar signature or a crowd in a bucket."""
     banded = signed.select("doc_id", F.explode("bands").alias("group"))
     buckets = banded.groupBy("group").agg(
         F.count("*").alias("size"),
@@ -144,16 +153,14 @@ def _candidate_clusters(signed: DataFrame, settings: MinHash, workspace: Workspa
         buckets.where(F.col("size") > 1)
         .groupBy("size", "first", "membership")
         .agg(F.min("group").alias("group"))
-        .select("group", "size")
-    )
-    places = lookup(banded, workspace.store(shared), ["group"]).dropna(subset="size")
-    members = places.join(signed.select("doc_id", F.col("signature").alias("payload")), "doc_id")
-    links = link_groups(
-        workspace.store(members.drop("size")),
-        partial(_compare_signatures, settings),
-        settings.block_size,
-        workspace,
+        .select("group", "first", (F.col("size") > settings.block_size).alias("is_crowded"))
     )
+    places = lookup(banded, workspace.store(shared), ["group"]).dropna(subset="first")
+    places = workspace.store(places)
+    signatures = signed.select("doc_id", F.col("signature").alias("payload"))
+    members = places.where(~F.col("is_crowded")).join(signatures, "doc_id")
+    links = link_small_groups(members, partial(_compare_signatures, settings))
+    links = links.union(places.where("is_crowded").select("doc_id", "first"))
     clusters = connected_components(links, workspace).withColumnRenamed("component_id", "group")
     founders = clusters.select("group").distinct().select(F.col("group").alias("doc_id"), "group")
     return workspace.store(clusters.unionByName(founders))
@@ -214,12 +221,11 @@ def _compare_signatures(settings: MinHash, payloads: pa.Array):
     return similar
 
 
-def _compare_sets(settings: MinHash, payloads: pa.Array):
+def _compare_sets(least: Fraction, payloads: pa.Array):
     """Pass the pairs whose Jaccard similarity reaches the threshold, in whole numbers."""
     shingles, offsets = from_binary(payloads, np.uint64)
     codes, distinct = pd.factorize(shingles)
     sizes = np.diff(offsets)
-    least = Fraction(settings.threshold).limit_denominator(10_000)
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         is_own = np.zeros(len(distinct), bool)
