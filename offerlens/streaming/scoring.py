@@ -1,6 +1,6 @@
 """Predicting spend for each offer at the moment it is received."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.modeling.model import Model
@@ -12,12 +12,28 @@ from offerlens.schema import OFFER_ATTRIBUTES, TIME
 from offerlens.sources.scratch import Workspace, store
 from offerlens.streaming.job import StreamJob
 
+_N_BUCKETS = 4096
+_BUCKET = "_bucket"
+
+
+class ProfileStore:
+    """Profiles stored in order of a hash bucket, so that Parquet can skip those not asked for."""
+
+    def __init__(self, profiles: DataFrame) -> None:
+        self._rows = store(profiles.withColumn(_BUCKET, _bucket()).orderBy(_BUCKET), "profiles")
+
+    def of(self, events: DataFrame) -> DataFrame:
+        """The profiles of the accounts in a stored table. Only their buckets are read."""
+        touched = ", ".join(str(n) for (n,) in events.select(_bucket()).distinct().collect())
+        candidates = self._rows.where(f"{_BUCKET} IN ({touched or 'NULL'})").drop(_BUCKET)
+        accounts = events.groupBy("account_id").count()
+        return lookup(candidates, accounts, ["account_id"]).dropna(subset="count").drop("count")
+
 
 class ReceiptScoring(StreamJob):
     """Appends a prediction to ``table`` for every receipt of a known offer, from a stored model.
 
-    The profiles are computed once per start of the job and stored. A batch picks those of its own
-    accounts as it reads them, and shuffles no others.
+    The profiles are computed once per start of the job, and kept in a :class:`ProfileStore`.
     """
 
     def __init__(
@@ -31,7 +47,7 @@ class ReceiptScoring(StreamJob):
         super().__init__(spark, folder)
         self.model = Model.load(model_path)
         self.catalog = catalog
-        self.profiles = store(profiles, "profiles")
+        self.profiles = ProfileStore(profiles)
         self.table = self._append_table(
             "scores",
             "transaction_id bigint, account_id string, offer_id string, received_at double, "
@@ -44,8 +60,11 @@ class ReceiptScoring(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Workspace(self.spark, "batch") as workspace:
             arrived = workspace.store(rows)
-            accounts = arrived.groupBy("account_id").count()
-            needed = lookup(self.profiles, accounts, ["account_id"]).dropna(subset="count")
+            needed = self.profiles.of(arrived)
             with_customer = HotKeys.find(arrived, "account_id").join(arrived, needed, "left")
             described = self.catalog.join(with_customer, OFFER_ATTRIBUTES, "inner")
             self.table.append(batch, self.model.score(described))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("account_id"), F.lit(_N_BUCKETS)).cast("int")

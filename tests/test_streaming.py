@@ -22,7 +22,7 @@ from offerlens.sources.scratch import checkpoint
 from offerlens.sources.tables import CAMPAIGN_LOG, EVENT_LINES
 from offerlens.streaming.ingest import EventIngest
 from offerlens.streaming.lifecycle import LiveLabels, LiveLifecycle
-from offerlens.streaming.scoring import ReceiptScoring
+from offerlens.streaming.scoring import ProfileStore, ReceiptScoring
 from offerlens.streaming.totals import AccountActivity, DailyTotals
 from tests.helpers import assert_same_rows, frame, plan_of, run_sql
 
@@ -138,3 +138,14 @@ def test_receipts_are_scored_as_in_a_batch(run_with_a_stop, campaign, tmp_path):
     scores = run_with_a_stop(CAMPAIGN_LOG, ReceiptScoring, *arguments).table.read()
     receipts = campaign.with_features(campaign.matches).withColumn(TIME, F.col("received_at"))
     assert_same_rows(scores, model.score(receipts).select(*scores.columns))
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_profiles(spark):
+    rows = [(f"account {n}", n) for n in range(5000)]
+    profiles = ProfileStore(frame(spark, rows, "account_id string, age int"))
+    asked = [("account 7",), ("account 7",), ("account 4000",), ("stranger",), (None,)]
+    events = frame(spark, asked, "account_id string")
+    found = profiles.of(events)
+    assert "PushedFilters: [In(_bucket" in plan_of(found)
+    assert_same_rows(found, [rows[7], rows[4000]])
+    assert profiles.of(events.limit(0)).isEmpty()
