@@ -5,6 +5,10 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 rows give no rows, and a null text counts as an empty one.
 """
 
+import argparse
+import posixpath
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,10 @@ from offerlens.llm.line_dedup import drop_similar_lines
 from offerlens.llm.near_dedup import drop_near_duplicates
 from offerlens.llm.pieces import encode_pieces, tokenizer_file
 from offerlens.llm.queries import PIECE_MODEL, read_table
+from offerlens.session import start_session
 from offerlens.sources import filesystem
 from offerlens.sources.scratch import new_folder
-from offerlens.sources.stages import write_stage
+from offerlens.sources.stages import COMPLETE_MARKER, read_stage, write_stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +73,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is stored and read back by the next."""
-    folder = new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents in a new shared folder, and return the last result."""
+    *_, encoded = run_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return encoded
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Store each stage's result under ``folder`` for the next to read, and return them by name.
+
+    Run again on the same folder, it skips the stages that finished, so new input needs a new
+    folder. Each attempt at a stage writes a subfolder of its own, and none is ever deleted.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = write_stage(stage(spark, docs, sf_dir), filesystem.join(folder, name), replace=False)
-    return docs
+        markers = filesystem.matching(spark, filesystem.join(folder, name, "*", COMPLETE_MARKER))
+        if markers:
+            docs = read_stage(spark, posixpath.dirname(markers[0]))
+        else:
+            attempt = filesystem.join(folder, name, uuid4().hex)
+            docs = write_stage(stage(spark, docs, sf_dir), attempt, replace=False)
+        results[name] = docs
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn raw documents into token ids, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for every stage; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    for name, docs in run_stages(start_session(), options.data, options.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
