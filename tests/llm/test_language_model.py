@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from offerlens.llm import queries
+from offerlens.llm.array_files import is_mounted
 from offerlens.llm.language_model import KneserNey, estimate_discounts
 from offerlens.llm.ngram_counts import sum_by_tuple
 from tests.helpers import assert_same_rows
@@ -72,6 +73,18 @@ def test_scores_equal_those_of_the_textbook_model(spark, tmp_path, order):
     assert_same_rows(scored.drop("text", "perplexity"), expected)
 
 
+def test_a_model_in_a_store_that_only_hadoop_can_open_gives_the_same_scores(spark, tmp_path):
+    writer = Writer(18, n_distinct=300)
+    docs = documents(spark, writer.numbered([writer.prose(n) for n in range(40)]))
+    mounted = KneserNey.fit(docs, f"{tmp_path}/model", order=2)
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.store.link./models", tmp_path.as_uri())
+    remote = KneserNey.load(spark, "viewfs://store/models/model")
+    assert not is_mounted(remote.arrays)
+    for _ in range(2):
+        assert_same_rows(remote.score(docs), mounted.score(docs))
+
+
 def test_the_model_beats_single_tokens_on_held_out_documents(spark, data_dir):
     scores = queries.language_model_scores(spark, data_dir).toPandas()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 7 == 2 for n in scores.doc_id]

@@ -71,3 +71,34 @@ def test_stages_keep_the_columns_of_untidy_and_empty_tables(spark, data_dir, sta
     assert result.dtypes == docs.dtypes
     assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in staying])
     assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    calls = []
+
+    def keep_odd(spark, docs, sf_dir):
+        calls.append("keep_odd")
+        return docs.where("doc_id % 2 = 1")
+
+    def keep_none(spark, docs, sf_dir):
+        calls.append("keep_none")
+        if calls.count("keep_none") == 1:
+            raise InterruptedError
+        return docs.limit(0)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", keep_odd), ("none", keep_none)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+    # A made-up fragment, as a write that was cut off would leave it.
+    fragment = tmp_path / "none" / "0" / "part-0.parquet"
+    fragment.parent.mkdir(parents=True)
+    fragment.write_text("PAR1")
+
+    n_odd = queries.read_table(spark, data_dir, "documents").where("doc_id % 2 = 1").count()
+    for _ in range(2):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+        assert capsys.readouterr().out == f"odd: {n_odd} documents\nnone: 0 documents\n"
+    assert calls == ["keep_odd", "keep_none", "keep_none"]
+    assert fragment.exists()
