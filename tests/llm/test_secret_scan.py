@@ -19,12 +19,12 @@ def drawn(encoding: str, length: int, n: int) -> list[str]:
 
 def test_patterns_are_reported_in_code_points_and_in_order(spark, tmp_path):
     cases = {
-        "😀 PassWord = 'abc.def'": "assign:14:21",
-        "token:short secret=abcdef": "assign:19:25",
-        "token=token=abcde": "assign:6:17",
+        "😀 PassWord = 'abc.def'": "assign:2:21",
+        "token:short secret=abcdef": "assign:12:25",
+        "token=token=abcde": "assign:0:17",
         "token: token :abcdefgh": "",
-        "toKen=abcdef toKen=abcdef": "assign:6:12",
-        "apikey=" + "a" * 24: "assign:7:31,hex:7:31",
+        "toKen=abcdef toKen=abcdef": "assign:0:12",
+        "apikey=" + "a" * 24: "assign:0:31,hex:7:31",
         "x" + "AKIA" * 5 + " AKIA" + "B" * 15: "access:1:21",
         "0" * 23 + "g" + "f" * 30: "hex:24:54",
         f"key {drawn('hex', 40, 1)[0]}": "hex:4:44",
@@ -43,6 +43,12 @@ def test_patterns_are_reported_in_code_points_and_in_order(spark, tmp_path):
     assert sorted(tuples(queries.secret_scan(spark, str(tmp_path)))) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark):
+    text = 'é {"API_KEY" : "made-up", "token": "short"}'
+    [span] = scan_secrets(documents(spark, {1: text})).first().secrets
+    assert (span.kind, text[span.start : span.end]) == ("assign", 'API_KEY" : "made-up')
+
+
 @pytest.mark.parametrize(("encoding", "length"), [("hex", 24), ("base32", 32), ("base64", 600)])
 def test_p_values_of_random_strings_are_spread_evenly(encoding, length):
     chances = randomness.p_values(drawn(encoding, length, 3000), [encoding] * 3000)
