@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from offerlens.operators.windows import WHOLE, SlicedWindows
-from offerlens.session import n_tasks
+from offerlens.operators.windows import WHOLE, DealtWindows, SlicedWindows, Windows
+from offerlens.session import fewest_tasks, n_tasks
 from offerlens.sources.scratch import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.offerlens.hotKeyRows"
@@ -63,10 +63,12 @@ class HotKeys:
         )
         counts = dict(largest)
         n_sampled = counts.pop(None, 0)
-        share = n_sampled / min(n_tasks(spark), _MAX_HOT_KEYS // 2)
+        n_rows = n_sampled * fewest_rows // fewest_sampled
+        n_partitions = max(n_tasks(spark), fewest_tasks(spark, n_rows))
+        share = n_sampled / min(n_partitions, _MAX_HOT_KEYS // 2)
         large = {hot: n / share for hot, n in counts.items() if 2 * n > share}
         salts = {hot: int(_SALTS_PER_SHARE * n_shares) for hot, n_shares in large.items()}
-        return cls(key, salts, n_sampled * fewest_rows // fewest_sampled)
+        return cls(key, salts, n_rows)
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -95,10 +97,11 @@ class HotKeys:
 
     def windowed(self, work: Work, *tables: DataFrame) -> DataFrame:
         """Run ``work(*tables, windows)`` on ordinary and on hot keys, with windows to suit each."""
+        whole = self._ordinary_windows(tables[0].sparkSession)
         if not self:
-            return work(*tables, WHOLE)
+            return work(*tables, whole)
         ordinary, hot = zip(*map(self.split, tables), strict=True)
-        return work(*ordinary, WHOLE).unionByName(work(*hot, _HotKeyWindows(self.n_rows)))
+        return work(*ordinary, whole).unionByName(work(*hot, _HotKeyWindows(self.n_rows)))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join on the key, dealing the facts of hot keys over many tasks.
@@ -113,6 +116,12 @@ class HotKeys:
         copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
         return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
+    def _ordinary_windows(self, spark: SparkSession) -> Windows:
+        """Spark may size the tasks as long as one per core is enough."""
+        n_partitions = fewest_tasks(spark, self.n_rows)
+        is_large = n_partitions > spark.sparkContext.defaultParallelism
+        return DealtWindows(n_partitions) if is_large else WHOLE
+
 
 class _HotKeyWindows(SlicedWindows):
     """Windows over the rows of hot keys, which are never brought together."""

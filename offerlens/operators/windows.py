@@ -81,6 +81,35 @@ class Windows:
         return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
 
+class DealtWindows(Windows):
+    """The same computations, with the groups dealt over a set number of tasks by their first key.
+
+    Left to itself, Spark sizes these tasks by compressed bytes, although each keeps its rows in
+    memory once per sort. Rows that are already dealt in this way are not shuffled again.
+    """
+
+    def __init__(self, n_partitions: int) -> None:
+        self.n_partitions = n_partitions
+
+    def within(
+        self, rows: DataFrame, keys: Sequence[str], work: Callable[..., DataFrame]
+    ) -> DataFrame:
+        return work(self._deal(rows, keys), self)
+
+    def running_sums(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, **terms: Term
+    ) -> DataFrame:
+        return super().running_sums(self._deal(rows, keys), keys, order, **terms)
+
+    def next_value(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    ) -> DataFrame:
+        return super().next_value(self._deal(rows, keys), keys, order, value, name)
+
+    def _deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(self.n_partitions, keys[0])
+
+
 class SlicedWindows(Windows):
     """The same computations, for groups that are too large for one task.
 
@@ -185,8 +214,8 @@ def _across_cuts(
 ) -> DataFrame:
     """Hand each slice what it needs from its neighbours, and compute the final columns.
 
-    Only one group can run across a cut, so the broadcast holds at most one row per slice. Their
-    number never exceeds that of a shuffle's tasks, whatever the size of the data.
+    Only one group can run across a cut, so the broadcast holds at most one row per slice, which
+    is one per task.
     """
     crossing = borders.where(F.col(_BORDER).isNotNull()).select(_SLICE, _GROUP, _BORDER)
     return (

@@ -1,5 +1,6 @@
 """Starting a Spark session, and sharing one between independent jobs."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +11,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_TASK_ROWS_SETTING = "spark.offerlens.maxTaskRows"
+
 _ROWS_PER_TASK = 100_000
+_DEFAULT_MAX_TASK_ROWS = 250_000
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,11 +40,17 @@ def n_tasks(spark: SparkSession, n_rows: int | None = None) -> int:
     """How many tasks should share a step: one per core, and up to a whole shuffle's if it is large.
 
     Spark itself sizes tasks by compressed bytes, which says little about the work for rows that are
-    nearly alike or about to be multiplied.
+    nearly alike or about to be multiplied. Known ``n_rows`` get :func:`fewest_tasks` or more.
     """
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = most if n_rows is None else min(most, n_rows // _ROWS_PER_TASK)
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    return max(wanted, fewest_tasks(spark, n_rows or 0), spark.sparkContext.defaultParallelism)
+
+
+def fewest_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks it takes to keep the share of each within ``spark.offerlens.maxTaskRows``."""
+    most_rows = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(_DEFAULT_MAX_TASK_ROWS)))
+    return math.ceil(n_rows / most_rows)
 
 
 def run_concurrently(
