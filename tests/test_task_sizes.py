@@ -6,8 +6,9 @@ import pytest
 
 from offerlens import Campaign
 from offerlens.operators.skew import HOT_KEY_ROWS_SETTING
-from offerlens.queries import cohorts_sql
+from offerlens.queries import cohorts_sql, streams, streams_sql
 from offerlens.session import MAX_TASK_ROWS_SETTING, n_tasks
+from offerlens.sources.incremental import KeyedTable
 from tests.helpers import assert_same_rows, plan_of, run_sql, shuffles
 
 
@@ -21,6 +22,19 @@ def small_tasks(spark, awkward_dir):
     return session
 
 
+@pytest.fixture
+def merge_plans(monkeypatch):
+    """The plan of each batch of changes to a stored table."""
+    plans, commit = [], KeyedTable._commit
+
+    def record(table, batch, changes):
+        plans.append(plan_of(changes))
+        commit(table, batch, changes)
+
+    monkeypatch.setattr(KeyedTable, "_commit", record)
+    return plans
+
+
 def set_sizes(plan: str) -> list[int]:
     """The number of tasks of each shuffle by account that Spark may not merge."""
     return [int(n) for n in re.findall(r"\(account_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
@@ -36,3 +50,10 @@ def test_matching_and_spend_get_their_tasks_in_one_shuffle_each(small_tasks, awk
     assert len(sizes) == 2 and min(sizes) > small_tasks.sparkContext.defaultParallelism
     assert shuffles(plan_of(campaign.treated())) == ["account_id"]
     assert_same_rows(campaign.training_table(), run_sql(cohorts_sql.TRAINING_TABLE, awkward_dir))
+
+
+def test_a_large_batch_of_a_stream_is_labelled_in_more_tasks(small_tasks, awkward_dir, merge_plans):
+    labels = streams.stream_window_spend(small_tasks, awkward_dir)
+    sizes = set_sizes(*merge_plans)
+    assert len(sizes) == 2 and min(sizes) > small_tasks.sparkContext.defaultParallelism
+    assert_same_rows(labels, run_sql(streams_sql.STREAM_WINDOW_SPEND, awkward_dir))
