@@ -15,11 +15,11 @@ def build_lifecycle(events: DataFrame, catalog: Catalog, hot: HotKeys) -> DataFr
     return lifecycle_of(matching.offer_timeline(events, catalog), catalog, hot)
 
 
-def lifecycle_of(timeline: DataFrame, catalog: Catalog, hot: HotKeys) -> DataFrame:
-    """The same, from the offer events' timeline."""
+def lifecycle_of(timeline: DataFrame, catalog: Catalog, hot: HotKeys, *keep: str) -> DataFrame:
+    """The same, from the offer events' timeline, with the receipts' columns named in ``keep``."""
 
     def build(rows: DataFrame, windows: Windows) -> DataFrame:
-        return overlaps.count_overlaps(matching.claim_receipts(rows, windows), windows)
+        return overlaps.count_overlaps(matching.claim_receipts(rows, windows, keep=keep), windows)
 
     lifecycle = hot.windowed(build, timeline)
     if catalog.has_negative_duration:

@@ -82,9 +82,9 @@ def offer_timeline(events: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def as_timeline(rows: DataFrame) -> DataFrame:
-    """Only the columns of a timeline."""
-    return rows.select(*_THREAD, *_ORDER, "duration")
+def as_timeline(rows: DataFrame, *keep: str) -> DataFrame:
+    """Only the columns of a timeline, and those named in ``keep``."""
+    return rows.select(*_THREAD, *_ORDER, "duration", *keep)
 
 
 def order_timeline(timeline: DataFrame, hot: HotKeys) -> DataFrame:
@@ -104,7 +104,10 @@ def match_responses(
 
 
 def claim_receipts(
-    timeline: DataFrame, windows: Windows, responses: Sequence[Response] = (VIEW, COMPLETION)
+    timeline: DataFrame,
+    windows: Windows,
+    responses: Sequence[Response] = (VIEW, COMPLETION),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The work of :func:`match_responses`, for accounts that suit the given windows."""
     opens = _is(RECEIVED).cast("int")
@@ -116,7 +119,7 @@ def claim_receipts(
         rows = suited.running_sums(rows, _THREAD, _ORDER, **steps)
         for response in responses:
             rows = _pair(rows, suited, response)
-        return expiring_receipts(rows, *claims)
+        return expiring_receipts(rows, *claims, *keep)
 
     return windows.within(timeline.where(F.col("kind").isin(kinds)), _THREAD, claim)
 

@@ -49,7 +49,7 @@ def upsert_lifecycle(campaign: Campaign, table: KeyedTable, days_per_load: int =
         events = clean_events(campaign.log.where(day.isin(*counts)))
         known = history.table.read().where(F.col("load") == load)
         timeline = matching.offer_timeline(events, campaign.catalog)
-        new = timeline.join(known, "transaction_id", "anti")
+        new = timeline if known.isEmpty() else timeline.join(known, "transaction_id", "anti")
         history.append(step, new.withColumns({"load": F.lit(load), "step": F.lit(step)}))
         _catch_up(table, history, campaign.catalog)
         entries = ({"load_day": load_day, "n": n} for load_day, n in counts.items())
@@ -64,6 +64,7 @@ def _catch_up(table: KeyedTable, history: History, catalog: Catalog) -> None:
     """Merge the rows that the history's newest step has made or changed, unless that was done.
 
     The state before the step is computed from the same events, so the table itself is not read.
+    Both states of an ordinary account arise in one task, and are compared there without a shuffle.
     """
     step = history.table.last_batch()
     if step == table.last_batch():
@@ -71,15 +72,15 @@ def _catch_up(table: KeyedTable, history: History, catalog: Catalog) -> None:
     with Workspace(table.spark, "load") as workspace:
         events = history.with_context(workspace)
         hot, is_new = HotKeys.find(events, "account_id"), F.col("step") == step
+        keep = ("load", "is_affected")
         after, before = (
-            lifecycle_of(matching.as_timeline(rows), catalog, hot)
+            lifecycle_of(matching.as_timeline(rows, *keep), catalog, hot, *keep)
             for rows in (events, events.where(~is_new))
         )
-        now = events.where(is_new).select(F.max("load")).scalar().alias("last_changed_load")
-        affected = events.where("is_affected").select(
-            "transaction_id", F.col("load").alias("first_load"), now
-        )
-        table.merge(step, after.exceptAll(before).join(affected, "transaction_id"))
+        changed = hot.windowed(lambda new, old, _: new.exceptAll(old), after, before)
+        now = events.where(is_new).select(F.max("load")).scalar()
+        loads = {"first_load": F.col("load"), "last_changed_load": now}
+        table.merge(step, changed.where("is_affected").withColumns(loads).drop(*keep))
 
 
 def profile_table(spark: SparkSession, path: str) -> KeyedTable:

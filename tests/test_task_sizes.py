@@ -6,7 +6,7 @@ import pytest
 
 from offerlens import Campaign
 from offerlens.operators.skew import HOT_KEY_ROWS_SETTING
-from offerlens.queries import cohorts_sql, streams, streams_sql
+from offerlens.queries import cohorts_sql, lifecycle, lifecycle_sql, streams, streams_sql
 from offerlens.session import MAX_TASK_ROWS_SETTING, n_tasks
 from offerlens.sources.incremental import KeyedTable
 from tests.helpers import assert_same_rows, plan_of, run_sql, shuffles
@@ -57,3 +57,10 @@ def test_a_large_batch_of_a_stream_is_labelled_in_more_tasks(small_tasks, awkwar
     sizes = set_sizes(*merge_plans)
     assert len(sizes) == 2 and min(sizes) > small_tasks.sparkContext.defaultParallelism
     assert_same_rows(labels, run_sql(streams_sql.STREAM_WINDOW_SPEND, awkward_dir))
+
+
+def test_a_load_finds_its_changes_without_shuffling_them(small_tasks, awkward_dir, merge_plans):
+    table = lifecycle.lifecycle_upsert(small_tasks, awkward_dir)
+    assert {tuple(shuffles(plan)) for plan in merge_plans} == {("account_id", "account_id")}
+    assert not any("Join" in plan for plan in merge_plans)
+    assert_same_rows(table, run_sql(lifecycle_sql.LIFECYCLE_UPSERT, awkward_dir))
