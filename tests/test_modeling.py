@@ -16,7 +16,7 @@ from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans.study import run_study
 from offerlens.schema import CUSTOMER_FEATURES, FEATURES, NUMERIC_FEATURES, TRAIN
 from offerlens.sources.stages import write_stage
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, plan_of, tuples
 
 SMALL = Boosting(n_estimators=4, learning_rate=0.2, max_depth=3)
 SMALL_SPACE = tuning.SEARCH_SPACE | {
@@ -257,6 +257,19 @@ def test_shapley_values_approach_the_exact_ones(trainer):
         assert list(estimates[[c == cell for c in cells]].mean()) == pytest.approx(exact, abs=1.5)
 
 
+@pytest.mark.parametrize("max_depth", [0, 6])
+def test_shapley_walks_need_no_row_per_step(trainer, monkeypatch, max_depth):
+    model = trainer.training_set.boost(replace(SMALL, n_estimators=6, max_depth=max_depth))
+    unseen = trainer.table.withColumns({"offer_type": F.lit("new"), "age": F.lit(float("inf"))})
+    rows = trainer.table.unionByName(unseen.where(F.col("transaction_id") % 9 == 0))
+    values = explain.shapley_values(model, rows)
+    assert "explode" not in plan_of(values)
+    monkeypatch.setattr(explain, "_MAX_NODES", 0)
+    step_by_step = explain.shapley_values(model, rows)
+    assert "explode" in plan_of(step_by_step)
+    assert_same_rows(values, step_by_step)
+
+
 def test_the_study_delivers_its_models_and_tables(spark, planted_path, tmp_path):
     tables = run_study(spark, planted_path, str(tmp_path), 4, SMALL, SMALL_SPACE)
     metrics = {(row.model, row.split): row for row in tables["metrics"].collect()}
