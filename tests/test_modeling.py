@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import permutations
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from offerlens import cli
 from offerlens.modeling import evaluation, explain, tuning
 from offerlens.modeling.features import fold_of, labelled, split_frames
 from offerlens.modeling.learners import TUNED_SETTINGS, Boosting
-from offerlens.modeling.model import FIT_PARTITIONS_SETTING, Model
+from offerlens.modeling.model import FIT_PARTITIONS_SETTING, Model, TrainingSet
 from offerlens.modeling.trainer import SpendTrainer
 from offerlens.plans.study import run_study
 from offerlens.schema import CUSTOMER_FEATURES, FEATURES, NUMERIC_FEATURES, TRAIN
@@ -286,3 +287,16 @@ def test_the_study_delivers_its_models_and_tables(spark, planted_path, tmp_path)
     assert ranking == sorted(ranking, key=lambda row: (-row[2], row[0]))
     totals = tables["shapley_dependence"].groupBy("feature").sum("n_rows")
     assert dict(tuples(totals)) == dict.fromkeys(NUMERIC_FEATURES, 890)
+
+
+def test_the_study_fits_its_baselines_while_it_searches(spark, planted_path, tmp_path, monkeypatch):
+    search_and_baselines = Barrier(3, timeout=60)
+
+    def meet(*args, **kwargs):
+        search_and_baselines.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(tuning, "search", meet)
+    monkeypatch.setattr(TrainingSet, "boost", meet)
+    with pytest.raises(InterruptedError):
+        run_study(spark, planted_path, str(tmp_path))
