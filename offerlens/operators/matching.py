@@ -66,8 +66,8 @@ def offer_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event").isin(*OFFER_EVENTS) & is_placed())
 
 
-def offer_timeline(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """The offer events of known offers, each with its offer's duration.
+def offer_timeline(events: DataFrame, catalog: Catalog, *keep: str) -> DataFrame:
+    """The offer events of known offers, each with its offer's duration and the columns in ``keep``.
 
     ``kind`` is 0 for a receipt, 1 for a view and 2 for a completion, which is also their order at
     equal times: an offer can be viewed at the moment it arrives.
@@ -79,6 +79,7 @@ def offer_timeline(events: DataFrame, catalog: Catalog) -> DataFrame:
         F.col(TIME).alias("time"),
         kind.cast("int").alias("kind"),
         "duration",
+        *keep,
     )
 
 

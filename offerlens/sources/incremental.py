@@ -163,6 +163,9 @@ class KeyedTable:
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Upsert ``new``, and delete those keys of ``old`` that it lacks."""
+        if self.last_batch() is None:
+            self.merge(batch, new)
+            return
         before = old.select(F.struct(*self.key).alias("_key"))
         after = new.withColumns({"_key": F.struct(*self.key), _DELETED: F.lit(False)})
         changes = before.join(after.drop(*self.key), "_key", "full").fillna({_DELETED: True})

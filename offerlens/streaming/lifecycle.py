@@ -15,7 +15,7 @@ from offerlens.experiment import Experiment
 from offerlens.operators import cohorts, matching
 from offerlens.operators.catalog import Catalog
 from offerlens.operators.cleaning import clean_events, is_placed
-from offerlens.operators.lifecycle import add_next_view_gap, build_lifecycle
+from offerlens.operators.lifecycle import add_next_view_gap, lifecycle_of
 from offerlens.operators.skew import HotKeys
 from offerlens.sources.scratch import Workspace
 from offerlens.streaming.job import StreamJob
@@ -78,8 +78,10 @@ class LiveLabels(StreamJob):
             anchors = events.where(is_receipt & F.col("is_affected")).union(
                 from_the_start.where(~is_receipt & (F.col("time") < rules.control_cutoff))
             )
-            gaps = add_next_view_gap(build_lifecycle(events, self.catalog, hot), hot, rules)
-            treated = cohorts.treated_cohort(gaps, rules).join(anchors, "transaction_id", "semi")
+            timeline = matching.offer_timeline(events, self.catalog, "is_affected")
+            lifecycle = lifecycle_of(timeline, self.catalog, hot, "is_affected")
+            gaps = add_next_view_gap(lifecycle, hot, rules)
+            treated = cohorts.treated_cohort(gaps.where("is_affected"), rules)
             cohort = treated.unionByName(cohorts.control_cohort(from_the_start, hot, rules))
             labels = cohorts.label(cohort, events, hot, rules).where(F.col("n_purchases") > 0)
             self.table.replace(batch, anchors, labels)

@@ -59,6 +59,15 @@ def test_a_large_batch_of_a_stream_is_labelled_in_more_tasks(small_tasks, awkwar
     assert_same_rows(labels, run_sql(streams_sql.STREAM_WINDOW_SPEND, awkward_dir))
 
 
+def test_a_stream_catches_up_without_sorting_its_receipts_by_id(
+    small_tasks, awkward_dir, merge_plans
+):
+    labels = streams.stream_window_spend(small_tasks, awkward_dir)
+    join_keys = set(re.findall(r"Left keys \[\d+\]: \[(\w+)#", *merge_plans))
+    assert join_keys == {"account_id", "offer_id"}
+    assert_same_rows(labels, run_sql(streams_sql.STREAM_WINDOW_SPEND, awkward_dir))
+
+
 def test_a_load_finds_its_changes_without_shuffling_them(small_tasks, awkward_dir, merge_plans):
     table = lifecycle.lifecycle_upsert(small_tasks, awkward_dir)
     assert {tuple(shuffles(plan)) for plan in merge_plans} == {("account_id", "account_id")}
