@@ -1,6 +1,6 @@
 """Fitting, tuning and explaining, on a table with a planted signal and on the supplied data."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from itertools import permutations
 from threading import Barrier
 
@@ -168,6 +168,35 @@ def test_cross_validation_scores_rows_that_the_fit_has_not_seen(trainer):
     assert np.allclose(folds.mean_spearman, folds.spearman_correlation.mean())
 
 
+def test_trials_take_turns_when_their_rows_outgrow_the_cache(spark, planted_path, monkeypatch):
+    session = spark.newSession()
+    training = SpendTrainer(session, planted_path).training_set
+    candidates = [Boosting(n_estimators=2, max_depth=1, subsample=x) for x in (0.5, 0.6, 0.8, 1.0)]
+    boost = TrainingSet.boost
+
+    def run(side_by_side):
+        together, running, counts = Barrier(side_by_side, timeout=60), [], []
+
+        def counted(rows, settings):
+            running.append(settings)
+            counts.append(len(running))
+            together.wait()
+            model = boost(rows, settings)
+            running.pop()
+            return model
+
+        monkeypatch.setattr(TrainingSet, "boost", counted)
+        trials = tuning.run_trials(training, candidates)
+        assert (len(counts), max(counts)) == (12, side_by_side)
+        return [value for trial in trials for fold in trial.folds for value in astuple(fold)]
+
+    all_at_once = run(12)
+    one_trial = 2 * training.rows.count() / spark.sparkContext.defaultParallelism
+    for room, fits_at_once in ((2.5 * one_trial, 6), (0, 3)):
+        session.conf.set("spark.offerlens.fitRowsPerCore", str(int(room)))
+        assert run(fits_at_once) == pytest.approx(all_at_once, rel=1e-12)
+
+
 @pytest.fixture
 def search_towards(monkeypatch):
     """Run the search on a made-up error in place of fits."""
