lifecycle_upsert: read each load's events fewer times

Symptom: Applying six loads of a 4 million row log read 66 million rows.
Evidence: Each load joined its own events back through the history twice and copied them, then scanned that copy about ten times, as every step split off the hot accounts again.
Fix: Look up only earlier events and use the new ones in place; set the hot accounts' rows aside once; pass the load number on instead of scanning for it.
Effect: at 1 GB of input CPU 5164 -> 4700 s, shuffle 8.87 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 10.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 635 -> 635 MB; at 6 GB of input CPU 17887 -> 16069 s, shuffle 58.32 -> 52.47 GB, spill 0.42 -> 0.12 GB, read 96.16 -> 63.00 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 6620 -> 5881 s, shuffle 9.78 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 15.09 -> 10.04 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -103,6 +103,23 @@ class HotKeys:
         ordinary, hot = zip(*map(self.split, tables), strict=True)
         return work(*ordinary, whole).unionByName(work(*hot, _HotKeyWindows(self.n_rows)))
 
+    def apart(
+        self,
+        work: Callable[[DataFrame, "HotKeys"], DataFrame],
+        rows: DataFrame,
+        store: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Run ``work(rows, hot)``, none of whose steps mixes keys, on ordinary and on hot keys.
+
+        Left to themselves, the steps would each split their input again, and read the whole table
+        for every pass over the hot rows. Here ``store`` sets those rows aside once.
+        """
+        if not self:
+            return work(rows, self)
+        ordinary, hot = self.split(rows)
+        none, only = HotKeys(self.key, {}, self.n_rows), _OnlyHot(self.key, self.salts, self.n_rows)
+        return work(ordinary, none).unionByName(work(store(hot), only))
+
     def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         """Join on the key, dealing the facts of hot keys over many tasks.
 
@@ -123,6 +140,13 @@ class HotKeys:
         return DealtWindows(n_partitions) if is_large else WHOLE
 
 
+class _OnlyHot(HotKeys):
+    """The hot keys of tables that have no others, and so need no splitting."""
+
+    def windowed(self, work: Work, *tables: DataFrame) -> DataFrame:
+        return work(*tables, _HotKeyWindows(self.n_rows))
+
+
 class _HotKeyWindows(SlicedWindows):
     """Windows over the rows of hot keys, which are never brought together."""
 

@@ -47,30 +47,51 @@ class History:
     ) -> DataFrame:
         """The events that the newest batch can affect, and all that were open together with those.
 
-        ``reach`` maps the time of an account's first new event to ``affected_from``. An event
-        ``is_affected`` if it was open then or later.
+        ``reach`` maps the time of a new event to its ``affected_from``, which is no later. Earlier
+        events get the lowest of their account. An event ``is_affected`` if it was open then or
+        later. The new ones always are, so they are neither looked up nor copied.
         """
+        newest = self._newest()
         if len(self.table.parts()) == 1:
-            events = self.table.read().withColumn("affected_from", F.lit(float("-inf")))
+            events = newest.withColumn("affected_from", F.lit(float("-inf")))
         else:
-            keys = ["account_id"]
-            starts = self._newest().groupBy(*keys).agg(reach(F.min("time")).alias("since"))
-            opened = F.col("time") + F.least("duration", F.lit(0.0))
-            earlier = (
-                self.open_since(workspace.store(starts), keys)
-                .groupBy(*keys, F.col("since").alias("affected_from"))
-                .agg(F.min(F.least(opened, "since")).alias("since"))
-            )
-            events = workspace.store(self.open_since(workspace.store(earlier), keys))
+            new = newest.withColumn("affected_from", reach(F.col("time")))
+            events = self._context_of(new, workspace).unionByName(new)
         return events.withColumn("is_affected", _open_until() >= F.col("affected_from"))
 
-    def open_since(self, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The events open at or after the time ``since`` that ``starts`` gives their keys."""
+    def open_since(
+        self,
+        starts: DataFrame,
+        keys: Sequence[str],
+        among: DataFrame | None = None,
+        hot: HotKeys | None = None,
+    ) -> DataFrame:
+        """The events open at or after the time ``since`` that ``starts`` gives their keys.
+
+        ``among`` narrows the search to some of the batches. ``hot`` spares finding the hot keys.
+        """
+        among = self.table.read() if among is None else among
+        hot = HotKeys.find(self._newest(), *keys) if hot is None else hot
         first_periods = starts.groupBy(_bucket()).agg(F.min(_period(F.col("since")))).collect()
         folders = ((F.col("bucket") == n) & (F.col("period") >= p) for n, p in first_periods)
-        candidates = self.table.read().where(reduce(operator.or_, folders, F.lit(False)))
-        joined = HotKeys.find(self._newest(), *keys).join(candidates, starts, "inner")
-        return joined.where(_open_until() >= F.col("since"))
+        candidates = among.where(reduce(operator.or_, folders, F.lit(False)))
+        return hot.join(candidates, starts, "inner").where(_open_until() >= F.col("since"))
+
+    def _context_of(self, new: DataFrame, workspace: Workspace) -> DataFrame:
+        """The earlier events that ``new`` can affect, and all that were open together with those."""
+        keys = ["account_id"]
+        earlier, hot = self.table.read_earlier(), HotKeys.find(new, *keys)
+        opened = F.col("time") + F.least("duration", F.lit(0.0))
+
+        def open_with(events: DataFrame) -> DataFrame:
+            starts = events.groupBy(*keys).agg(
+                F.min("affected_from").alias("affected_from"),
+                F.min(F.least(opened, "affected_from")).alias("since"),
+            )
+            return self.open_since(workspace.store(starts), keys, earlier, hot).drop("since")
+
+        affected = open_with(new)
+        return workspace.store(open_with(affected))
 
     def _newest(self) -> DataFrame:
         return self.table.read(since=self.table.last_batch())

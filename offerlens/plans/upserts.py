@@ -41,17 +41,18 @@ def upsert_lifecycle(campaign: Campaign, table: KeyedTable, days_per_load: int =
     sizes = campaign.log.groupBy(day).count().collect()
     grown = sorted((load_day, n) for load_day, n in sizes if n > seen.get(load_day, 0))
 
-    applied = []
+    # Loads come in rising order, so only an earlier run can have filed events of the same load.
+    filed, applied = history.table.read(), []
     for load, counts in groupby(grown, lambda count: count[0] // days_per_load):
         counts = dict(counts)
         _catch_up(table, history, campaign.catalog)
         step = table.next_batch()
         events = clean_events(campaign.log.where(day.isin(*counts)))
-        known = history.table.read().where(F.col("load") == load)
+        known = filed.where(F.col("load") == load)
         timeline = matching.offer_timeline(events, campaign.catalog)
         new = timeline if known.isEmpty() else timeline.join(known, "transaction_id", "anti")
         history.append(step, new.withColumns({"load": F.lit(load), "step": F.lit(step)}))
-        _catch_up(table, history, campaign.catalog)
+        _catch_up(table, history, campaign.catalog, load)
         entries = ({"load_day": load_day, "n": n} for load_day, n in counts.items())
         ledger.append(step, constant_rows(spark, entries))
         for stored in (table, history.table, ledger):
@@ -60,25 +61,31 @@ def upsert_lifecycle(campaign: Campaign, table: KeyedTable, days_per_load: int =
     return applied
 
 
-def _catch_up(table: KeyedTable, history: History, catalog: Catalog) -> None:
+def _catch_up(
+    table: KeyedTable, history: History, catalog: Catalog, load: int | None = None
+) -> None:
     """Merge the rows that the history's newest step has made or changed, unless that was done.
 
     The state before the step is computed from the same events, so the table itself is not read.
     Both states of an ordinary account arise in one task, and are compared there without a shuffle.
+    The step's ``load`` is read from its events if it is not given, as after a stop.
     """
     step = history.table.last_batch()
     if step == table.last_batch():
         return
-    with Workspace(table.spark, "load") as workspace:
-        events = history.with_context(workspace)
-        hot, is_new = HotKeys.find(events, "account_id"), F.col("step") == step
-        keep = ("load", "is_affected")
+    is_new, keep = F.col("step") == step, ("load", "is_affected")
+
+    def changes(events: DataFrame, hot: HotKeys) -> DataFrame:
         after, before = (
             lifecycle_of(matching.as_timeline(rows, *keep), catalog, hot, *keep)
             for rows in (events, events.where(~is_new))
         )
-        changed = hot.windowed(lambda new, old, _: new.exceptAll(old), after, before)
-        now = events.where(is_new).select(F.max("load")).scalar()
+        return after.exceptAll(before)
+
+    with Workspace(table.spark, "load") as workspace:
+        events = matching.as_timeline(history.with_context(workspace), "step", *keep)
+        changed = HotKeys.find(events, "account_id").apart(changes, events, workspace.store)
+        now = events.where(is_new).select(F.max("load")).scalar() if load is None else F.lit(load)
         loads = {"first_load": F.col("load"), "last_changed_load": now}
         table.merge(step, changed.where("is_affected").withColumns(loads).drop(*keep))
 

@@ -85,6 +85,10 @@ class AppendTable:
         """The rows of all parts, or of those that reach the batch ``since``."""
         return self._read(self.parts(since))
 
+    def read_earlier(self) -> DataFrame:
+        """The rows of all batches but the newest."""
+        return self._read(self.parts()[:-1])
+
     def clean_up(self, since: int | None = None) -> None:
         """Delete what ``read(since)`` does not need, as far as this very object has written it.
 
