stream_window_spend: set hot accounts aside once per batch

Symptom: Labelling one batch of 4 million events read 35 million rows.
Evidence: The batch was scanned nine times, because matching, gaps and spend each split off the hot account again; one of those scans could never yield a row.
Fix: Store the hot accounts' rows once, run the whole labelling on them and on the other accounts separately, and find the rows to withdraw in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1748 -> 1468 s, shuffle 3.91 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 7.31 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5789 -> 5202 s, shuffle 23.49 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 80.75 -> 41.94 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1857 -> 1614 s, shuffle 3.66 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.55 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -69,23 +69,25 @@ class LiveLabels(StreamJob):
         """Label again the rows whose quiet gap or spend window the new events can reach."""
         timed = self.catalog.join(rows, ["duration"], "left").withColumn("time", F.col(schema.TIME))
         self.history.append(batch, timed)
-        rules = self.experiment
+        is_receipt = F.col("event").eqNullSafe(schema.RECEIVED)
+        is_early = _from_the_start() & (F.col("time") < self.experiment.control_cutoff)
         with Workspace(self.spark, "batch") as workspace:
             events = self.history.with_context(workspace, self._reach).drop("duration")
-            hot = HotKeys.find(events, "account_id")
-            from_the_start = events.where(F.col("affected_from") == -math.inf)
-            is_receipt = F.col("event").eqNullSafe(schema.RECEIVED)
-            anchors = events.where(is_receipt & F.col("is_affected")).union(
-                from_the_start.where(~is_receipt & (F.col("time") < rules.control_cutoff))
-            )
-            timeline = matching.offer_timeline(events, self.catalog, "is_affected")
-            lifecycle = lifecycle_of(timeline, self.catalog, hot, "is_affected")
-            gaps = add_next_view_gap(lifecycle, hot, rules)
-            treated = cohorts.treated_cohort(gaps.where("is_affected"), rules)
-            cohort = treated.unionByName(cohorts.control_cohort(from_the_start, hot, rules))
-            labels = cohorts.label(cohort, events, hot, rules).where(F.col("n_purchases") > 0)
+            anchors = events.where(is_receipt & F.col("is_affected") | ~is_receipt & is_early)
+            labels = HotKeys.find(events, "account_id").apart(self._labels, events, workspace.store)
             self.table.replace(batch, anchors, labels)
 
+    def _labels(self, events: DataFrame, hot: HotKeys) -> DataFrame:
+        """The affected cohort rows that have a purchase in their window."""
+        rules = self.experiment
+        timeline = matching.offer_timeline(events, self.catalog, "is_affected")
+        lifecycle = lifecycle_of(timeline, self.catalog, hot, "is_affected")
+        gaps = add_next_view_gap(lifecycle, hot, rules)
+        treated = cohorts.treated_cohort(gaps.where("is_affected"), rules)
+        controls = cohorts.control_cohort(events.where(_from_the_start()), hot, rules)
+        labelled = cohorts.label(treated.unionByName(controls), events, hot, rules)
+        return labelled.where(F.col("n_purchases") > 0)
+
     def _reach(self, first_new: Column) -> Column:
         """An early event can change the control rows, so it reaches the account's whole past.
 
@@ -98,3 +100,7 @@ class LiveLabels(StreamJob):
         return F.when(is_early, -math.inf).otherwise(
             F.least(first_new, F.lit(rules.horizon)) - margin
         )
+
+
+def _from_the_start() -> Column:
+    return F.col("affected_from") == -math.inf

@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlens import Campaign
 from offerlens.operators.matching import TIMELINE
 from offerlens.plans import upserts
 from offerlens.plans.history import History
-from offerlens.queries import lifecycle_sql
+from offerlens.queries import lifecycle_sql, streams_sql
 from offerlens.sources.incremental import KeyedTable
 from offerlens.sources.scratch import Workspace
+from offerlens.streaming.lifecycle import LiveLabels
 from tests.helpers import assert_same_rows, frame, plan_of, run_sql, tuples
 
 
@@ -31,6 +35,16 @@ def n_history_scans(plan: str) -> int:
     return len(re.findall(r"Location: .*/history/batch_", plan))
 
 
+def counting(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows. Each adds 1 to ``n_read`` whenever it is read."""
+
+    def count() -> bool:
+        n_read.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def test_new_events_get_their_context_without_being_copied(spark, tmp_path):
     # Made-up events. The offers last 2 days, 7 days, an unknown time, or end before they start.
     earlier = [
@@ -69,3 +83,21 @@ def test_a_load_with_hot_accounts_reads_its_events_once_per_state(
     assert not any("Subquery" in plan for plan in merge_plans)
     statement = lifecycle_sql.LIFECYCLE_UPSERT.replace("load_day / 7", "load_day / 21")
     assert_same_rows(table.read(), run_sql(statement, awkward_dir))
+
+
+def test_labelling_reads_the_history_once_for_all_work_on_hot_accounts(
+    strained_spark, awkward_dir, tmp_path, monkeypatch
+):
+    campaign = Campaign.from_tables(strained_spark, awkward_dir)
+    job = LiveLabels(strained_spark, str(tmp_path), campaign.catalog)
+    is_late = F.col("record_id") % 10 == 0
+    first, late = (job.prepare(campaign.log.where(part)) for part in (~is_late, is_late))
+    n_read, with_context = strained_spark.sparkContext.accumulator(0), job.history.with_context
+    with monkeypatch.context() as patch:
+        patch.setattr(job.history, "with_context", lambda *a: counting(with_context(*a), n_read))
+        job.apply(first, 0)
+    # Two passes find hot accounts and popular offers, and one sets the hot rows aside. The others
+    # are for matching, exposure, controls and purchases.
+    assert 0 < n_read.value <= 7 * first.count()
+    job.apply(late, 1)
+    assert_same_rows(job.table.read(), run_sql(streams_sql.STREAM_WINDOW_SPEND, awkward_dir))
